@@ -19,8 +19,10 @@ from lakeload.operators.load import (ALL_FEEDS_SCHEMA, RESULT_SCHEMA, LoadContex
                                      run_load)
 from lakeload.plans.feeds import feed_backlog
 from lakeload.operators.export import Lake, export_run, export_schema, read_csv, render_csv
-from lakeload.operators.extract import (count_rows, date_window_extract, keyset_extract,
-                                        offset_extract, snapshot_extract)
+from lakeload.operators.batches import backfill_feed, catch_up_in_batches
+from lakeload.operators.extract import (count_rows, date_window_extract, key_quantiles, keyset_extract,
+                                        offset_boundary, offset_extract, partition_bounds,
+                                        snapshot_extract)
 from lakeload.functions.render import render_lines
 from lakeload.session import fresh_dir
 from lakeload.sources.tables import SETTINGS_TABLE, plant_catalog, read_table
@@ -220,3 +222,55 @@ def run_all_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed once at RUN_TS: loaded or rejected, with its result."""
     ctx = load_context(spark, tables_dir, "run_all_feeds")
     return spark.createDataFrame(run_all_feeds(ctx, RUN_TS), ALL_FEEDS_SCHEMA)
+
+
+# ---------------------------------------------------------------- key planning
+
+BOUNDARY_RANK = 1000
+PARTITIONS = 16
+
+
+def offset_boundary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The key at ascending rank BOUNDARY_RANK of the main table, found without a global sort."""
+    src = plant_catalog(spark, tables_dir).rows(MAIN_TABLE)
+    n, b = offset_boundary(src, "msg_id", BOUNDARY_RANK)
+    return spark.createDataFrame([(MAIN_TABLE, BOUNDARY_RANK, n, b)],
+                                 "source_table string, k bigint, n_rows bigint, boundary_key bigint")
+
+
+OFFSET_BOUNDARY_SQL = f"""
+SELECT '{MAIN_TABLE}' AS source_table, CAST({BOUNDARY_RANK} AS BIGINT) AS k,
+       (SELECT count(*) FROM plant_messages WHERE source_table = '{MAIN_TABLE}') AS n_rows,
+       (SELECT msg_id FROM plant_messages WHERE source_table = '{MAIN_TABLE}'
+        ORDER BY msg_id LIMIT 1 OFFSET {BOUNDARY_RANK - 1}) AS boundary_key
+"""
+
+
+def partition_bounds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PARTITIONS key ranges of about equal row counts over all of plant_messages."""
+    ranges = partition_bounds(_messages(spark, tables_dir), "msg_id", PARTITIONS)
+    return spark.createDataFrame([(i + 1, lo, hi) for i, (lo, hi) in enumerate(ranges)],
+                                 "range_id int, lower bigint, upper bigint")
+
+
+def key_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return key_quantiles(_messages(spark, tables_dir), "source_table", "msg_id")
+
+
+# ---------------------------------------------------------------- batched loads
+
+CATCH_UP_BATCH = 500
+
+
+def catch_up_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Works off the main feed's backlog in runs of at most CATCH_UP_BATCH rows."""
+    ctx = load_context(spark, tables_dir, "catch_up")
+    runs = catch_up_in_batches(ctx, MAIN_FEED, CATCH_UP_BATCH, RUN_TS)
+    return spark.createDataFrame(runs, "counter bigint, row_count bigint, first_key bigint, last_key bigint")
+
+
+def backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reloads the main feed's whole history as runs over PARTITIONS key ranges."""
+    ctx = load_context(spark, tables_dir, "backfill")
+    runs = backfill_feed(ctx, MAIN_FEED, PARTITIONS, RUN_TS)
+    return spark.createDataFrame(runs, "counter bigint, row_count bigint")

@@ -128,14 +128,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 SCHEMA_FILE = "_schema.json"
+HEADER_FILE = "part-00000"
 
 
-def export_schema(spark: SparkSession, schema: T.StructType, path: str) -> str:
-    """Writes the sidecar: the column names joined by ", " (one line), and the typed schema beside it.
+def write_sidecar(spark: SparkSession, schema: T.StructType, path: str) -> str:
+    """Writes a feed's sidecar folder: the column names joined by ", " and the typed schema beside it.
 
+    Both are small files written through the file system API, with no job.
     The header comes from the schema, not from rows, so empty loads get one too.
     """
     header = LINE_SEP.join(schema.fieldNames())
-    spark.createDataFrame([(header,)], "value string").coalesce(1).write.mode("overwrite").text(path)
-    write_small_text(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}", json.dumps(schema.jsonValue()))
+    base = path.rstrip("/")
+    write_small_text(spark, f"{base}/{HEADER_FILE}", header + "\n")
+    write_small_text(spark, f"{base}/{SCHEMA_FILE}", json.dumps(schema.jsonValue()))
+    write_small_text(spark, f"{base}/_SUCCESS", "")
     return header
+
+
+def export_schema(spark: SparkSession, schema: T.StructType, path: str) -> str:
+    """The sidecar of an extracted table; see ``write_sidecar``."""
+    return write_sidecar(spark, schema, path)

@@ -237,3 +237,93 @@ def key_quantiles(df: DataFrame, group: str, key: str, probs=None, accuracy: int
         .select(group, F.element_at(F.array(*[F.lit(float(x)) for x in probs]), F.col("_i") + 1).alias("q"),
                 F.col("key").cast("bigint").alias("key"))
     )
+
+
+def grouped_rank_search(df: DataFrame, group: str, key: str, ranks: dict, cuts: int = 64,
+                        small_range: int = 2_000, max_rounds: int = 64) -> dict:
+    """``rank_search`` for many groups at once: {group: (value, below, equal)}.
+
+    ``ranks`` maps each group value to a 1-based ascending rank of ``key``
+    within that group. All groups advance together: each round is one grouped
+    quantile pass and one grouped histogram pass over the persisted
+    (group, key) pairs, with the per-group ranges and cuts joined in as small
+    broadcast tables. A group whose remaining range holds at most
+    ``small_range`` keys is finished from those keys alone.
+    """
+    spark = df.sparkSession
+    pairs = df.select(F.col(group).alias("g"), F.col(key).alias("k")).where(
+        F.col("k").isNotNull() & F.col("g").isin(*list(ranks))).persist(StorageLevel.MEMORY_AND_DISK)
+    key_type = df.schema[key].dataType.simpleString()
+    group_type = df.schema[group].dataType.simpleString() if group in df.columns else "string"
+    try:
+        state = {g: {"lo": None, "hi": None, "below": 0, "remaining": None} for g in ranks}
+        found: dict = {}
+        probs = [i / (cuts + 1) for i in range(1, cuts + 1)]
+        for _ in range(max_rounds):
+            open_groups = [g for g in ranks if g not in found and state[g] is not None]
+            if not open_groups:
+                break
+            ranges = spark.createDataFrame(
+                [(g, state[g]["lo"], state[g]["hi"]) for g in open_groups],
+                f"g {group_type}, lo {key_type}, hi {key_type}")
+            part = pairs.join(F.broadcast(ranges), "g").where(
+                (F.col("lo").isNull() | (F.col("k") > F.col("lo")))
+                & (F.col("hi").isNull() | (F.col("k") < F.col("hi"))))
+            small = [g for g in open_groups
+                     if state[g]["remaining"] is not None and state[g]["remaining"] <= small_range]
+            if small:
+                keys: dict = {}
+                for r in part.where(F.col("g").isin(*small)).select("g", "k").collect():
+                    keys.setdefault(r["g"], []).append(r["k"])
+                for g in small:
+                    vals = sorted(keys.get(g, []))
+                    i = ranks[g] - state[g]["below"] - 1
+                    if 0 <= i < len(vals):
+                        v = vals[i]
+                        found[g] = (v, state[g]["below"] + vals.index(v), vals.count(v))
+                    else:
+                        state[g] = None
+            big = [g for g in open_groups if g not in small]
+            if not big:
+                continue
+            bpart = part.where(F.col("g").isin(*big))
+            q = {r["g"]: r["q"] for r in bpart.groupBy("g").agg(
+                F.percentile_approx("k", probs, 10_000).alias("q")).collect()}
+            cut_rows = []
+            for g in big:
+                pts = sorted(set(v for v in (q.get(g) or []) if v is not None))
+                if not pts:
+                    state[g] = None
+                    continue
+                state[g]["points"] = pts
+                cut_rows.append((g, pts))
+            if not cut_rows:
+                continue
+            cut_df = spark.createDataFrame(cut_rows, f"g {group_type}, cuts array<{key_type}>")
+            k = F.col("k")
+            lt = F.size(F.filter(F.col("cuts"), lambda c: c < k))
+            eq = F.size(F.filter(F.col("cuts"), lambda c: c <= k)) - lt
+            hist: dict = {}
+            for r in bpart.join(F.broadcast(cut_df), "g").groupBy(
+                    "g", (lt * 2 + eq).alias("b")).count().collect():
+                hist.setdefault(r["g"], {})[r["b"]] = r["count"]
+            for g, pts in cut_rows:
+                st, h, rank = state[g], hist.get(g, {}), ranks[g]
+                acc = st["below"]
+                for b in range(2 * len(pts) + 1):
+                    cnt = h.get(b, 0)
+                    if acc + cnt >= rank:
+                        j = b // 2
+                        if b % 2 == 1:
+                            found[g] = (pts[j], acc, cnt)
+                        else:
+                            st["lo"] = pts[j - 1] if j > 0 else st["lo"]
+                            st["hi"] = pts[j] if j < len(pts) else st["hi"]
+                            st["below"], st["remaining"] = acc, cnt
+                        break
+                    acc += cnt
+                else:
+                    state[g] = None
+        return found
+    finally:
+        pairs.unpersist()

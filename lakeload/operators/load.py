@@ -1,28 +1,41 @@
-"""Running feeds end to end.
-
-One run: validate the feed, record the run's intent (counter, launch time,
-key bounds), extract, write the data path, write the sidecar, append the
-audit row if absent, and advance the state if the counter still matches.
-A retry finds the recorded intent and redoes only what is missing, with the
-original launch time, so it writes the same path once.
+"""Running feeds end to end, many at a time.
+
+A load takes a set of feeds and one launch time. Per feed it validates the
+settings, records the run's intent (counter, launch time, key bounds), and
+then, for all feeds together:
+
+1. one aggregation over each source gives row counts and highest keys;
+2. a grouped rank search finds every offset feed's boundary key;
+3. the sources are joined with a small table of per-feed plans and every
+   run's lines are written in one partitioned write, each run's folder then
+   moved to its dated path (an earlier attempt of the same run is replaced);
+4. sidecars are written, one audit row per new file name is appended, and
+   the state of the feeds whose counter still matches is advanced.
+
+A retry finds the recorded intent and redoes the steps with the original
+launch time, so it leaves exactly one data file, one audit row and one
+advance. A launch time that already completed a run is reported, not rerun.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
+import uuid
+from functools import reduce
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.feed import Feed, FeedRejected, find_feed
+from lakeload.feed import Feed, FeedRejected, blocking_codes, reasons_column
 from lakeload.functions.paths import DEFAULT_ZONE, local_time
+from lakeload.functions.render import line_column
+from lakeload.functions.times import ntz_literal, window_bounds
 from lakeload.operators.audit import AuditLog, audit_rows
-from lakeload.operators.export import Lake, export_run, export_schema
-from lakeload.operators.extract import date_window_extract, keyset_extract, offset_extract
+from lakeload.operators.export import Lake, write_sidecar
+from lakeload.operators.extract import _take_any, grouped_rank_search
 from lakeload.operators.state import StateStore
 from lakeload.sources.tables import SourceCatalog, resolve_column
 
@@ -35,6 +48,12 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("new_starting_point", T.LongType()),
 ])
 
+ALL_FEEDS_SCHEMA = T.StructType([
+    T.StructField("feed", T.StringType()),
+    T.StructField("status", T.StringType()),
+    *RESULT_SCHEMA.fields[1:],
+])
+
 STEPS = ("intent", "data", "sidecar", "audit", "state")
 
 
@@ -42,9 +61,13 @@ class SourceShrank(RuntimeError):
     """The source holds fewer rows than the feed's saved offset."""
 
 
+def _utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 @dataclasses.dataclass
 class LoadContext:
-    """Everything a run needs: settings, sources, the lake and the state and audit tables."""
+    """Everything a load needs: settings, sources, the lake and the state and audit tables."""
 
     spark: SparkSession
     settings: DataFrame
@@ -52,22 +75,21 @@ class LoadContext:
     lake: Lake
     state: StateStore
     audit: AuditLog
+    work: str
     zone: str = DEFAULT_ZONE
-    fmt: str = "text"
-    clock: Callable[[], dt.datetime] = dataclasses.field(
-        default=lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    clock: Callable[[], dt.datetime] = _utc_now
 
     @classmethod
     def create(cls, spark, settings, catalog, work: str, lake_prefix: str | None = None, **kw):
         """A context keeping the lake, state and audit under ``work``.
 
-        ``lake_prefix`` (e.g. ``lake://raw-zone/``) is mapped to ``{work}/lake/``;
+        ``lake_prefix`` (e.g. ``lake://``) is mapped to ``{work}/lake/``;
         without it, feed roots are used as storage paths.
         """
         lake = Lake({lake_prefix: f"{work}/lake/"} if lake_prefix else {})
         state = StateStore(spark, f"{work}/state")
         state.initialise(settings)
-        return cls(spark, settings, catalog, lake, state, AuditLog(spark, f"{work}/audit"), **kw)
+        return cls(spark, settings, catalog, lake, state, AuditLog(spark, f"{work}/audit"), work, **kw)
 
 
 @dataclasses.dataclass
@@ -77,7 +99,8 @@ class RunResult:
     filename: str
     row_count: int
     new_counter: int
-    new_starting_point: int
+    new_starting_point: int | None
+    status: str = "loaded"
     rows: DataFrame | None = None
     upto_key: int | None = None
 
@@ -86,162 +109,431 @@ class RunResult:
                 self.new_starting_point)
 
 
-def _key_column(feed: Feed, rows: DataFrame) -> str:
-    return resolve_column(rows, feed.key_column or "")
-
-
-def plan_intent(ctx: LoadContext, feed: Feed, st, run_ts: dt.datetime, mode: str) -> dict:
-    """The run's fixed plan: counter, launch time, path and key bounds."""
-    counter = int(st["counter"])
-    after = upto = None
-    if mode in ("offset", "key"):
-        rows = ctx.catalog.rows(feed.table_name)
-        upto = rows.agg(F.max(F.col(_key_column(feed, rows)))).first()[0]
-        after = st["high_key"] if mode == "key" else None
-    return {"feed": feed.key, "counter": counter, "run_ts": run_ts,
-            "filename": feed.data_path(counter, run_ts), "mode": mode,
-            "after_key": after, "upto_key": upto}
+@dataclasses.dataclass
+class _Plan:
+    feed: Feed
+    state: object
+    intent: dict
+    index: int
+    key_col: str | None = None
+    ts_col: str | None = None
+    n: int = 0                 # rows in scope (offset: key <= upto)
+    count: int | None = None   # rows this run exports
+    boundary: object = None    # offset: lowest key taken
+    include_boundary: bool = True
+    ties: tuple | None = None  # offset: (need, tied) when only some boundary rows are taken
+
+    @property
+    def mode(self) -> str:
+        return self.intent["mode"]
+
+
+def _read_feeds(ctx: LoadContext, keys: list[str] | None):
+    cols = ctx.settings.select("*", reasons_column(blocking_codes()).alias("_reasons"))
+    if keys is not None:
+        cols = cols.where(F.trim("feed").isin(*[k.strip() for k in keys]))
+    rows = cols.collect()
+    seen: dict[str, int] = {}
+    for r in rows:
+        seen[r["feed"].strip()] = seen.get(r["feed"].strip(), 0) + 1
+    dup = [k for k, c in seen.items() if c > 1]
+    if dup:
+        raise ValueError(f"feed keys not unique after trimming: {dup[:5]}")
+    return [(Feed.from_row(r, ctx.zone), list(r["_reasons"])) for r in rows]
+
+
+def _completed(key, it, audits, versions) -> RunResult:
+    counter = int(it["counter"])
+    a = audits.get(it["filename"])
+    count = int(a["row_count"] or 0) if a is not None else 0
+    nxt = versions.get((key, counter + 1))
+    new_sp = int(nxt["starting_point"]) if nxt is not None else None
+    return RunResult(key, counter, it["filename"], count, counter + 1, new_sp)
 
 
-def extract_for(ctx: LoadContext, feed: Feed, st, intent) -> DataFrame:
-    """The rows a run exports, given its recorded intent."""
-    rows = ctx.catalog.rows(feed.table_name)
-    mode = intent["mode"]
-    if mode in ("snapshot", "keyless"):
+def _stats(ctx: LoadContext, plans: list[_Plan]) -> dict:
+    """Per (table, key column): rows, non-null keys and highest key, one aggregation per source."""
+    out = {}
+    by_source: dict[int, list[_Plan]] = {}
+    sources = {}
+    for p in plans:
+        src = ctx.catalog.rows(p.feed.table_name)
+        source = ctx.catalog.source_of(p.feed.table_name)
+        sources.setdefault(id(source), source)
+        by_source.setdefault(id(source), []).append(p)
+        if p.feed.key_column:
+            p.key_col = resolve_column(src, p.feed.key_column)
+        if p.mode == "date":
+            p.ts_col = resolve_column(src, p.feed.ts_column or "")
+    for sid, ps in by_source.items():
+        base, tcol = sources[sid]
+        key_cols = sorted({p.key_col for p in ps if p.key_col})
+        group = [F.upper(F.col(tcol)).alias("_t")] if tcol else [F.lit("").alias("_t")]
+        aggs = [F.count(F.lit(1)).alias("_n")]
+        for kc in key_cols:
+            aggs += [F.count(F.col(kc)).alias(f"_nn_{kc}"), F.max(F.col(kc)).alias(f"_mx_{kc}")]
+        for r in base.groupBy(*group).agg(*aggs).collect():
+            out[(sid, r["_t"])] = r.asDict()
+    return {"by_source": by_source, "sources": sources, "values": out}
+
+
+def _plan_runs(ctx: LoadContext, plans: list[_Plan], stats: dict, rejected: list) -> list[_Plan]:
+    """Fixes counts and offset boundaries; drops feeds whose source shrank."""
+    vals = stats["values"]
+    keep = []
+    offset = []
+    for p in plans:
+        tcol = ctx.catalog.source_of(p.feed.table_name)[1]
+        tag = p.feed.table_name.strip().upper() if tcol else ""
+        v = vals.get((_sid(stats, p), tag)) or {}
+        n_all = int(v.get("_n", 0) or 0)
+        if p.mode in ("snapshot", "keyless"):
+            p.n = p.count = n_all
+        elif p.mode == "offset":
+            upto = p.intent["upto_key"]
+            p.n = int(v.get(f"_nn_{p.key_col}", 0) or 0) if upto is not None else 0
+            if upto is not None and upto != v.get(f"_mx_{p.key_col}"):
+                p.n = (ctx.catalog.rows(p.feed.table_name)
+                       .where(F.col(p.key_col) <= F.lit(upto)).count())
+            s = int(p.state["starting_point"])
+            if p.n < s:
+                rejected.append((p, SourceShrank(f"{p.feed.key}: {p.n} rows, offset {s}")))
+                continue
+            p.count = p.n - s
+            if 0 < s and p.count > 0:
+                offset.append(p)
+        keep.append(p)
+    # Boundary keys: one grouped search per layer of feeds with distinct tables.
+    while offset:
+        layer, rest, seen = [], [], set()
+        for p in offset:
+            t = (_sid(stats, p), p.feed.table_name.strip().upper(), p.key_col)
+            (rest if t in seen else layer).append(p)
+            seen.add(t)
+        by_src: dict = {}
+        for p in layer:
+            by_src.setdefault((_sid(stats, p), p.key_col), []).append(p)
+        for (sid, kc), ps in by_src.items():
+            base, tcol = stats["sources"][sid]
+            uptos = {p.feed.table_name.strip().upper(): p.intent["upto_key"] for p in ps}
+            g = F.upper(F.col(tcol)) if tcol else F.lit("")
+            scoped = base.select(g.alias("_t"), F.col(kc).alias("_k")).where(F.col("_t").isin(*uptos))
+            lim = ctx.spark.createDataFrame(list(uptos.items()), f"_t string, _u {base.schema[kc].dataType.simpleString()}")
+            scoped = scoped.join(F.broadcast(lim), "_t").where(F.col("_k") <= F.col("_u"))
+            ranks = {p.feed.table_name.strip().upper(): int(p.state["starting_point"]) + 1 for p in ps}
+            found = grouped_rank_search(scoped, "_t", "_k", ranks)
+            for p in ps:
+                b, below, t = found[p.feed.table_name.strip().upper()]
+                p.boundary = b
+                need = p.count - (p.n - below - t)
+                if need < t:
+                    p.include_boundary = False
+                    p.ties = (need, t)
+        offset = rest
+    return keep
+
+
+def _sid(stats: dict, p: _Plan) -> int:
+    for sid, ps in stats["by_source"].items():
+        if any(q is p for q in ps):
+            return sid
+    raise KeyError(p.feed.key)
+
+
+def _pick(name_col: str, names: set[str]) -> Column:
+    """Value of the column named by ``name_col`` in each plan row."""
+    expr = None
+    for n in sorted(names):
+        expr = (F.when(F.col(name_col) == n, F.col(f"`{n}`")) if expr is None
+                else expr.when(F.col(name_col) == n, F.col(f"`{n}`")))
+    return expr if expr is not None else F.lit(None)
+
+
+def _lines_for_source(ctx: LoadContext, base: DataFrame, tcol: str | None, ps: list[_Plan]):
+    """(run index, line) for every run reading ``base``, through one join with the plans."""
+    key_cols = {p.key_col for p in ps if p.key_col and p.mode == "offset"}
+    ts_cols = {p.ts_col for p in ps if p.mode == "date"}
+    key_type = "bigint"
+    if key_cols:
+        key_type = base.schema[sorted(key_cols)[0]].dataType.simpleString()
+    rows = []
+    for p in ps:
+        lo = hi = None
+        if p.mode == "date":
+            lo, hi = window_bounds(p.state["from_date"], p.intent["run_ts"], ctx.zone)
+        rows.append((p.index, p.feed.table_name.strip().upper() if tcol else "", p.mode,
+                     p.key_col if p.mode == "offset" else None, p.ts_col,
+                     p.intent["upto_key"] if p.mode == "offset" else None,
+                     p.boundary, p.include_boundary, p.count, lo, hi))
+    plan = ctx.spark.createDataFrame(rows, (
+        f"_r int, _t string, _mode string, _kc string, _tc string, _upto {key_type}, _b {key_type}, "
+        "_incl boolean, _cnt bigint, _lo timestamp_ntz, _hi timestamp_ntz"))
+    line = line_column(base)
+    src = base.select("*", line.alias("_line"),
+                      (F.upper(F.col(tcol)) if tcol else F.lit("")).alias("_t"))
+    j = src.join(F.broadcast(plan), "_t")
+    k = _pick("_kc", key_cols)
+    ts = _pick("_tc", ts_cols)
+    if ts_cols and not all(isinstance(base.schema[c].dataType, T.TimestampNTZType) for c in ts_cols):
+        ts = ts.cast("timestamp_ntz")
+    keep = (
+        F.col("_mode").isin("snapshot", "keyless")
+        | ((F.col("_mode") == "offset") & (F.col("_cnt") > 0) & (k <= F.col("_upto"))
+           & (F.col("_b").isNull() | (k > F.col("_b")) | ((k == F.col("_b")) & F.col("_incl"))))
+        | ((F.col("_mode") == "date") & (ts >= F.col("_lo")) & (ts < F.col("_hi")))
+    )
+    lines = j.where(keep).select("_r", F.col("_line").alias("value"))
+    ties = []
+    for p in ps:
+        if p.ties:
+            need, t = p.ties
+            tied = ctx.catalog.rows(p.feed.table_name).where(F.col(p.key_col) == F.lit(p.boundary))
+            ties.append(_take_any(tied, need, t).select(F.lit(p.index).alias("_r"),
+                                                        line_column(base).alias("value")))
+    return reduce(DataFrame.unionByName, [lines] + ties)
+
+
+def _date_counts(ctx: LoadContext, plans: list[_Plan]) -> None:
+    """Rows of every date-window run, one conditional count per run in one pass per source."""
+    by_src: dict = {}
+    for p in plans:
+        if p.mode == "date":
+            by_src.setdefault(id(ctx.catalog.source_of(p.feed.table_name)), []).append(p)
+    for ps in by_src.values():
+        base, tcol = ctx.catalog.source_of(ps[0].feed.table_name)
+        conds = []
+        for p in ps:
+            lo, hi = window_bounds(p.state["from_date"], p.intent["run_ts"], ctx.zone)
+            ts = F.col(p.ts_col)
+            if not isinstance(base.schema[p.ts_col].dataType, T.TimestampNTZType):
+                ts = ts.cast("timestamp_ntz")
+            c = (ts >= ntz_literal(lo)) & (ts < ntz_literal(hi))
+            if tcol:
+                c = c & (F.upper(F.col(tcol)) == p.feed.table_name.strip().upper())
+            conds.append(F.count_if(c).alias(f"_c{p.index}"))
+        r = base.agg(*conds).first()
+        for p in ps:
+            p.count = int(r[f"_c{p.index}"])
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _place_runs(ctx: LoadContext, staging: str, plans: list[_Plan]) -> None:
+    """Moves each run's staged folder to its data path, replacing an earlier attempt of the run."""
+    jvm = ctx.spark.sparkContext._jvm
+    for p in plans:
+        src, fs = _fs(ctx.spark, f"{staging}/_r={p.index}")
+        dst, _ = _fs(ctx.spark, ctx.lake.physical(p.intent["filename"]))
+        if fs.exists(dst):
+            fs.delete(dst, True)
+        fs.mkdirs(dst.getParent())
+        if fs.exists(src):
+            fs.rename(src, dst)
+        else:
+            fs.mkdirs(dst)
+            fs.create(jvm.org.apache.hadoop.fs.Path(dst, "part-00000.txt"), True).close()
+        fs.create(jvm.org.apache.hadoop.fs.Path(dst, "_SUCCESS"), True).close()
+    root, fs = _fs(ctx.spark, staging)
+    if fs.exists(root):
+        fs.delete(root, True)
+
+
+def _feed_rows(ctx: LoadContext, p: _Plan) -> DataFrame:
+    """The rows a planned run exports, as a DataFrame of the source's columns."""
+    rows = ctx.catalog.rows(p.feed.table_name)
+    if p.mode in ("snapshot", "keyless"):
         return rows
-    if mode == "date":
-        start = st["from_date"]
-        if start is None:
-            raise FeedRejected(feed.key, ["bad_from_date"])
-        return date_window_extract(rows, feed.ts_column, start, intent["run_ts"], ctx.zone)
-    key = _key_column(feed, rows)
-    upto = intent["upto_key"]
-    if upto is None:
+    if p.mode == "date":
+        lo, hi = window_bounds(p.state["from_date"], p.intent["run_ts"], ctx.zone)
+        ts = F.col(p.ts_col)
+        if not isinstance(rows.schema[p.ts_col].dataType, T.TimestampNTZType):
+            ts = ts.cast("timestamp_ntz")
+        return rows.where((ts >= ntz_literal(lo)) & (ts < ntz_literal(hi)))
+    k = F.col(p.key_col)
+    if p.mode == "key":
+        upto, after = p.intent["upto_key"], p.intent["after_key"]
+        if upto is None:
+            return rows.limit(0)
+        cond = k <= F.lit(upto)
+        return rows.where(cond & (k > F.lit(after)) if after is not None else cond)
+    if not p.count:
         return rows.limit(0)
-    if mode == "key":
-        return keyset_extract(rows, key, intent["after_key"], upto)
-    base = rows.where(F.col(key) <= F.lit(upto))
-    n = base.count()
-    s = int(st["starting_point"])
-    if n < s:
-        raise SourceShrank(f"feed {feed.key!r}: {n} source rows, offset {s}")
-    return offset_extract(base, key, s, n)
-
-
-def run_load(ctx: LoadContext, feed_key: str, run_ts: dt.datetime, mode: str | None = None,
-             on_step: Callable[[str], None] | None = None) -> RunResult:
-    """Runs one feed once for launch time ``run_ts`` (UTC) and returns its result.
-
-    ``mode`` overrides the mode the settings imply; ``"key"`` loads by saved
-    high key. ``on_step`` is called after each committed step.
+    scope = rows.where(k <= F.lit(p.intent["upto_key"]))
+    if p.boundary is None:
+        return scope
+    if p.include_boundary:
+        return scope.where(k >= F.lit(p.boundary))
+    need, t = p.ties
+    return scope.where(k > F.lit(p.boundary)).unionByName(
+        _take_any(rows.where(k == F.lit(p.boundary)), need, t))
+
+
+def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mode: str | None = None,
+              on_step: Callable[[str], None] | None = None,
+              upto: dict | None = None) -> list[RunResult]:
+    """Loads the feeds ``keys`` (all feeds when None) once for launch time ``run_ts`` (UTC).
+
+    Returns one result per feed; rejected feeds have status ``rejected``.
+    ``mode`` overrides the load mode the settings imply (``"key"`` loads by
+    saved high key). ``on_step`` is called after each committed step.
+    ``upto`` caps the upper key of new offset or key runs per feed key.
     """
     step = on_step or (lambda name: None)
-    feed, reasons = find_feed(ctx.settings, feed_key, ctx.zone)
-    if reasons:
-        raise FeedRejected(feed.key, reasons)
-    st = ctx.state.get(feed.key)
-    if st is None:
-        raise KeyError(f"no saved state for feed {feed.key!r}")
-    done = _finished_run(ctx, feed.key, int(st["counter"]), run_ts)
-    if done is not None:
-        return done
-    intent = ctx.state.intent(feed.key, int(st["counter"]))
-    if intent is None:
-        intent = plan_intent(ctx, feed, st, run_ts, mode or feed.mode)
-        ctx.state.record_intent(intent)
-    else:
-        intent = intent.asDict()
+    spark = ctx.spark
+    feeds = _read_feeds(ctx, keys)
+    states = ctx.state.states.read().cache()
+    try:
+        cur = {r["feed"]: r for r in states.groupBy("feed").agg(
+            F.max_by(F.struct(*states.columns), "version").alias("s")).select("s.*").collect()}
+        versions = {}
+        for r in states.where(F.col("feed").isin(*[f.key for f, _ in feeds])).orderBy(
+                F.desc("version")).collect():
+            versions[(r["feed"], r["counter"])] = r
+    finally:
+        states.unpersist()
+    intents = {}
+    for r in ctx.state.intents.read().where(F.col("feed").isin(*[f.key for f, _ in feeds])).collect():
+        intents.setdefault((r["feed"], r["counter"]), r.asDict())
+    audits = None
+    results: dict[str, RunResult] = {}
+    plans: list[_Plan] = []
+    new_intents = []
+    rejected: list = []
+    for feed, reasons in feeds:
+        if reasons:
+            results[feed.key] = RunResult(feed.key, None, None, None, None, None, "rejected")
+            continue
+        st = cur.get(feed.key)
+        if st is None:
+            results[feed.key] = RunResult(feed.key, None, None, None, None, None, "rejected")
+            continue
+        counter = int(st["counter"])
+        done = [it for (k, c), it in intents.items()
+                if k == feed.key and c < counter and it["run_ts"] == run_ts]
+        if done:
+            if audits is None:
+                audits = {r["filename"]: r for r in ctx.audit.read().where(F.col("filename").isin(
+                    *[it["filename"] for (k, _), it in intents.items()])).collect()}
+            results[feed.key] = _completed(feed.key, done[0], audits, versions)
+            continue
+        m = mode or feed.mode
+        if m == "date" and st["from_date"] is None:
+            results[feed.key] = RunResult(feed.key, None, None, None, None, None, "rejected")
+            continue
+        it = intents.get((feed.key, counter))
+        if it is None:
+            it = {"feed": feed.key, "counter": counter, "run_ts": run_ts,
+                  "filename": feed.data_path(counter, run_ts), "mode": m,
+                  "after_key": st["high_key"] if m == "key" else None, "upto_key": None}
+            new_intents.append(it)
+        plans.append(_Plan(feed, st, it, len(plans)))
+    if not plans:
+        return [results[f.key] for f, _ in feeds]
+    stats = _stats(ctx, plans)
+    for it in new_intents:  # fix the upper key before anything is read
+        p = next(q for q in plans if q.intent is it)
+        if it["mode"] in ("offset", "key") and p.key_col:
+            v = stats["values"].get((_sid(stats, p), p.feed.table_name.strip().upper()
+                                     if ctx.catalog.source_of(p.feed.table_name)[1] else ""), {})
+            it["upto_key"] = v.get(f"_mx_{p.key_col}")
+            if upto and p.feed.key in upto and it["upto_key"] is not None:
+                it["upto_key"] = min(it["upto_key"], upto[p.feed.key])
+    if new_intents:
+        ctx.state.record_intents(new_intents)
     step("intent")
-    rows = extract_for(ctx, feed, st, intent)
-    filename = intent["filename"]
-    count = export_run(rows, ctx.lake.physical(filename), ctx.fmt)
+    plans = _plan_runs(ctx, plans, stats, rejected)
+    for p, _err in rejected:
+        results[p.feed.key] = RunResult(p.feed.key, None, None, None, None, None, "rejected")
+    _date_counts(ctx, plans)
+    key_plans = [p for p in plans if p.mode == "key"]
+    for p in key_plans:
+        p.count = _feed_rows(ctx, p).count()
+    # 3. every run's lines in one partitioned write, then placed at their paths
+    staging = f"{ctx.work}/staging/{uuid.uuid4().hex}"
+    parts = []
+    for sid, ps in stats["by_source"].items():
+        ps = [p for p in ps if p in plans and p.mode != "key"]
+        if ps:
+            base, tcol = stats["sources"][sid]
+            parts.append(_lines_for_source(ctx, base, tcol, ps))
+    for p in key_plans:
+        rows = _feed_rows(ctx, p)
+        parts.append(rows.select(F.lit(p.index).alias("_r"), line_column(rows).alias("value")))
+    reduce(DataFrame.unionByName, parts).write.partitionBy("_r").text(staging)
+    _place_runs(ctx, staging, plans)
     step("data")
-    export_schema(ctx.spark, rows.schema, ctx.lake.physical(feed.sidecar_path))
+    for p in plans:
+        write_sidecar(spark, ctx.catalog.rows(p.feed.table_name).schema,
+                      ctx.lake.physical(p.feed.sidecar_path))
     step("sidecar")
-    counter = int(intent["counter"])
-    start_local = local_time(intent["run_ts"], ctx.zone)
-    end_local = max(local_time(ctx.clock(), ctx.zone), start_local)
-    run = ctx.spark.createDataFrame(
-        [(feed.key, counter, filename, count, start_local, end_local,
-          counter > 1 and feed.table_type != "update",
-          [{"name": n, "value": v} for n, v in feed.metadata])],
+    now = local_time(ctx.clock(), ctx.zone)
+    runs = []
+    for p in plans:
+        start = local_time(p.intent["run_ts"], ctx.zone)
+        runs.append((p.feed.key, int(p.intent["counter"]), p.intent["filename"], int(p.count), start,
+                     max(now, start), int(p.intent["counter"]) > 1 and p.feed.table_type != "update",
+                     [{"name": n, "value": v} for n, v in p.feed.metadata]))
+    ctx.audit.append(audit_rows(spark.createDataFrame(runs, (
         "feed string, counter bigint, filename string, row_count bigint, start_ts timestamp_ntz, "
-        "end_ts timestamp_ntz, incremental boolean, metadata array<struct<name:string,value:string>>",
-    )
-    ctx.audit.append(audit_rows(run))
+        "end_ts timestamp_ntz, incremental boolean, metadata array<struct<name:string,value:string>>"))))
     step("audit")
-    upto = intent["upto_key"] if (count > 0 and intent["mode"] in ("key", "offset")) else None
-    ctx.state.advance(ctx.spark.createDataFrame(
-        [(feed.key, counter, count, start_local.date(), upto)],
-        "feed string, counter bigint, row_count bigint, run_date date, upto_key bigint"))
+    adv = []
+    for p in plans:
+        upto = p.intent["upto_key"] if (p.count and p.mode in ("offset", "key")) else None
+        adv.append((p.feed.key, int(p.intent["counter"]), int(p.count),
+                    local_time(p.intent["run_ts"], ctx.zone).date(), upto))
+    ctx.state.advance(spark.createDataFrame(
+        adv, "feed string, counter bigint, row_count bigint, run_date date, upto_key bigint"))
     step("state")
-    sp = int(st["starting_point"])
-    new_sp = sp if feed.table_type == "update" else sp + count
-    return RunResult(feed.key, counter, filename, count, counter + 1, new_sp, rows, upto)
+    for p in plans:
+        sp = int(p.state["starting_point"])
+        new_sp = sp if p.feed.table_type == "update" else sp + int(p.count)
+        upto = p.intent["upto_key"] if (p.count and p.mode in ("offset", "key")) else None
+        results[p.feed.key] = RunResult(p.feed.key, int(p.intent["counter"]), p.intent["filename"],
+                                        int(p.count), int(p.intent["counter"]) + 1, new_sp,
+                                        rows=_feed_rows(ctx, p), upto_key=upto)
+    return [results[f.key] for f, _ in feeds]
 
 
-def _completed(ctx: LoadContext, key: str, it) -> RunResult:
-    """The result of a run whose state has already advanced, from the audit and state tables."""
-    counter = int(it["counter"])
-    a = ctx.audit.read().where(F.col("filename") == it["filename"]).select("row_count").take(1)
-    count = int(a[0]["row_count"] or 0) if a else 0
-    after = (ctx.state.states.read()
-             .where((F.col("feed") == key) & (F.col("counter") == counter + 1))
-             .orderBy("version").select("starting_point").take(1))
-    new_sp = int(after[0]["starting_point"]) if after else None
-    return RunResult(key, counter, it["filename"], count, counter + 1, new_sp)
-
-
-def _finished_run(ctx: LoadContext, key: str, counter: int, run_ts: dt.datetime):
-    """The completed run of this feed launched at ``run_ts``, if there is one."""
-    hit = (ctx.state.intents.read()
-           .where((F.col("feed") == key) & (F.col("counter") < counter)
-                  & (F.col("run_ts") == F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz")))
-           .orderBy(F.desc("counter")).take(1))
-    return _completed(ctx, key, hit[0]) if hit else None
+def run_load(ctx: LoadContext, feed_key: str, run_ts: dt.datetime, mode: str | None = None,
+             on_step: Callable[[str], None] | None = None, upto=None) -> RunResult:
+    """Runs one feed once for launch time ``run_ts`` (UTC); raises when the feed is rejected."""
+    feeds = _read_feeds(ctx, [feed_key])
+    if not feeds:
+        raise KeyError(f"no feed {feed_key!r}")
+    feed, reasons = feeds[0]
+    if reasons:
+        raise FeedRejected(feed.key, reasons)
+    caps = {feed.key: upto} if upto is not None else None
+    r = run_feeds(ctx, [feed_key], run_ts, mode, on_step, caps)[0]
+    if r.status != "loaded":
+        raise FeedRejected(feed.key, ["source_shrank_or_bad_cursor"])
+    return r
 
 
 def resume_load(ctx: LoadContext, feed_key: str, run_ts: dt.datetime,
                 on_step: Callable[[str], None] | None = None) -> RunResult:
-    """Finishes the feed's latest recorded run, or runs it if none is pending.
+    """Finishes the feed's latest recorded run, with its recorded launch time.
 
-    A run whose state already advanced is reported from its audit row and
-    not repeated; otherwise the recorded intent is reused.
+    A run whose state already advanced is reported from its audit row;
+    otherwise its intent is reused. Without any recorded run, runs at ``run_ts``.
     """
     key = feed_key.strip()
-    intents = ctx.state.intents.read().where(F.col("feed") == key)
-    last = intents.orderBy(F.desc("counter")).take(1)
-    st = ctx.state.get(key)
-    if last and st is not None and int(st["counter"]) > int(last[0]["counter"]):
-        return _completed(ctx, key, last[0])
-    return run_load(ctx, key, run_ts, on_step=on_step)
-
-
-def run_all_feeds(ctx: LoadContext, run_ts: dt.datetime, workers: int = 8) -> list[tuple]:
-    """Runs every feed once for ``run_ts``; one (feed, status, result...) tuple per feed.
-
-    Feeds run concurrently, ``workers`` at a time; each feed's work is
-    itself distributed. A rejected or failed feed does not stop the others.
-    """
-    keys = [r["feed"] for r in ctx.settings.select("feed").collect()]
-
-    def one(k: str):
-        try:
-            r = run_load(ctx, k, run_ts)
-            return (k.strip(), "loaded") + r.as_tuple()[1:]
-        except (FeedRejected, SourceShrank):
-            return (k.strip(), "rejected", None, None, None, None, None)
-
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        return list(pool.map(one, keys))
-
-
-ALL_FEEDS_SCHEMA = T.StructType([
-    T.StructField("feed", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("counter", T.LongType()),
-    T.StructField("filename", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-    T.StructField("new_counter", T.LongType()),
-    T.StructField("new_starting_point", T.LongType()),
-])
+    last = ctx.state.intents.read().where(F.col("feed") == key).orderBy(F.desc("counter")).take(1)
+    ts = last[0]["run_ts"] if last else run_ts
+    return run_load(ctx, key, ts, mode=last[0]["mode"] if last else None, on_step=on_step)
+
+
+def run_all_feeds(ctx: LoadContext, run_ts: dt.datetime) -> list[tuple]:
+    """Every feed once for ``run_ts``: (feed, status, counter, filename, rows, new counter, new offset)."""
+    out = []
+    for r in run_feeds(ctx, None, run_ts):
+        if r.status == "loaded":
+            out.append((r.feed, "loaded") + r.as_tuple()[1:])
+        else:
+            out.append((r.feed, "rejected", None, None, None, None, None))
+    return out

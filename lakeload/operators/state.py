@@ -136,7 +136,12 @@ class StateStore:
         return rows[0] if rows else None
 
     def record_intent(self, row: dict) -> None:
-        self.intents.append(self.spark.createDataFrame([row], INTENT_SCHEMA))
+        self.record_intents([row])
+
+    def record_intents(self, rows: list[dict]) -> None:
+        """Appends the intents of new runs (one batch for all of them)."""
+        self.intents.append(self.spark.createDataFrame(
+            [tuple(r[f] for f in INTENT_SCHEMA.fieldNames()) for r in rows], INTENT_SCHEMA))
 
     def advance(self, runs: DataFrame) -> None:
         """Appends a new version for every feed that one of ``runs`` advances."""

@@ -207,7 +207,7 @@ def clean_feeds(settings: DataFrame) -> DataFrame:
 
 
 VALIDATE_FEED_SETTINGS_SQL = r"""
-SELECT feed, list_sort(list_filter([
+SELECT * FROM (SELECT feed, list_sort(list_filter([
     CASE WHEN table_type IS NULL OR table_type NOT IN ('append', 'update') THEN 'bad_table_type' END,
     CASE WHEN key_column IS NULL THEN 'null_key_column' END,
     CASE WHEN root IS NULL OR NOT ends_with(root, '/') THEN 'root_slash' END,
@@ -221,8 +221,8 @@ SELECT feed, list_sort(list_filter([
     CASE WHEN feed <> trim(feed) THEN 'padded_key' END,
     CASE WHEN db_password IS NULL THEN 'no_password' END,
     CASE WHEN coalesce(counter < 1 OR starting_point < 0, true) THEN 'bad_counter' END
-  ], x -> x IS NOT NULL)) AS reasons
-FROM feed_settings
+  ], lambda x: x IS NOT NULL)) AS reasons
+FROM feed_settings) WHERE len(reasons) > 0
 """
 
 

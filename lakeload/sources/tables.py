@@ -35,13 +35,23 @@ class SourceCatalog:
         self.shared = shared
         self.shared_column = shared_column
 
-    def rows(self, table_name: str) -> DataFrame:
+        self._sources = {k: (v, None) for k, v in self.tables.items()}
+        self._shared = (shared, shared_column)
+
+    def source_of(self, table_name: str):
+        """(DataFrame holding the table, column naming the table or None when it is its own)."""
         name = table_name.strip().upper()
-        if name in self.tables:
-            return self.tables[name]
+        if name in self._sources:
+            return self._sources[name]
         if self.shared is None:
             raise KeyError(f"no source table {table_name!r}")
-        return self.shared.where(F.upper(F.col(self.shared_column)) == name)
+        return self._shared
+
+    def rows(self, table_name: str) -> DataFrame:
+        base, col = self.source_of(table_name)
+        if col is None:
+            return base
+        return base.where(F.upper(F.col(col)) == table_name.strip().upper())
 
 
 # The project's own tables: settings, the shared interface table and the
