@@ -25,6 +25,9 @@ from lakeload.operators.extract import (count_rows, date_window_extract, key_qua
                                         snapshot_extract)
 from lakeload.functions.render import render_lines
 from lakeload.session import fresh_dir
+from lakeload.streaming.ingest import stream_load, stream_runs
+from lakeload.streaming.landing import (audit_counts, hourly_counts, stream_audit_counts, stream_dedup,
+                                        stream_hourly_counts)
 from lakeload.sources.tables import SETTINGS_TABLE, plant_catalog, read_table
 
 # Launch time used by the jobs: 18:30 UTC on 31 March 2024, which is midnight
@@ -274,3 +277,71 @@ def backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = load_context(spark, tables_dir, "backfill")
     runs = backfill_feed(ctx, MAIN_FEED, PARTITIONS, RUN_TS)
     return spark.createDataFrame(runs, "counter bigint, row_count bigint")
+
+
+# ---------------------------------------------------------------- streams
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None):
+    """A file stream over one table of the folder (its schema taken from the table)."""
+    schema = read_table(spark, tables_dir, name).schema
+    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if files_per_batch:
+        r = r.option("maxFilesPerTrigger", str(files_per_batch))
+    return r.parquet(tables_dir)
+
+
+def stream_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the main feed's source rows into the lake, one run per micro-batch."""
+    ctx = load_context(spark, tables_dir, "stream_load")
+    feed, _ = find_feed(ctx.settings, MAIN_FEED)
+    src = table_stream(spark, tables_dir, "plant_messages").where(
+        F.upper("source_table") == feed.table_name.strip().upper())
+    q = stream_load(ctx, src, MAIN_FEED, f"{ctx.work}/checkpoint")
+    q.awaitTermination()
+    return stream_runs(ctx, MAIN_FEED)
+
+
+def stream_dedup_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = fresh_dir(spark, "stream_dedup")
+    q = stream_dedup(table_stream(spark, tables_dir, "plant_messages"), f"{work}/landed", f"{work}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/landed").select("msg_id", "source_table", "logged_at", "status", "crc")
+
+
+STREAM_DEDUP_MESSAGES_SQL = """
+SELECT msg_id, source_table, logged_at, status, crc FROM (SELECT DISTINCT * FROM plant_messages)
+"""
+
+
+def stream_audit_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = fresh_dir(spark, "stream_audit_counts")
+    q = stream_audit_counts(table_stream(spark, tables_dir, "load_audit"), f"{work}/seen", f"{work}/checkpoint")
+    q.awaitTermination()
+    return audit_counts(spark, f"{work}/seen")
+
+
+_RE = r"'^([A-Za-z][A-Za-z0-9+.\-]*://[^/]*/)(.*?)([0-9]{4}\.[0-9]{2}\.[0-9]{2})/([0-9]{2})/([^/]+)-([0-9]+)$'"
+STREAM_AUDIT_COUNTS_SQL = rf"""
+WITH a AS (SELECT filename, regexp_extract(filename, {_RE}, 2) AS folder,
+                  CAST(try_strptime(trim(start_date), '%Y-%m-%d %H:%M:%S') AS DATE) AS day
+           FROM load_audit WHERE regexp_matches(filename, {_RE})
+             AND regexp_full_match(trim(start_date), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+             AND try_strptime(trim(start_date), '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+f AS (SELECT filename, min(folder) AS folder, min(day) AS day FROM a GROUP BY filename)
+SELECT folder, day, count(*) AS n_runs FROM f GROUP BY 1, 2
+"""
+
+
+def stream_hourly_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = fresh_dir(spark, "stream_hourly_counts")
+    q = stream_hourly_counts(table_stream(spark, tables_dir, "plant_messages"), f"{work}/out",
+                             f"{work}/checkpoint")
+    q.awaitTermination()
+    return hourly_counts(spark, f"{work}/out")
+
+
+STREAM_HOURLY_COUNTS_SQL = """
+SELECT upper(trim(unit_code)) AS unit, date_trunc('hour', sent_at) AS hour_start, count(*) AS n_rows
+FROM plant_messages WHERE sent_at IS NOT NULL GROUP BY 1, 2
+"""
