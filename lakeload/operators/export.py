@@ -18,17 +18,18 @@ from lakeload.functions.render import LINE_SEP, line_column
 FORMATS = ("text", "csv", "parquet")
 
 # Quoted CSV that round-trips text exactly: every value is quoted, quotes are
-# doubled, spaces are kept, and NULL is written as a lone NUL character.
+# doubled, spaces are kept, NULL is written as a lone NUL character, and the
+# record separator is fixed so carriage returns inside values survive.
 CSV_NULL = "\u0000"
 CSV_WRITE = {"quote": '"', "escape": '"', "quoteAll": "true", "nullValue": CSV_NULL,
              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
              "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-             "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "header": "false"}
+             "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "header": "false", "lineSep": "\n"}
 CSV_READ = {"quote": '"', "escape": '"', "multiLine": "true", "nullValue": CSV_NULL,
             "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false", "mode": "FAILFAST",
             "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-            "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "header": "false"}
+            "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "header": "false", "lineSep": "\n"}
 
 
 class Lake:

@@ -109,7 +109,7 @@ class RunResult:
                 self.new_starting_point)
 
 
-@dataclasses.dataclass
+@dataclasses.dataclass(eq=False)
 class _Plan:
     feed: Feed
     state: object
@@ -215,15 +215,15 @@ def _plan_runs(ctx: LoadContext, plans: list[_Plan], stats: dict, rejected: list
             by_src.setdefault((_sid(stats, p), p.key_col), []).append(p)
         for (sid, kc), ps in by_src.items():
             base, tcol = stats["sources"][sid]
-            uptos = {p.feed.table_name.strip().upper(): p.intent["upto_key"] for p in ps}
+            uptos = {_tag(ctx, p): p.intent["upto_key"] for p in ps}
             g = F.upper(F.col(tcol)) if tcol else F.lit("")
             scoped = base.select(g.alias("_t"), F.col(kc).alias("_k")).where(F.col("_t").isin(*uptos))
             lim = ctx.spark.createDataFrame(list(uptos.items()), f"_t string, _u {base.schema[kc].dataType.simpleString()}")
             scoped = scoped.join(F.broadcast(lim), "_t").where(F.col("_k") <= F.col("_u"))
-            ranks = {p.feed.table_name.strip().upper(): int(p.state["starting_point"]) + 1 for p in ps}
+            ranks = {_tag(ctx, p): int(p.state["starting_point"]) + 1 for p in ps}
             found = grouped_rank_search(scoped, "_t", "_k", ranks)
             for p in ps:
-                b, below, t = found[p.feed.table_name.strip().upper()]
+                b, below, t = found[_tag(ctx, p)]
                 p.boundary = b
                 need = p.count - (p.n - below - t)
                 if need < t:
@@ -233,6 +233,11 @@ def _plan_runs(ctx: LoadContext, plans: list[_Plan], stats: dict, rejected: list
     return keep
 
 
+def _tag(ctx: LoadContext, p: _Plan) -> str:
+    """The value naming the feed's table within its source ("" for a table of its own)."""
+    return p.feed.table_name.strip().upper() if ctx.catalog.source_of(p.feed.table_name)[1] else ""
+
+
 def _sid(stats: dict, p: _Plan) -> int:
     for sid, ps in stats["by_source"].items():
         if any(q is p for q in ps):
@@ -448,6 +453,8 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
     plans = _plan_runs(ctx, plans, stats, rejected)
     for p, _err in rejected:
         results[p.feed.key] = RunResult(p.feed.key, None, None, None, None, None, "rejected")
+    if not plans:
+        return [results[f.key] for f, _ in feeds]
     _date_counts(ctx, plans)
     key_plans = [p for p in plans if p.mode == "key"]
     for p in key_plans:
