@@ -16,29 +16,37 @@ from pyspark.sql import types as T
 LINE_SEP = ", "
 NULL_TEXT = "null"
 
-# Java's shortest-repr scientific form, e.g. -1.2345E-7 or 1.0E7.
-_SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+def _sci_parts(x: Column) -> Column:
+    """Sign, significant digits and exponent of Java's scientific form (e.g. -1.25E-7)."""
+    mantissa = F.substring_index(x, "E", 1)
+    digits = F.regexp_replace(F.translate(mantissa, "-.", ""), "0+$", "")
+    return F.struct(
+        F.when(digits == "", F.lit("0")).otherwise(digits).alias("d"),
+        F.substring_index(x, "E", -1).cast("int").alias("e"),
+        F.when(mantissa.startswith("-"), F.lit("-")).otherwise(F.lit("")).alias("s"),
+    )
 
 
-def plain_double(c: Column) -> Column:
-    """Plain decimal text of a double (no exponent), shortest round-trip digits."""
-    s = c.cast("string")
-    sign = F.regexp_extract(s, _SCI, 1)
-    digits = F.regexp_replace(
-        F.concat(F.regexp_extract(s, _SCI, 2), F.regexp_extract(s, _SCI, 3)), "0+$", ""
-    )
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    exp = F.regexp_extract(s, _SCI, 4).cast("int")
-    n = F.length(digits)
-    point = exp + 1
+def _plain_from_parts(p: Column) -> Column:
+    digits, exp = p["d"], p["e"]
+    n, point = F.length(digits), exp + 1
     whole = F.when(
         n <= point, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0"))
-    ).otherwise(
-        F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1))
-    )
+    ).otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1)))
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    expanded = F.concat(sign, F.when(exp >= 0, whole).otherwise(small))
-    return F.when(s.rlike(_SCI), expanded).otherwise(s)
+    return F.concat(p["s"], F.when(exp >= 0, whole).otherwise(small))
+
+
+def plain_double(c: Column) -> Column:
+    """Plain decimal text of a double (no exponent), shortest round-trip digits.
+
+    Java writes values below 1e-3 or from 1e7 up with an exponent; only those
+    take the expansion branch, whose parts are bound once through lambdas so
+    the expression stays small enough for whole-stage code generation.
+    """
+    s = c.cast("string")
+    expanded = F.element_at(F.transform(F.transform(F.array(s), _sci_parts), _plain_from_parts), 1)
+    return F.when(s.contains("E"), expanded).otherwise(s)
 
 
 def value_text(c: Column, dtype: T.DataType) -> Column:

@@ -22,6 +22,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Callable
 
@@ -327,10 +328,20 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+FS_THREADS = 8
+
+
+def _parallel(fn, items) -> None:
+    """Runs file system calls on a few driver threads (they are metadata operations, not data)."""
+    with ThreadPoolExecutor(max_workers=FS_THREADS) as pool:
+        list(pool.map(fn, items))
+
+
 def _place_runs(ctx: LoadContext, staging: str, plans: list[_Plan]) -> None:
     """Moves each run's staged folder to its data path, replacing an earlier attempt of the run."""
     jvm = ctx.spark.sparkContext._jvm
-    for p in plans:
+
+    def place(p: _Plan) -> None:
         src, fs = _fs(ctx.spark, f"{staging}/_r={p.index}")
         dst, _ = _fs(ctx.spark, ctx.lake.physical(p.intent["filename"]))
         if fs.exists(dst):
@@ -342,6 +353,8 @@ def _place_runs(ctx: LoadContext, staging: str, plans: list[_Plan]) -> None:
             fs.mkdirs(dst)
             fs.create(jvm.org.apache.hadoop.fs.Path(dst, "part-00000.txt"), True).close()
         fs.create(jvm.org.apache.hadoop.fs.Path(dst, "_SUCCESS"), True).close()
+
+    _parallel(place, plans)
     root, fs = _fs(ctx.spark, staging)
     if fs.exists(root):
         fs.delete(root, True)
@@ -473,9 +486,9 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
     reduce(DataFrame.unionByName, parts).write.partitionBy("_r").text(staging)
     _place_runs(ctx, staging, plans)
     step("data")
-    for p in plans:
-        write_sidecar(spark, ctx.catalog.rows(p.feed.table_name).schema,
-                      ctx.lake.physical(p.feed.sidecar_path))
+    sidecars = {ctx.lake.physical(p.feed.sidecar_path): ctx.catalog.rows(p.feed.table_name).schema
+                for p in plans}
+    _parallel(lambda kv: write_sidecar(spark, kv[1], kv[0]), list(sidecars.items()))
     step("sidecar")
     now = local_time(ctx.clock(), ctx.zone)
     runs = []
