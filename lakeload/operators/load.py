@@ -271,13 +271,18 @@ def _lines_for_source(ctx: LoadContext, base: DataFrame, tcol: str | None, ps: l
                      p.key_col if p.mode == "offset" else None, p.ts_col,
                      p.intent["upto_key"] if p.mode == "offset" else None,
                      p.boundary, p.include_boundary, p.count, lo, hi))
-    plan = ctx.spark.createDataFrame(rows, (
+    plan_schema = (
         f"_r int, _t string, _mode string, _kc string, _tc string, _upto {key_type}, _b {key_type}, "
-        "_incl boolean, _cnt bigint, _lo timestamp_ntz, _hi timestamp_ntz"))
-    line = line_column(base)
-    src = base.select("*", line.alias("_line"),
-                      (F.upper(F.col(tcol)) if tcol else F.lit("")).alias("_t"))
-    j = src.join(F.broadcast(plan), "_t")
+        "_incl boolean, _cnt bigint, _lo timestamp_ntz, _hi timestamp_ntz")
+    plan = ctx.spark.createDataFrame(rows, plan_schema)
+    if tcol:
+        # the plan table has one row per run: a proven size bound for the broadcast
+        j = base.withColumn("_t", F.upper(F.col(tcol))).join(F.broadcast(plan), "_t")
+    else:
+        # a table of its own: each run's plan values become literal columns of its rows
+        j = reduce(DataFrame.unionByName, [
+            base.select("*", *[F.lit(v).cast(f.dataType).alias(f.name)
+                               for v, f in zip(r, plan.schema.fields)]) for r in rows])
     k = _pick("_kc", key_cols)
     ts = _pick("_tc", ts_cols)
     if ts_cols and not all(isinstance(base.schema[c].dataType, T.TimestampNTZType) for c in ts_cols):
@@ -288,7 +293,8 @@ def _lines_for_source(ctx: LoadContext, base: DataFrame, tcol: str | None, ps: l
            & (F.col("_b").isNull() | (k > F.col("_b")) | ((k == F.col("_b")) & F.col("_incl"))))
         | ((F.col("_mode") == "date") & (ts >= F.col("_lo")) & (ts < F.col("_hi")))
     )
-    lines = j.where(keep).select("_r", F.col("_line").alias("value"))
+    # lines are rendered only for the rows a run keeps
+    lines = j.where(keep).select("_r", line_column(base).alias("value"))
     ties = []
     for p in ps:
         if p.ties:

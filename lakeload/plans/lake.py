@@ -456,13 +456,18 @@ def lake_current_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+COMPACT_FILES_PER_RUN = 8
+
+
 def compact_feed_history(lines: DataFrame, table: str, path: str) -> DataFrame:
     """Rewrites a table's run files as one Parquet table partitioned by IST run date; returns it read back."""
     p = path_parts(F.col("file_path"))
     rows = lines.where(is_data_path(F.col("file_path"))).select(
         p["table_name"].alias("_t"), p["run_date"].alias("run_date"), p["counter"].alias("counter"),
         "value").where(F.col("_t") == table).drop("_t")
-    rows.repartition("run_date", "counter").write.mode("overwrite").partitionBy("run_date").parquet(path)
+    # A run is spread over at most COMPACT_FILES_PER_RUN files, so one huge run never lands in one task.
+    salt = F.pmod(F.xxhash64("value"), F.lit(COMPACT_FILES_PER_RUN))
+    rows.repartition("run_date", "counter", salt).write.mode("overwrite").partitionBy("run_date").parquet(path)
     return rows.sparkSession.read.parquet(path).select("run_date", "counter", "value")
 
 

@@ -221,6 +221,40 @@ def text_breakers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                   [text_breakers(read_table(spark, tables_dir, t), t) for t in QUALITY_TABLES])
 
 
+# Per string column of the three source tables.
+TEXT_BREAKERS_SQL = """
+SELECT 'plant_messages' AS table_name, 'source_table' AS column_name, count(*) FILTER (WHERE contains(source_table, ', ')) AS n_comma, count(*) FILTER (WHERE contains(source_table, chr(10)) OR contains(source_table, chr(13))) AS n_newline, count(*) FILTER (WHERE lower(trim(source_table)) = 'null') AS n_null_text, count(*) FILTER (WHERE source_table = '') AS n_empty FROM plant_messages
+UNION ALL
+SELECT 'plant_messages' AS table_name, 'unit_code' AS column_name, count(*) FILTER (WHERE contains(unit_code, ', ')) AS n_comma, count(*) FILTER (WHERE contains(unit_code, chr(10)) OR contains(unit_code, chr(13))) AS n_newline, count(*) FILTER (WHERE lower(trim(unit_code)) = 'null') AS n_null_text, count(*) FILTER (WHERE unit_code = '') AS n_empty FROM plant_messages
+UNION ALL
+SELECT 'plant_messages' AS table_name, 'heat_no' AS column_name, count(*) FILTER (WHERE contains(heat_no, ', ')) AS n_comma, count(*) FILTER (WHERE contains(heat_no, chr(10)) OR contains(heat_no, chr(13))) AS n_newline, count(*) FILTER (WHERE lower(trim(heat_no)) = 'null') AS n_null_text, count(*) FILTER (WHERE heat_no = '') AS n_empty FROM plant_messages
+UNION ALL
+SELECT 'plant_messages' AS table_name, 'msg_type' AS column_name, count(*) FILTER (WHERE contains(msg_type, ', ')) AS n_comma, count(*) FILTER (WHERE contains(msg_type, chr(10)) OR contains(msg_type, chr(13))) AS n_newline, count(*) FILTER (WHERE lower(trim(msg_type)) = 'null') AS n_null_text, count(*) FILTER (WHERE msg_type = '') AS n_empty FROM plant_messages
+UNION ALL
+SELECT 'plant_messages' AS table_name, 'status' AS column_name, count(*) FILTER (WHERE contains(status, ', ')) AS n_comma, count(*) FILTER (WHERE contains(status, chr(10)) OR contains(status, chr(13))) AS n_newline, count(*) FILTER (WHERE lower(trim(status)) = 'null') AS n_null_text, count(*) FILTER (WHERE status = '') AS n_empty FROM plant_messages
+UNION ALL
+SELECT 'plant_messages' AS table_name, 'payload' AS column_name, count(*) FILTER (WHERE contains(payload, ', ')) AS n_comma, count(*) FILTER (WHERE contains(payload, chr(10)) OR contains(payload, chr(13))) AS n_newline, count(*) FILTER (WHERE lower(trim(payload)) = 'null') AS n_null_text, count(*) FILTER (WHERE payload = '') AS n_empty FROM plant_messages
+UNION ALL
+SELECT 'plant_messages' AS table_name, 'crc' AS column_name, count(*) FILTER (WHERE contains(crc, ', ')) AS n_comma, count(*) FILTER (WHERE contains(crc, chr(10)) OR contains(crc, chr(13))) AS n_newline, count(*) FILTER (WHERE lower(trim(crc)) = 'null') AS n_null_text, count(*) FILTER (WHERE crc = '') AS n_empty FROM plant_messages
+UNION ALL
+SELECT 'plant_messages' AS table_name, 'note' AS column_name, count(*) FILTER (WHERE contains(note, ', ')) AS n_comma, count(*) FILTER (WHERE contains(note, chr(10)) OR contains(note, chr(13))) AS n_newline, count(*) FILTER (WHERE lower(trim(note)) = 'null') AS n_null_text, count(*) FILTER (WHERE note = '') AS n_empty FROM plant_messages
+UNION ALL
+SELECT 'grade_master' AS table_name, 'grade_code' AS column_name, count(*) FILTER (WHERE contains(grade_code, ', ')) AS n_comma, count(*) FILTER (WHERE contains(grade_code, chr(10)) OR contains(grade_code, chr(13))) AS n_newline, count(*) FILTER (WHERE lower(trim(grade_code)) = 'null') AS n_null_text, count(*) FILTER (WHERE grade_code = '') AS n_empty FROM grade_master
+UNION ALL
+SELECT 'grade_master' AS table_name, 'family' AS column_name, count(*) FILTER (WHERE contains(family, ', ')) AS n_comma, count(*) FILTER (WHERE contains(family, chr(10)) OR contains(family, chr(13))) AS n_newline, count(*) FILTER (WHERE lower(trim(family)) = 'null') AS n_null_text, count(*) FILTER (WHERE family = '') AS n_empty FROM grade_master
+UNION ALL
+SELECT 'grade_master' AS table_name, 'remarks' AS column_name, count(*) FILTER (WHERE contains(remarks, ', ')) AS n_comma, count(*) FILTER (WHERE contains(remarks, chr(10)) OR contains(remarks, chr(13))) AS n_newline, count(*) FILTER (WHERE lower(trim(remarks)) = 'null') AS n_null_text, count(*) FILTER (WHERE remarks = '') AS n_empty FROM grade_master
+UNION ALL
+SELECT 'dispatch_notes' AS table_name, 'yard' AS column_name, count(*) FILTER (WHERE contains(yard, ', ')) AS n_comma, count(*) FILTER (WHERE contains(yard, chr(10)) OR contains(yard, chr(13))) AS n_newline, count(*) FILTER (WHERE lower(trim(yard)) = 'null') AS n_null_text, count(*) FILTER (WHERE yard = '') AS n_empty FROM dispatch_notes
+UNION ALL
+SELECT 'dispatch_notes' AS table_name, 'coil_no' AS column_name, count(*) FILTER (WHERE contains(coil_no, ', ')) AS n_comma, count(*) FILTER (WHERE contains(coil_no, chr(10)) OR contains(coil_no, chr(13))) AS n_newline, count(*) FILTER (WHERE lower(trim(coil_no)) = 'null') AS n_null_text, count(*) FILTER (WHERE coil_no = '') AS n_empty FROM dispatch_notes
+UNION ALL
+SELECT 'dispatch_notes' AS table_name, 'truck_ref' AS column_name, count(*) FILTER (WHERE contains(truck_ref, ', ')) AS n_comma, count(*) FILTER (WHERE contains(truck_ref, chr(10)) OR contains(truck_ref, chr(13))) AS n_newline, count(*) FILTER (WHERE lower(trim(truck_ref)) = 'null') AS n_null_text, count(*) FILTER (WHERE truck_ref = '') AS n_empty FROM dispatch_notes
+UNION ALL
+SELECT 'dispatch_notes' AS table_name, 'note' AS column_name, count(*) FILTER (WHERE contains(note, ', ')) AS n_comma, count(*) FILTER (WHERE contains(note, chr(10)) OR contains(note, chr(13))) AS n_newline, count(*) FILTER (WHERE lower(trim(note)) = 'null') AS n_null_text, count(*) FILTER (WHERE note = '') AS n_empty FROM dispatch_notes
+"""
+
+
 def null_profile(df: DataFrame, table: str) -> DataFrame:
     """Per column: rows, NULLs and distinct non-null values."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -238,6 +272,70 @@ def null_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                   [null_profile(read_table(spark, tables_dir, t), t) for t in QUALITY_TABLES])
 
 
+# Per column of the three source tables.
+NULL_PROFILE_SQL = """
+SELECT 'plant_messages' AS table_name, 'msg_id' AS column_name, count(*) AS n_rows, count(*) - count(msg_id) AS n_null, count(DISTINCT msg_id) AS n_distinct FROM plant_messages
+UNION ALL
+SELECT 'plant_messages' AS table_name, 'source_table' AS column_name, count(*) AS n_rows, count(*) - count(source_table) AS n_null, count(DISTINCT source_table) AS n_distinct FROM plant_messages
+UNION ALL
+SELECT 'plant_messages' AS table_name, 'logged_at' AS column_name, count(*) AS n_rows, count(*) - count(logged_at) AS n_null, count(DISTINCT logged_at) AS n_distinct FROM plant_messages
+UNION ALL
+SELECT 'plant_messages' AS table_name, 'sent_at' AS column_name, count(*) AS n_rows, count(*) - count(sent_at) AS n_null, count(DISTINCT sent_at) AS n_distinct FROM plant_messages
+UNION ALL
+SELECT 'plant_messages' AS table_name, 'unit_code' AS column_name, count(*) AS n_rows, count(*) - count(unit_code) AS n_null, count(DISTINCT unit_code) AS n_distinct FROM plant_messages
+UNION ALL
+SELECT 'plant_messages' AS table_name, 'heat_no' AS column_name, count(*) AS n_rows, count(*) - count(heat_no) AS n_null, count(DISTINCT heat_no) AS n_distinct FROM plant_messages
+UNION ALL
+SELECT 'plant_messages' AS table_name, 'msg_type' AS column_name, count(*) AS n_rows, count(*) - count(msg_type) AS n_null, count(DISTINCT msg_type) AS n_distinct FROM plant_messages
+UNION ALL
+SELECT 'plant_messages' AS table_name, 'status' AS column_name, count(*) AS n_rows, count(*) - count(status) AS n_null, count(DISTINCT status) AS n_distinct FROM plant_messages
+UNION ALL
+SELECT 'plant_messages' AS table_name, 'payload' AS column_name, count(*) AS n_rows, count(*) - count(payload) AS n_null, count(DISTINCT payload) AS n_distinct FROM plant_messages
+UNION ALL
+SELECT 'plant_messages' AS table_name, 'crc' AS column_name, count(*) AS n_rows, count(*) - count(crc) AS n_null, count(DISTINCT crc) AS n_distinct FROM plant_messages
+UNION ALL
+SELECT 'plant_messages' AS table_name, 'temp_c' AS column_name, count(*) AS n_rows, count(*) - count(temp_c) AS n_null, count(DISTINCT temp_c) AS n_distinct FROM plant_messages
+UNION ALL
+SELECT 'plant_messages' AS table_name, 'weight_kg' AS column_name, count(*) AS n_rows, count(*) - count(weight_kg) AS n_null, count(DISTINCT weight_kg) AS n_distinct FROM plant_messages
+UNION ALL
+SELECT 'plant_messages' AS table_name, 'note' AS column_name, count(*) AS n_rows, count(*) - count(note) AS n_null, count(DISTINCT note) AS n_distinct FROM plant_messages
+UNION ALL
+SELECT 'grade_master' AS table_name, 'grade_id' AS column_name, count(*) AS n_rows, count(*) - count(grade_id) AS n_null, count(DISTINCT grade_id) AS n_distinct FROM grade_master
+UNION ALL
+SELECT 'grade_master' AS table_name, 'grade_code' AS column_name, count(*) AS n_rows, count(*) - count(grade_code) AS n_null, count(DISTINCT grade_code) AS n_distinct FROM grade_master
+UNION ALL
+SELECT 'grade_master' AS table_name, 'family' AS column_name, count(*) AS n_rows, count(*) - count(family) AS n_null, count(DISTINCT family) AS n_distinct FROM grade_master
+UNION ALL
+SELECT 'grade_master' AS table_name, 'c_pct' AS column_name, count(*) AS n_rows, count(*) - count(c_pct) AS n_null, count(DISTINCT c_pct) AS n_distinct FROM grade_master
+UNION ALL
+SELECT 'grade_master' AS table_name, 'mn_pct' AS column_name, count(*) AS n_rows, count(*) - count(mn_pct) AS n_null, count(DISTINCT mn_pct) AS n_distinct FROM grade_master
+UNION ALL
+SELECT 'grade_master' AS table_name, 'si_pct' AS column_name, count(*) AS n_rows, count(*) - count(si_pct) AS n_null, count(DISTINCT si_pct) AS n_distinct FROM grade_master
+UNION ALL
+SELECT 'grade_master' AS table_name, 'max_temp_c' AS column_name, count(*) AS n_rows, count(*) - count(max_temp_c) AS n_null, count(DISTINCT max_temp_c) AS n_distinct FROM grade_master
+UNION ALL
+SELECT 'grade_master' AS table_name, 'valid_from' AS column_name, count(*) AS n_rows, count(*) - count(valid_from) AS n_null, count(DISTINCT valid_from) AS n_distinct FROM grade_master
+UNION ALL
+SELECT 'grade_master' AS table_name, 'updated_at' AS column_name, count(*) AS n_rows, count(*) - count(updated_at) AS n_null, count(DISTINCT updated_at) AS n_distinct FROM grade_master
+UNION ALL
+SELECT 'grade_master' AS table_name, 'active' AS column_name, count(*) AS n_rows, count(*) - count(active) AS n_null, count(DISTINCT active) AS n_distinct FROM grade_master
+UNION ALL
+SELECT 'grade_master' AS table_name, 'remarks' AS column_name, count(*) AS n_rows, count(*) - count(remarks) AS n_null, count(DISTINCT remarks) AS n_distinct FROM grade_master
+UNION ALL
+SELECT 'dispatch_notes' AS table_name, 'yard' AS column_name, count(*) AS n_rows, count(*) - count(yard) AS n_null, count(DISTINCT yard) AS n_distinct FROM dispatch_notes
+UNION ALL
+SELECT 'dispatch_notes' AS table_name, 'coil_no' AS column_name, count(*) AS n_rows, count(*) - count(coil_no) AS n_null, count(DISTINCT coil_no) AS n_distinct FROM dispatch_notes
+UNION ALL
+SELECT 'dispatch_notes' AS table_name, 'dispatched_at' AS column_name, count(*) AS n_rows, count(*) - count(dispatched_at) AS n_null, count(DISTINCT dispatched_at) AS n_distinct FROM dispatch_notes
+UNION ALL
+SELECT 'dispatch_notes' AS table_name, 'truck_ref' AS column_name, count(*) AS n_rows, count(*) - count(truck_ref) AS n_null, count(DISTINCT truck_ref) AS n_distinct FROM dispatch_notes
+UNION ALL
+SELECT 'dispatch_notes' AS table_name, 'weight_t' AS column_name, count(*) AS n_rows, count(*) - count(weight_t) AS n_null, count(DISTINCT weight_t) AS n_distinct FROM dispatch_notes
+UNION ALL
+SELECT 'dispatch_notes' AS table_name, 'note' AS column_name, count(*) AS n_rows, count(*) - count(note) AS n_null, count(DISTINCT note) AS n_distinct FROM dispatch_notes
+"""
+
+
 WINDOW_DAYS = (dt.date(2024, 1, 21), dt.date(2024, 2, 10), dt.date(2024, 3, 1))
 
 
