@@ -8,6 +8,7 @@ replaced as a whole on retry, so a retried run leaves exactly one copy.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,20 +55,51 @@ class Lake:
 
 
 def render_csv(df: DataFrame, path: str) -> None:
-    """Writes ``df`` as quoted CSV that reads back equal (see ``read_csv``)."""
-    df.write.mode("overwrite").options(**CSV_WRITE).csv(path)
+    """Writes ``df`` as quoted CSV that reads back equal (see ``read_csv``) to a new folder ``path``."""
+    df.write.mode("errorifexists").options(**CSV_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ).csv(path)
 
 
-def export_run(df: DataFrame, path: str, fmt: str = "text", single_file: bool = False) -> int:
-    """Writes a run's rows to ``path`` (replacing any earlier attempt) and returns the row count.
+RUN_MARKER = "_LAKELOAD_RUN"
 
-    The count is observed on the write itself, so the rows are read once.
-    ``single_file`` funnels the run into one part file, for consumers that
-    need it; leave it off for large runs.
+
+def _hpath(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def place_run_folder(spark: SparkSession, staged: str, target: str, run_id: str) -> None:
+    """Moves a staged run folder to ``target``, marked with ``run_id``.
+
+    An existing ``target`` is replaced only when it carries the marker of
+    the same run, i.e. it is an earlier attempt of this run written by this
+    library; any other folder there is left untouched and raises.
+    """
+    write_small_text(spark, f"{staged.rstrip('/')}/{RUN_MARKER}", run_id)
+    dst, fs = _hpath(spark, target)
+    if fs.exists(dst):
+        if read_small_text(spark, f"{target.rstrip('/')}/{RUN_MARKER}") != run_id:
+            raise FileExistsError(f"{target} exists and is not an earlier attempt of run {run_id!r}")
+        fs.delete(dst, True)
+    fs.mkdirs(dst.getParent())
+    src, _ = _hpath(spark, staged)
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {staged} to {target}")
+
+
+def export_run(df: DataFrame, path: str, fmt: str = "text", single_file: bool = False,
+               run_id: str | None = None) -> int:
+    """Writes a run's rows to ``path`` and returns the row count.
+
+    The rows are written to a staging folder beside ``path`` and then moved
+    into place; a retry of the same run (same ``run_id``, by default the
+    path) replaces its earlier attempt. The count is observed on the write
+    itself, so the rows are read once. ``single_file`` funnels the run into
+    one part file, for consumers that need it; leave it off for large runs.
     """
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}")
@@ -79,14 +111,17 @@ def export_run(df: DataFrame, path: str, fmt: str = "text", single_file: bool =
         out = observed
     if single_file:
         out = out.coalesce(1)
-    writer = out.write.mode("overwrite")
+    staged = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    writer = out.write.mode("errorifexists")
     if fmt == "text":
-        writer.text(path)
+        writer.text(staged)
     elif fmt == "csv":
-        writer.options(**CSV_WRITE).csv(path)
+        writer.options(**CSV_WRITE).csv(staged)
     else:
-        writer.parquet(path)
-    return int(obs.get.get("rows", 0) or 0)
+        writer.parquet(staged)
+    n = int(obs.get.get("rows", 0) or 0)
+    place_run_folder(df.sparkSession, staged, path, run_id or path)
+    return n
 
 
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
@@ -130,6 +165,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 SCHEMA_FILE = "_schema.json"
 HEADER_FILE = "part-00000"
+SIDECAR_MARKER = "_LAKELOAD_SIDECAR"
 
 
 def write_sidecar(spark: SparkSession, schema: T.StructType, path: str) -> str:
@@ -140,6 +176,9 @@ def write_sidecar(spark: SparkSession, schema: T.StructType, path: str) -> str:
     """
     header = LINE_SEP.join(schema.fieldNames())
     base = path.rstrip("/")
+    if path_exists(spark, base) and not path_exists(spark, f"{base}/{SIDECAR_MARKER}"):
+        raise FileExistsError(f"{base} exists and is not a sidecar written by this library")
+    write_small_text(spark, f"{base}/{SIDECAR_MARKER}", "")
     write_small_text(spark, f"{base}/{HEADER_FILE}", header + "\n")
     write_small_text(spark, f"{base}/{SCHEMA_FILE}", json.dumps(schema.jsonValue()))
     write_small_text(spark, f"{base}/_SUCCESS", "")

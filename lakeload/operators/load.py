@@ -35,7 +35,7 @@ from lakeload.functions.paths import DEFAULT_ZONE, local_time
 from lakeload.functions.render import line_column
 from lakeload.functions.times import ntz_literal, window_bounds
 from lakeload.operators.audit import AuditLog, audit_rows
-from lakeload.operators.export import Lake, write_sidecar
+from lakeload.operators.export import Lake, place_run_folder, write_sidecar
 from lakeload.operators.extract import _take_any, grouped_rank_search
 from lakeload.operators.state import StateStore
 from lakeload.sources.tables import SourceCatalog, resolve_column
@@ -343,22 +343,22 @@ def _parallel(fn, items) -> None:
         list(pool.map(fn, items))
 
 
+def _run_id(intent: dict) -> str:
+    return f"{intent['feed']}|{intent['counter']}|{intent['filename']}"
+
+
 def _place_runs(ctx: LoadContext, staging: str, plans: list[_Plan]) -> None:
     """Moves each run's staged folder to its data path, replacing an earlier attempt of the run."""
     jvm = ctx.spark.sparkContext._jvm
 
     def place(p: _Plan) -> None:
-        src, fs = _fs(ctx.spark, f"{staging}/_r={p.index}")
-        dst, _ = _fs(ctx.spark, ctx.lake.physical(p.intent["filename"]))
-        if fs.exists(dst):
-            fs.delete(dst, True)
-        fs.mkdirs(dst.getParent())
-        if fs.exists(src):
-            fs.rename(src, dst)
-        else:
-            fs.mkdirs(dst)
-            fs.create(jvm.org.apache.hadoop.fs.Path(dst, "part-00000.txt"), True).close()
-        fs.create(jvm.org.apache.hadoop.fs.Path(dst, "_SUCCESS"), True).close()
+        staged = f"{staging}/_r={p.index}"
+        src, fs = _fs(ctx.spark, staged)
+        if not fs.exists(src):  # an empty run still gets its folder
+            fs.mkdirs(src)
+            fs.create(jvm.org.apache.hadoop.fs.Path(src, "part-00000.txt"), True).close()
+        fs.create(jvm.org.apache.hadoop.fs.Path(src, "_SUCCESS"), True).close()
+        place_run_folder(ctx.spark, staged, ctx.lake.physical(p.intent["filename"]), _run_id(p.intent))
 
     _parallel(place, plans)
     root, fs = _fs(ctx.spark, staging)
@@ -489,7 +489,7 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
     for p in key_plans:
         rows = _feed_rows(ctx, p)
         parts.append(rows.select(F.lit(p.index).alias("_r"), line_column(rows).alias("value")))
-    reduce(DataFrame.unionByName, parts).write.partitionBy("_r").text(staging)
+    reduce(DataFrame.unionByName, parts).write.mode("errorifexists").partitionBy("_r").text(staging)
     _place_runs(ctx, staging, plans)
     step("data")
     sidecars = {ctx.lake.physical(p.feed.sidecar_path): ctx.catalog.rows(p.feed.table_name).schema

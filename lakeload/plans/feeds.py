@@ -231,7 +231,7 @@ def validate_feed_settings_job(spark: SparkSession, tables_dir: str) -> DataFram
     from lakeload.session import fresh_dir
     bad = validate_feed_settings(_settings(spark, tables_dir))
     path = fresh_dir(spark, "quarantine")
-    bad.write.mode("overwrite").parquet(path)
+    bad.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -400,7 +400,7 @@ def lake_readback(lines: DataFrame, sidecars: DataFrame, table: str):
 def lake_readback_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed rows' file and key for the main table; quarantined lines are written apart."""
     parsed, quarantine = lake_readback(_lines(spark, tables_dir), _sidecars(spark, tables_dir), MAIN_TABLE)
-    quarantine.write.mode("overwrite").parquet(fresh_dir(spark, "readback_quarantine"))
+    quarantine.write.mode("errorifexists").parquet(fresh_dir(spark, "readback_quarantine"))
     first = F.col("fields").getItem(0)
     return parsed.select("file_path", F.when(first.rlike(r"^-?[0-9]{1,18}$"), first.cast("bigint")
                                             ).alias("msg_id"))
@@ -448,12 +448,31 @@ SELECT msg_id, counter, value FROM r WHERE rn = 1
 """
 
 
+def write_version(df: DataFrame, table: str) -> str:
+    """Writes ``df`` as a new version folder of ``table``; readers take the newest complete one."""
+    import time
+    import uuid
+    path = f"{table.rstrip('/')}/v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_latest_version(spark: SparkSession, table: str) -> DataFrame:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = sorted(s.getPath().toString() for s in fs.listStatus(root)
+                  if s.getPath().getName().startswith("v-")
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
+    return spark.read.parquet(done[-1])
+
+
 def lake_current_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The merged current table of the main feed table, written (replacing any earlier one) and read back."""
+    """The merged current table of the main feed table, written as a new version and read back."""
     view = lake_current_view(_lines(spark, tables_dir), _sidecars(spark, tables_dir), MAIN_TABLE)
-    path = fresh_dir(spark, "current_view")
-    view.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table = fresh_dir(spark, "current_view")
+    write_version(view, table)
+    return read_latest_version(spark, table)
 
 
 COMPACT_FILES_PER_RUN = 8
@@ -467,7 +486,7 @@ def compact_feed_history(lines: DataFrame, table: str, path: str) -> DataFrame:
         "value").where(F.col("_t") == table).drop("_t")
     # A run is spread over at most COMPACT_FILES_PER_RUN files, so one huge run never lands in one task.
     salt = F.pmod(F.xxhash64("value"), F.lit(COMPACT_FILES_PER_RUN))
-    rows.repartition("run_date", "counter", salt).write.mode("overwrite").partitionBy("run_date").parquet(path)
+    rows.repartition("run_date", "counter", salt).write.mode("errorifexists").partitionBy("run_date").parquet(path)
     return rows.sparkSession.read.parquet(path).select("run_date", "counter", "value")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import types as T
 
 from lakeload.functions.paths import is_data_path, path_parts
 from lakeload.functions.times import audit_time_column
-from lakeload.operators.export import path_exists
+from lakeload.operators.export import path_exists, place_run_folder
 
 DAY_COLUMN = "_day"
 
@@ -108,10 +109,15 @@ def count_hourly(spark: SparkSession, out: str, lateness: dt.timedelta = LATENES
         counts = rows.groupBy(F.upper(F.trim("unit_code")).alias("unit"),
                               F.date_trunc("hour", F.col("sent_at")).cast("timestamp_ntz").alias("hour_start")
                               ).agg(F.count(F.lit(1)).alias("n_rows"))
-        counts.write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
+        # a replayed batch replaces only its own earlier output (checked by marker)
+        staged = f"{out}/staging/{uuid.uuid4().hex}"
+        counts.write.mode("errorifexists").parquet(staged)
+        place_run_folder(spark, staged, f"{out}/counts/batch_id={batch_id}", f"counts|{batch_id}")
         mx = df.agg(F.max("sent_at")).first()[0]
+        staged = f"{out}/staging/{uuid.uuid4().hex}"
         spark.createDataFrame([(batch_id, mx)], "batch_id bigint, max_event timestamp_ntz").write.mode(
-            "overwrite").parquet(f"{marks}/b={batch_id}")
+            "errorifexists").parquet(staged)
+        place_run_folder(spark, staged, f"{marks}/b={batch_id}", f"marks|{batch_id}")
 
     return batch
 

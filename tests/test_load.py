@@ -142,3 +142,12 @@ def test_metadata_overrides_audit_fields(spark, workdir):
     assert a.filename == r.filename and a.sensor_name == "s1" and a.extra == {"Owner": "b"}
     assert a.is_incremental == "Yes" and a.row_count == 2
     assert a.start_date == dt.datetime(2024, 1, 16, 0, 0)
+
+
+def test_a_foreign_folder_at_the_run_path_is_never_replaced(spark, workdir):
+    ctx = context(spark, workdir, [feed_row("F.T", "T")], {"T": rows(spark, 3)})
+    target = ctx.lake.physical("lake://zone/sales/2024.01.16/00/T-1")
+    spark.createDataFrame([("keep me",)], "value string").write.text(target)
+    with pytest.raises(Exception, match="not an earlier attempt"):
+        run_load(ctx, "F.T", RUN)
+    assert [r.value for r in spark.read.text(target).collect()] == ["keep me"]
