@@ -141,6 +141,10 @@ def legacy_audit(raw: DataFrame) -> DataFrame:
     return best.select("r.*")
 
 
+# Up to this many new file names are pushed to the scan of existing audit rows.
+PUSHED_NAMES = 10_000
+
+
 class AuditLog:
     """The audit table: append-only, one row per file name."""
 
@@ -152,8 +156,12 @@ class AuditLog:
 
     def append(self, rows: DataFrame) -> int:
         """Appends the rows whose file name is not present yet; returns how many were added."""
-        new = rows.select(*AUDIT_COLUMNS).dropDuplicates(["filename"])
+        new = rows.select(*AUDIT_COLUMNS).dropDuplicates(["filename"]).cache()
         existing = self.read().select("filename")
+        names = [r[0] for r in new.select("filename").limit(PUSHED_NAMES + 1).collect()]
+        if len(names) <= PUSHED_NAMES:
+            # a run's few file names reach the scan as an IN filter, so old batches are pruned
+            existing = existing.where(F.col("filename").isin(*names))
         fresh = new.join(existing, "filename", "left_anti").cache()
         try:
             n = fresh.count()
@@ -162,6 +170,7 @@ class AuditLog:
             return n
         finally:
             fresh.unpersist()
+            new.unpersist()
 
     def has(self, filename: str) -> bool:
         return bool(self.read().where(F.col("filename") == filename).limit(1).count())
