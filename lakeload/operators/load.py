@@ -398,27 +398,29 @@ def _feed_rows(ctx: LoadContext, p: _Plan) -> DataFrame:
 
 def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mode: str | None = None,
               on_step: Callable[[str], None] | None = None,
-              upto: dict | None = None) -> list[RunResult]:
+              upto: dict | None = None, resolved=None) -> list[RunResult]:
     """Loads the feeds ``keys`` (all feeds when None) once for launch time ``run_ts`` (UTC).
 
     Returns one result per feed; rejected feeds have status ``rejected``.
     ``mode`` overrides the load mode the settings imply (``"key"`` loads by
     saved high key). ``on_step`` is called after each committed step.
-    ``upto`` caps the upper key of new offset or key runs per feed key.
+    ``upto`` caps the upper key of new offset or key runs per feed key;
+    ``resolved`` passes feeds already read with ``_read_feeds``.
     """
     step = on_step or (lambda name: None)
     spark = ctx.spark
-    feeds = _read_feeds(ctx, keys)
-    states = ctx.state.states.read().cache()
-    try:
-        cur = {r["feed"]: r for r in states.groupBy("feed").agg(
-            F.max_by(F.struct(*states.columns), "version").alias("s")).select("s.*").collect()}
-        versions = {}
-        for r in states.where(F.col("feed").isin(*[f.key for f, _ in feeds])).orderBy(
-                F.desc("version")).collect():
-            versions[(r["feed"], r["counter"])] = r
-    finally:
-        states.unpersist()
+    feeds = resolved if resolved is not None else _read_feeds(ctx, keys)
+    states = ctx.state.states.read()
+    cur = {r["feed"]: r for r in states.groupBy("feed").agg(
+        F.max_by(F.struct(*states.columns), "version").alias("s")).select("s.*").collect()}
+    versions: dict = {}
+
+    def load_versions() -> dict:
+        if not versions:
+            for r in states.where(F.col("feed").isin(*[f.key for f, _ in feeds])).orderBy(
+                    F.desc("version")).collect():
+                versions[(r["feed"], r["counter"])] = r
+        return versions
     intents = {}
     for r in ctx.state.intents.read().where(F.col("feed").isin(*[f.key for f, _ in feeds])).collect():
         intents.setdefault((r["feed"], r["counter"]), r.asDict())
@@ -442,7 +444,7 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
             if audits is None:
                 audits = {r["filename"]: r for r in ctx.audit.read().where(F.col("filename").isin(
                     *[it["filename"] for (k, _), it in intents.items()])).collect()}
-            results[feed.key] = _completed(feed.key, done[0], audits, versions)
+            results[feed.key] = _completed(feed.key, done[0], audits, load_versions())
             continue
         m = mode or feed.mode
         if m == "date" and st["from_date"] is None:
@@ -535,7 +537,7 @@ def run_load(ctx: LoadContext, feed_key: str, run_ts: dt.datetime, mode: str | N
     if reasons:
         raise FeedRejected(feed.key, reasons)
     caps = {feed.key: upto} if upto is not None else None
-    r = run_feeds(ctx, [feed_key], run_ts, mode, on_step, caps)[0]
+    r = run_feeds(ctx, [feed_key], run_ts, mode, on_step, caps, resolved=feeds)[0]
     if r.status != "loaded":
         raise FeedRejected(feed.key, ["source_shrank_or_bad_cursor"])
     return r
