@@ -28,6 +28,9 @@ def test_catch_up_keeps_keys_whole_and_covers_the_backlog(spark, workdir):
     for (_, _, _, last), (_, _, first, _) in zip(runs, runs[1:]):
         assert last < first
     assert ctx.state.get("F.T")["starting_point"] == len(keys)
+    files = [ctx.lake.physical(f) for f in ctx.audit.read().select("filename").toPandas()["filename"]]
+    ids = sorted(int(r.value.split(",")[0]) for r in spark.read.text(files).collect())
+    assert ids == sorted(keys)[2:]
 
 
 def test_backfill_holds_every_row_once(spark, workdir):
