@@ -151,3 +151,24 @@ def test_a_foreign_folder_at_the_run_path_is_never_replaced(spark, workdir):
     with pytest.raises(Exception, match="not an earlier attempt"):
         run_load(ctx, "F.T", RUN)
     assert [r.value for r in spark.read.text(target).collect()] == ["keep me"]
+
+
+def test_exported_runs_together_equal_the_source(spark, workdir):
+    import random
+    rnd = random.Random(11)
+    ctx = context(spark, workdir, [feed_row("F.P", "P")], {})
+    data, next_key, files = [], 1, []
+    for step in range(3):
+        next_key += 1  # keys of a new append lie above those already loaded
+        for _ in range(rnd.randint(3, 12)):  # appends with repeated keys and exact copies
+            k = next_key
+            next_key += rnd.choice([0, 1, 1, 2])
+            data.append((k, f"v{rnd.randint(0, 2)}", dt.datetime(2024, 1, 1)))
+        df = spark.createDataFrame(list(data), "id bigint, note string, ts timestamp_ntz")
+        ctx.catalog.tables["P"] = df
+        ctx.catalog._sources["P"] = (df, None)
+        r = run_load(ctx, "F.P", RUN + dt.timedelta(hours=step))
+        files.append(ctx.lake.physical(r.filename))
+        assert r.new_starting_point == len(data)
+    exported = sorted(r.value for r in spark.read.text(files).collect())
+    assert exported == sorted(f"{k}, {n}, 2024-01-01 00:00:00" for k, n, _ in data)
