@@ -79,6 +79,9 @@ class LoadContext:
     work: str
     zone: str = DEFAULT_ZONE
     clock: Callable[[], dt.datetime] = _utc_now
+    # One part file per run, for consumers that need it; each run then goes
+    # through one task, so leave it off for large runs.
+    single_file: bool = False
 
     @classmethod
     def create(cls, spark, settings, catalog, work: str, lake_prefix: str | None = None, **kw):
@@ -491,7 +494,10 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
     for p in key_plans:
         rows = _feed_rows(ctx, p)
         parts.append(rows.select(F.lit(p.index).alias("_r"), line_column(rows).alias("value")))
-    reduce(DataFrame.unionByName, parts).write.mode("errorifexists").partitionBy("_r").text(staging)
+    lines = reduce(DataFrame.unionByName, parts)
+    if ctx.single_file:
+        lines = lines.repartition("_r")
+    lines.write.mode("errorifexists").partitionBy("_r").text(staging)
     _place_runs(ctx, staging, plans)
     step("data")
     sidecars = {ctx.lake.physical(p.feed.sidecar_path): ctx.catalog.rows(p.feed.table_name).schema

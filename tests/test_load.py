@@ -172,3 +172,14 @@ def test_exported_runs_together_equal_the_source(spark, workdir):
         assert r.new_starting_point == len(data)
     exported = sorted(r.value for r in spark.read.text(files).collect())
     assert exported == sorted(f"{k}, {n}, 2024-01-01 00:00:00" for k, n, _ in data)
+
+
+def test_single_file_runs(spark, workdir):
+    import os
+    feeds = [feed_row("F.A", "T", folder="a/"), feed_row("F.B", "T", folder="b/")]
+    ctx = context(spark, workdir, feeds, {"T": rows(spark, 50).repartition(4)})
+    ctx.single_file = True
+    for r in run_all_feeds(ctx, RUN):
+        folder = ctx.lake.physical(r[3])
+        assert len([f for f in os.listdir(folder) if f.startswith("part-")]) == 1
+        assert spark.read.text(folder).count() == 50
