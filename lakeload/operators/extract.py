@@ -112,7 +112,7 @@ def _hash_of_rows(df: DataFrame) -> Column:
     return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
 
 
-def take_highest(df: DataFrame, key: str, m: int, n: int | None = None) -> DataFrame:
+def take_highest(df: DataFrame, key: str, m: int, n: int | None = None, nn: int | None = None) -> DataFrame:
     """Exactly ``m`` rows with the highest ``key``; every returned key >= every key left out.
 
     NULL keys rank lowest. Rows tied on the boundary key are chosen by a hash
@@ -121,13 +121,12 @@ def take_highest(df: DataFrame, key: str, m: int, n: int | None = None) -> DataF
     share of the table.
     """
     k = F.col(key)
-    if n is None:
-        n = df.count()
+    if n is None or nn is None:
+        n, nn = df.agg(F.count(F.lit(1)), F.count(k)).first()
     if m <= 0:
         return df.limit(0)
     if m >= n:
         return df
-    nn = df.agg(F.count(k)).first()[0] if n else 0
     if m >= nn:
         return df.where(k.isNotNull()).unionByName(
             _take_any(df.where(k.isNull()), m - nn, n - nn))
@@ -173,10 +172,12 @@ def _take_any(rows: DataFrame, q: int, t: int) -> DataFrame:
 def offset_extract(df: DataFrame, key: str, offset: int, n: int | None = None) -> DataFrame:
     """The ``max(n - offset, 0)`` rows of highest ascending key rank (rank > offset)."""
     key = resolve_column(df, key)
-    n = df.count() if n is None else n
     if offset <= 0:
         return df
-    return take_highest(df, key, max(n - offset, 0), n)
+    nn = None
+    if n is None:
+        n, nn = df.agg(F.count(F.lit(1)), F.count(F.col(key))).first()
+    return take_highest(df, key, max(n - offset, 0), n, nn)
 
 
 def offset_boundary(df: DataFrame, key: str, k: int):
