@@ -1,10 +1,8 @@
 import datetime as dt
 import random
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from lakeload.operators.extract import (date_window_extract, grouped_rank_search, key_at_rank,
                                         keyset_extract, offset_extract, partition_bounds, rank_search)
