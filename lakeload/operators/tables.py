@@ -30,8 +30,9 @@ class BatchTable:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = p.getFileSystem(conf)
-        done = [s.getPath().toString() for s in fs.listStatus(p)
-                if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+        # one listing call: the success markers of all complete batches
+        marks = fs.globStatus(jvm.org.apache.hadoop.fs.Path(p, "batch-*/_SUCCESS")) or []
+        done = sorted(m.getPath().getParent().toString() for m in marks)
         if not done:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*done)
