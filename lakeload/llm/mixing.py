@@ -8,19 +8,22 @@ of the sum crosses. All of it is joins, windows and sums of Spark SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm.common import stored
 from lakeload.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Tells rows apart; equal only where id, source and text are.
-MARK = F.xxhash64("doc_id", "source", "text")
 #: Rows of one stretch of a source that a single task may have to put in order.
 STRETCH_ROWS = 1_000_000
 
 
+def row_mark() -> Column:
+    """Tells rows apart; equal only where id, source and text are."""
+    return F.xxhash64("doc_id", "source", "text")
+
+
 def source_targets(sources: DataFrame, max_repeats: int = 3) -> DataFrame:
     """Share all words among sources (source, weight, source_size) by weight: adds ``target``.
 
@@ -68,7 +71,7 @@ def copies_by_source(docs: DataFrame, seed: int = 7, max_repeats: int = 3) -> Da
     sized = stored(
         docs.select(
             "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            MARK.alias("mark"),
+            row_mark().alias("mark"),
         ), "mix-sizes")
     salts = 8 + sized.count() // STRETCH_ROWS
     dealt = sized.withColumn("stretch", F.floor(F.log2(F.col("size") + 1) * 8) * salts + F.pmod("mark", F.lit(salts)))
@@ -99,7 +102,7 @@ def mix_documents(docs: DataFrame, seed: int = 7, max_repeats: int = 3) -> DataF
     drawn = copies_by_source(docs, seed, max_repeats).groupBy("doc_id", "mark").agg(
         F.sum("copies").alias("drawn"), F.count("*").alias("rows"))
     nth = F.row_number().over(Window.partitionBy("doc_id", "mix_mark").orderBy("mix_mark"))
-    marked = docs.withColumn("mix_mark", MARK).withColumn("mix_nth", nth)
+    marked = docs.withColumn("mix_mark", row_mark()).withColumn("mix_nth", nth)
     share = F.expr("mix_nth * drawn div rows - (mix_nth - 1) * drawn div rows")
     return (
         marked.alias("d").join(drawn.where("drawn > 0").alias("p"), same)
