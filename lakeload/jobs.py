@@ -283,9 +283,14 @@ def backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None):
-    """A file stream over one table of the folder (its schema taken from the table)."""
+    """A file stream over one table of the folder, a single file or a folder of part files."""
     schema = read_table(spark, tables_dir, name).schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    r = spark.readStream.schema(schema)
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        tables_dir = str(path)
+    else:
+        r = r.option("pathGlobFilter", f"{name}.parquet")
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", str(files_per_batch))
     return r.parquet(tables_dir)

@@ -164,11 +164,18 @@ def _take_any(rows: DataFrame, q: int, t: int) -> DataFrame:
             break
         copies = min(rest, g["count"])
         rest -= copies
-        vals = [F.lit(g[c]).cast(rows.schema[c].dataType).alias(c) for c in cols]
+        vals = [_literal(g[c], rows.schema[c].dataType).alias(c) for c in cols]
         parts.append(spark.range(copies).select(*vals))
     return reduce(DataFrame.unionByName, parts)
 
 
+def _literal(value, kind: T.DataType) -> Column:
+    """A collected value as a column of its type; zoneless timestamps don't pass through any zone."""
+    if isinstance(kind, T.TimestampNTZType) and value is not None:
+        return ntz_literal(value)
+    return F.lit(value).cast(kind)
+
+
 def offset_extract(df: DataFrame, key: str, offset: int, n: int | None = None) -> DataFrame:
     """The ``max(n - offset, 0)`` rows of highest ascending key rank (rank > offset)."""
     key = resolve_column(df, key)

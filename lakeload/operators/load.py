@@ -426,7 +426,7 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
         return versions
     intents = {}
     for r in ctx.state.intents.read().where(F.col("feed").isin(*[f.key for f, _ in feeds])).collect():
-        intents.setdefault((r["feed"], r["counter"]), r.asDict())
+        intents.setdefault((r["feed"], r["counter"], r["version"]), r.asDict())
     audits = None
     results: dict[str, RunResult] = {}
     plans: list[_Plan] = []
@@ -441,23 +441,24 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
             results[feed.key] = RunResult(feed.key, None, None, None, None, None, "rejected")
             continue
         counter = int(st["counter"])
-        done = [it for (k, c), it in intents.items()
+        done = [it for (k, c, _), it in intents.items()
                 if k == feed.key and c < counter and it["run_ts"] == run_ts]
         if done:
             if audits is None:
                 audits = {r["filename"]: r for r in ctx.audit.read().where(F.col("filename").isin(
-                    *[it["filename"] for (k, _), it in intents.items()])).collect()}
+                    *[it["filename"] for it in intents.values()])).collect()}
             results[feed.key] = _completed(feed.key, done[0], audits, load_versions())
             continue
         m = mode or feed.mode
         if m == "date" and st["from_date"] is None:
             results[feed.key] = RunResult(feed.key, None, None, None, None, None, "rejected")
             continue
-        it = intents.get((feed.key, counter))
+        # only an intent of this very state: counters start again after a backfill, versions never do
+        it = intents.get((feed.key, counter, st["version"]))
         if it is None:
             it = {"feed": feed.key, "counter": counter, "run_ts": run_ts,
                   "filename": feed.data_path(counter, run_ts), "mode": m,
-                  "after_key": st["high_key"] if m == "key" else None, "upto_key": None}
+                  "after_key": st["high_key"] if m == "key" else None, "upto_key": None, "version": st["version"]}
             new_intents.append(it)
         plans.append(_Plan(feed, st, it, len(plans)))
     if not plans:
@@ -471,10 +472,12 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
             it["upto_key"] = v.get(f"_mx_{p.key_col}")
             if upto and p.feed.key in upto and it["upto_key"] is not None:
                 it["upto_key"] = min(it["upto_key"], upto[p.feed.key])
-    if new_intents:
-        ctx.state.record_intents(new_intents)
-    step("intent")
     plans = _plan_runs(ctx, plans, stats, rejected)
+    # a rejected feed leaves no intent: its next load must see its source afresh
+    started = [it for it in new_intents if any(p.intent is it for p in plans)]
+    if started:
+        ctx.state.record_intents(started)
+    step("intent")
     for p, _err in rejected:
         results[p.feed.key] = RunResult(p.feed.key, None, None, None, None, None, "rejected")
     if not plans:
@@ -557,7 +560,7 @@ def resume_load(ctx: LoadContext, feed_key: str, run_ts: dt.datetime,
     otherwise its intent is reused. Without any recorded run, runs at ``run_ts``.
     """
     key = feed_key.strip()
-    last = ctx.state.intents.read().where(F.col("feed") == key).orderBy(F.desc("counter")).take(1)
+    last = ctx.state.intents.read().where(F.col("feed") == key).orderBy(F.desc_nulls_last("version"), F.desc("counter")).take(1)
     ts = last[0]["run_ts"] if last else run_ts
     return run_load(ctx, key, ts, mode=last[0]["mode"] if last else None, on_step=on_step)
 

@@ -39,6 +39,7 @@ INTENT_SCHEMA = T.StructType([
     T.StructField("mode", T.StringType()),
     T.StructField("after_key", T.LongType()),
     T.StructField("upto_key", T.LongType()),
+    T.StructField("version", T.LongType()),  # of the state that the run starts from; null for stream batches
 ])
 
 
@@ -96,7 +97,7 @@ def advance_state(state: DataFrame, runs: DataFrame) -> DataFrame:
         "starting_point": F.when(applied & (F.col("table_type") != "update"),
                                  F.col("starting_point") + F.col("_rows")).otherwise(F.col("starting_point")),
         "from_date": F.when(applied & is_date, new_date).otherwise(F.col("from_date")),
-        "high_key": F.when(applied & F.col("_upto").isNotNull(), F.col("_upto")).otherwise(F.col("high_key")),
+        "high_key": F.when(applied & (F.col("_rows") > 0) & F.col("_upto").isNotNull(), F.col("_upto")).otherwise(F.col("high_key")),
         "running": F.when(applied, F.lit(False)).otherwise(F.col("running")),
     }
     if "version" in state.columns:
@@ -141,7 +142,7 @@ class StateStore:
     def record_intents(self, rows: list[dict]) -> None:
         """Appends the intents of new runs (one batch for all of them)."""
         self.intents.append(self.spark.createDataFrame(
-            [tuple(r[f] for f in INTENT_SCHEMA.fieldNames()) for r in rows], INTENT_SCHEMA))
+            [tuple(r.get(f) for f in INTENT_SCHEMA.fieldNames()) for r in rows], INTENT_SCHEMA))
 
     def advance(self, runs: DataFrame) -> None:
         """Appends a new version for every feed that one of ``runs`` advances."""

@@ -320,7 +320,7 @@ def keyed_lines(lines: DataFrame, table: str) -> DataFrame:
     first = F.split(F.col("value"), LINE_SEP, 2).getItem(0)
     return idx.select(p["folder"].alias("folder"), p["table_name"].alias("table_name"),
                       p["counter"].alias("counter"), "file_path", "value",
-                      F.when(first.rlike(r"^-?[0-9]{1,18}$"), first.cast("bigint")).alias("key")
+                      F.when(first.rlike(r"^-?[0-9]+$"), first.try_cast("bigint")).alias("key")
                       ).where(F.col("table_name") == table)
 
 
@@ -402,7 +402,7 @@ def lake_readback_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed, quarantine = lake_readback(_lines(spark, tables_dir), _sidecars(spark, tables_dir), MAIN_TABLE)
     quarantine.write.mode("errorifexists").parquet(fresh_dir(spark, "readback_quarantine"))
     first = F.col("fields").getItem(0)
-    return parsed.select("file_path", F.when(first.rlike(r"^-?[0-9]{1,18}$"), first.cast("bigint")
+    return parsed.select("file_path", F.when(first.rlike(r"^-?[0-9]+$"), first.try_cast("bigint")
                                             ).alias("msg_id"))
 
 
@@ -424,7 +424,7 @@ def lake_current_view(lines: DataFrame, sidecars: DataFrame, table: str) -> Data
     p = path_parts(F.col("file_path"))
     first = F.col("fields").getItem(0)
     rows = parsed.select(
-        F.when(first.rlike(r"^-?[0-9]{1,18}$"), first.cast("bigint")).alias("msg_id"),
+        F.when(first.rlike(r"^-?[0-9]+$"), first.try_cast("bigint")).alias("msg_id"),
         p["counter"].alias("counter"),
         F.array_join(F.col("fields"), LINE_SEP, "null").alias("value"))
     best = rows.where(F.col("msg_id").isNotNull()).groupBy("msg_id").agg(
@@ -475,18 +475,14 @@ def lake_current_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_latest_version(spark, table)
 
 
-COMPACT_FILES_PER_RUN = 8
-
-
 def compact_feed_history(lines: DataFrame, table: str, path: str) -> DataFrame:
     """Rewrites a table's run files as one Parquet table partitioned by IST run date; returns it read back."""
     p = path_parts(F.col("file_path"))
     rows = lines.where(is_data_path(F.col("file_path"))).select(
         p["table_name"].alias("_t"), p["run_date"].alias("run_date"), p["counter"].alias("counter"),
         "value").where(F.col("_t") == table).drop("_t")
-    # A run is spread over at most COMPACT_FILES_PER_RUN files, so one huge run never lands in one task.
-    salt = F.pmod(F.xxhash64("value"), F.lit(COMPACT_FILES_PER_RUN))
-    rows.repartition("run_date", "counter", salt).write.mode("errorifexists").partitionBy("run_date").parquet(path)
+    # One task per day, but a large day is split over as many as its size needs.
+    rows.hint("rebalance", "run_date").write.mode("errorifexists").partitionBy("run_date").parquet(path)
     return rows.sparkSession.read.parquet(path).select("run_date", "counter", "value")
 
 

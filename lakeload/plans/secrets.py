@@ -21,7 +21,6 @@ from lakeload.sources.tables import SETTINGS_TABLE, read_table
 
 PATTERN = r"(?i)(password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*[^\s;,]+"
 TOKEN_SPLIT = r"[\s,;=:|\"'()\[\]{}<>]+"
-MIN_SECRET_LENGTH = 6
 
 
 def _text_hits(texts: DataFrame, known: DataFrame, source: str) -> DataFrame:
@@ -35,7 +34,7 @@ def _text_hits(texts: DataFrame, known: DataFrame, source: str) -> DataFrame:
 
 
 def secret_scan(settings: DataFrame, lines: DataFrame, audit: DataFrame) -> DataFrame:
-    known = settings.where(F.length("db_password") >= MIN_SECRET_LENGTH).select(
+    known = settings.where(F.length("db_password") > 0).select(
         F.col("db_password").alias("token")).distinct()
     stored = settings.where(F.col("db_password").isNotNull()).select(
         F.lit("feed_settings").alias("source"), F.col("feed").alias("location"),
