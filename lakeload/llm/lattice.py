@@ -116,7 +116,6 @@ class Lattice:
         out[longest_first] = total
         if not count:
             return out, np.zeros(0)
-        last = np.repeat(size, size) - 1 - offset  # bytes that follow in the word
         rest = np.zeros(len(chars))  # all ways to go on from there
         for t in range(1, size[0]):
             at = (first + size - 1)[:np.searchsorted(-size, -t)] - t
@@ -128,7 +127,6 @@ class Lattice:
             at = np.flatnonzero(arcs[r] >= 0)
             before = np.where(offset[at] >= s, ahead[at - s], 0.0)
             uses += np.bincount(arcs[r, at], np.exp(before + cost[r, at] + rest[at] - goal[at]), len(uses))
-        assert last.min() == 0
         return out, uses[:-1]
 
 
@@ -146,7 +144,10 @@ def word_batches(words: list[bytes]) -> Iterator[list[bytes]]:
 
 
 def text_blocks(docs: DataFrame, train: Column, group: Column, groups: int) -> DataFrame:
-    """The texts of ``docs`` in blocks: distinct words with their training counts by group, and each text's words by number."""
+    """The texts of ``docs`` in blocks: distinct words with their training counts by group, and each text's words by number.
+
+    The numbers ascend within a text and are kept as ``steps`` from one to the next, which compress well.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,8 +158,10 @@ def text_blocks(docs: DataFrame, train: Column, group: Column, groups: int) -> D
             for text, own, at in zip(part["text"].to_pylist(), part["train"].to_pylist(), part["group"].to_pylist(), strict=True):
                 words = Counter((text or "").encode("utf-8", "surrogatepass").translate(LOWER).split())
                 words[END] = 1
-                slots.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.int32, len(words)))
-                times.append(np.fromiter(words.values(), np.int32, len(words)))
+                own_slots = np.fromiter((number.setdefault(w, len(number)) for w in words), np.int32, len(words))
+                order = np.argsort(own_slots)
+                slots.append(own_slots[order])
+                times.append(np.fromiter(words.values(), np.int32, len(words))[order])
                 sizes.append(len(words))
                 if own:
                     seen[at].update(words)
@@ -168,13 +171,13 @@ def text_blocks(docs: DataFrame, train: Column, group: Column, groups: int) -> D
                 pa.array([block]), one(pa.array(list(number), pa.binary())),
                 one(pa.ListArray.from_arrays(np.arange(len(number) + 1, dtype=np.int32) * groups, counts.ravel())),
                 one(part["doc_id"]), one(part["train"]), one(pa.array(sizes, pa.int32())),
-                one(pa.array(np.concatenate(slots))), one(pa.array(np.concatenate(times)))],
-                ["block", "words", "seen", "doc_ids", "train", "sizes", "slots", "times"])
+                one(pa.array(np.diff(np.concatenate(slots), prepend=np.int32(0)))), one(pa.array(np.concatenate(times)))],
+                ["block", "words", "seen", "doc_ids", "train", "sizes", "steps", "times"])
             block += 1
 
     return docs.select("doc_id", "text", train.alias("train"), group.alias("group")).mapInArrow(
         run, f"block bigint, words array<binary>, seen array<array<bigint>>, doc_ids array<{kind}>, train array<boolean>, "
-             "sizes array<int>, slots array<int>, times array<int>")
+             "sizes array<int>, steps array<int>, times array<int>")
 
 
 @dataclass
@@ -287,7 +290,8 @@ def score_texts(docs: DataFrame, train: Column, model_file: str, group: str | No
         known = scores["known"].to_numpy()[order]
         logp = scores["logp"].combine_chunks().flatten().to_numpy().reshape(len(order), n)[order]
         values = lambda name: block[name].combine_chunks().flatten()
-        sizes, slots, times = (values(c).to_numpy() for c in ("sizes", "slots", "times"))
+        sizes, steps, times = (values(c).to_numpy() for c in ("sizes", "steps", "times"))
+        slots = np.cumsum(steps)
         doc = np.repeat(np.arange(len(sizes)), sizes)
         total = lambda x: np.bincount(doc, times * x, len(sizes))
         whole = lambda x: pa.array(np.rint(total(x)).astype(np.int64))
@@ -299,7 +303,7 @@ def score_texts(docs: DataFrame, train: Column, model_file: str, group: str | No
             "train_tokens": pa.array(np.full(len(sizes), tokens)), "base_score": total(base), "score": score})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = blocks.select("block", "doc_ids", "train", "sizes", "slots", "times")
+    texts = blocks.select("block", "doc_ids", "train", "sizes", "steps", "times")
     return found.groupBy("of").cogroup(texts.groupBy("block")).applyInArrow(
         add_up, f"doc_id {kind}, train boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
