@@ -33,6 +33,8 @@ TOXIC_BYTES, ORDINARY_BYTES = 8 << 10, 32 << 10
 GAINS = (2, 3, 4, 5)
 #: Labelled texts that a model is fitted on, at most, of each class.
 SAMPLE = {1: 2000, 0: 4000}
+#: A word is typical if it stands in one of so many toxic texts, and far more seldom in others.
+COMMON = 50
 CACHED_WINDOWS = 500_000
 
 
@@ -52,7 +54,8 @@ def _dictionary(words: list[bytes], size: int) -> zstandard.ZstdCompressionDict:
 class ToxicityModel:
     """Dictionaries and curve, as plain bytes and numbers that can be sent to tasks."""
 
-    def __init__(self, texts: list[str], toxic: list[int]):
+    def __init__(self, texts: list[str], toxic: list[int], rate: float | None = None):
+        """``rate`` is the share of toxic texts to expect, if the sample has another one."""
         order = sorted(range(len(texts)), key=lambda i: (hash_of(texts[i]), texts[i]))
         texts, toxic = [texts[i] for i in order], np.array([toxic[i] for i in order], bool)
         counts = {True: Counter(), False: Counter()}
@@ -60,7 +63,8 @@ class ToxicityModel:
             counts[bool(label)].update(set(windows(text)))
         bad, good = counts[True], counts[False]
         share = (np.sum(toxic[::2]) + 1) / (np.sum(~toxic[::2]) + 1)
-        typical = {w for w, n in bad.items() if n >= 3 and (n + 0.5) / (good[w] + 0.5) >= 5 * share}
+        least = max(3, np.sum(toxic[::2]) / COMMON)
+        typical = {w for w, n in bad.items() if n >= least and (n + 0.5) / (good[w] + 0.5) >= 5 * share}
         ordinary = [w for w, n in good.items() if n >= 3 and w not in typical]
         self.bad = _dictionary(sorted(typical or bad, key=lambda w: (bad[w], w)), TOXIC_BYTES).as_bytes()
         self.good = _dictionary(sorted(ordinary or good, key=lambda w: (good[w], w)), ORDINARY_BYTES).as_bytes()
@@ -69,6 +73,9 @@ class ToxicityModel:
         if toxic[1::2].any() and not toxic[1::2].all():
             scorer = Scorer(self)
             self.curve = _logistic(np.array([scorer.features(t) for t in texts[1::2]]), toxic[1::2])
+            if rate and rate < 1:
+                own = toxic[1::2].mean()
+                self.curve[0] += np.log(rate / (1 - rate)) - np.log(own / (1 - own))
 
 
 def hash_of(text: str) -> int:
@@ -127,9 +134,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     own = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = [own.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for c, n in SAMPLE.items()]
+    rate = own.agg(F.avg("toxic")).first()[0]
     rows = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
     sample = {r.text: int(r.toxic) for r in rows.select("text", "toxic").collect()}
-    return ToxicityModel(list(sample), list(sample.values()))
+    return ToxicityModel(list(sample), list(sample.values()), rate)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
