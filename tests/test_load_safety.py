@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from lakeload.jobs import table_stream
 from lakeload.operators.extract import _literal
+from lakeload.plans.audit import run_duration_anomalies
+from lakeload.plans.feed_files import snapshot_history
 from lakeload.plans.lake import compact_feed_history
 from lakeload.plans.secrets import secret_scan
 
@@ -39,3 +41,23 @@ def test_short_passwords_are_found(spark):
 def test_compaction_keeps_every_line(spark, workdir):
     lines = spark.range(500).select(F.lit("s3://lake/CAST/2024.01.02/03/T1-1").alias("file_path"), F.col("id").cast("string").alias("value"))
     assert compact_feed_history(lines, "T1", f"{workdir}/compact").count() == 500
+
+
+def test_an_odd_run_of_a_table_with_few_runs_is_flagged(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = [(f"A{i}", "A/", "T", i, start, start + dt.timedelta(seconds=60 + i % 3)) for i in range(20)]
+    rows += [("B1", "A/", "U", 1, start, start + dt.timedelta(seconds=61)), ("B2", "A/", "U", 2, start, start + dt.timedelta(hours=5))]
+    clean = spark.createDataFrame(rows, "filename string, folder string, table_name string, counter bigint, start_date timestamp_ntz, end_date timestamp_ntz")
+    assert [r.filename for r in run_duration_anomalies(clean).where("is_anomaly").collect()] == ["B2"]
+
+
+def test_snapshot_versions_span_gaps_in_run_numbers(spark):
+    path = "lake://zone/M/2024.01.0{0}/05/GM-{0}"
+    runs = {1: ["1, a", "2, b"], 3: ["1, a", "note"], 4: ["1, c", "2, b"], 9: ["1, c", "1, d"]}
+    lines = spark.createDataFrame([(path.format(n), v) for n, own in runs.items() for v in own], "file_path string, value string")
+    settings = spark.createDataFrame([("P.S.GM ", "update", "lake://zone/", "M/", "GM")],
+                                     "feed string, table_type string, root string, output_folder string, table_name string")
+    versions, keyless = snapshot_history(lines, settings)
+    assert sorted(tuple(r)[1:] for r in versions.collect()) == [
+        (1, 1, 4, "1, a"), (1, 4, 9, "1, c"), (1, 9, None, "1, d"), (2, 1, 3, "2, b"), (2, 4, 9, "2, b")]
+    assert [r.value for r in keyless.collect()] == ["note"]
