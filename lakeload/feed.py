@@ -66,7 +66,7 @@ def problem_codes() -> dict[str, Column]:
 # Codes that stop a feed's run; the others are reported but the run can go ahead
 # (a padded key is trimmed, and credentials may come from elsewhere).
 BLOCKING_CODES = ("bad_table_type", "append_null_key", "root_slash", "folder_slash",
-                  "bad_from_date", "no_ts_column")
+                  "bad_from_date", "no_ts_column", "bad_name", "bad_counter")
 
 
 def blocking_codes() -> dict[str, Column]:

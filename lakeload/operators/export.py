@@ -77,14 +77,18 @@ def place_run_folder(spark: SparkSession, staged: str, target: str, run_id: str)
 
     An existing ``target`` is replaced only when it carries the marker of
     the same run, i.e. it is an earlier attempt of this run written by this
-    library; any other folder there is left untouched and raises.
+    library; any other folder there is left untouched and raises. The earlier
+    attempt is kept beside the new one under a name that readers skip
+    (``_replaced-...``), so that a stop between the two moves loses nothing.
     """
     write_small_text(spark, f"{staged.rstrip('/')}/{RUN_MARKER}", run_id)
     dst, fs = _hpath(spark, target)
     if fs.exists(dst):
         if read_small_text(spark, f"{target.rstrip('/')}/{RUN_MARKER}") != run_id:
             raise FileExistsError(f"{target} exists and is not an earlier attempt of run {run_id!r}")
-        fs.delete(dst, True)
+        aside, _ = _hpath(spark, f"{dst.getParent()}/_replaced-{dst.getName()}-{uuid.uuid4().hex[:8]}")
+        if not fs.rename(dst, aside):
+            raise OSError(f"could not set {target} aside")
     fs.mkdirs(dst.getParent())
     src, _ = _hpath(spark, staged)
     if not fs.rename(src, dst):

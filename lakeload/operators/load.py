@@ -107,6 +107,7 @@ class RunResult:
     status: str = "loaded"
     rows: DataFrame | None = None
     upto_key: int | None = None
+    error: Exception | None = None
 
     def as_tuple(self):
         return (self.feed, self.counter, self.filename, self.row_count, self.new_counter,
@@ -155,20 +156,34 @@ def _completed(key, it, audits, versions) -> RunResult:
     return RunResult(key, counter, it["filename"], count, counter + 1, new_sp)
 
 
+def _not_loaded(feed: str, status: str, error: Exception | None = None) -> RunResult:
+    return RunResult(feed, None, None, None, None, None, status, error=error)
+
+
+def _resolve_columns(ctx: LoadContext, plans: list[_Plan]) -> list[tuple[_Plan, Exception]]:
+    """Finds the source columns that each run filters on; returns the runs whose source lacks them."""
+    failed = []
+    for p in plans:
+        try:
+            src = ctx.catalog.rows(p.feed.table_name)
+            if p.mode in ("offset", "key"):
+                p.key_col = resolve_column(src, p.feed.key_column or "")
+            elif p.mode == "date":
+                p.ts_col = resolve_column(src, p.feed.ts_column or "")
+        except KeyError as e:
+            failed.append((p, e))
+    return failed
+
+
 def _stats(ctx: LoadContext, plans: list[_Plan]) -> dict:
     """Per (table, key column): rows, non-null keys and highest key, one aggregation per source."""
     out = {}
     by_source: dict[int, list[_Plan]] = {}
     sources = {}
     for p in plans:
-        src = ctx.catalog.rows(p.feed.table_name)
         source = ctx.catalog.source_of(p.feed.table_name)
         sources.setdefault(id(source), source)
         by_source.setdefault(id(source), []).append(p)
-        if p.feed.key_column:
-            p.key_col = resolve_column(src, p.feed.key_column)
-        if p.mode == "date":
-            p.ts_col = resolve_column(src, p.feed.ts_column or "")
     for sid, ps in by_source.items():
         base, tcol = sources[sid]
         key_cols = sorted({p.key_col for p in ps if p.key_col})
@@ -350,9 +365,13 @@ def _run_id(intent: dict) -> str:
     return f"{intent['feed']}|{intent['counter']}|{intent['filename']}"
 
 
-def _place_runs(ctx: LoadContext, staging: str, plans: list[_Plan]) -> None:
-    """Moves each run's staged folder to its data path, replacing an earlier attempt of the run."""
+def _place_runs(ctx: LoadContext, staging: str, plans: list[_Plan]) -> list[tuple[_Plan, Exception]]:
+    """Moves each run's staged folder to its data path, replacing an earlier attempt of the run.
+
+    Returns the runs whose path is taken by something else; the others are in place.
+    """
     jvm = ctx.spark.sparkContext._jvm
+    blocked = []
 
     def place(p: _Plan) -> None:
         staged = f"{staging}/_r={p.index}"
@@ -361,12 +380,16 @@ def _place_runs(ctx: LoadContext, staging: str, plans: list[_Plan]) -> None:
             fs.mkdirs(src)
             fs.create(jvm.org.apache.hadoop.fs.Path(src, "part-00000.txt"), True).close()
         fs.create(jvm.org.apache.hadoop.fs.Path(src, "_SUCCESS"), True).close()
-        place_run_folder(ctx.spark, staged, ctx.lake.physical(p.intent["filename"]), _run_id(p.intent))
+        try:
+            place_run_folder(ctx.spark, staged, ctx.lake.physical(p.intent["filename"]), _run_id(p.intent))
+        except FileExistsError as e:
+            blocked.append((p, e))
 
     _parallel(place, plans)
     root, fs = _fs(ctx.spark, staging)
     if fs.exists(root):
         fs.delete(root, True)
+    return blocked
 
 
 def _feed_rows(ctx: LoadContext, p: _Plan) -> DataFrame:
@@ -404,7 +427,10 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
               upto: dict | None = None, resolved=None) -> list[RunResult]:
     """Loads the feeds ``keys`` (all feeds when None) once for launch time ``run_ts`` (UTC).
 
-    Returns one result per feed; rejected feeds have status ``rejected``.
+    Returns one result per feed. Feeds whose settings or state forbid a load
+    have status ``rejected``; those whose source lacks the key or time column,
+    or whose data path holds something else, have status ``failed`` and their
+    ``error``. Neither stops the other feeds.
     ``mode`` overrides the load mode the settings imply (``"key"`` loads by
     saved high key). ``on_step`` is called after each committed step.
     ``upto`` caps the upper key of new offset or key runs per feed key;
@@ -434,11 +460,11 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
     rejected: list = []
     for feed, reasons in feeds:
         if reasons:
-            results[feed.key] = RunResult(feed.key, None, None, None, None, None, "rejected")
+            results[feed.key] = _not_loaded(feed.key, "rejected")
             continue
         st = cur.get(feed.key)
         if st is None:
-            results[feed.key] = RunResult(feed.key, None, None, None, None, None, "rejected")
+            results[feed.key] = _not_loaded(feed.key, "rejected")
             continue
         counter = int(st["counter"])
         done = [it for (k, c, _), it in intents.items()
@@ -451,7 +477,7 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
             continue
         m = mode or feed.mode
         if m == "date" and st["from_date"] is None:
-            results[feed.key] = RunResult(feed.key, None, None, None, None, None, "rejected")
+            results[feed.key] = _not_loaded(feed.key, "rejected")
             continue
         # only an intent of this very state: counters start again after a backfill, versions never do
         it = intents.get((feed.key, counter, st["version"]))
@@ -461,6 +487,10 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
                   "after_key": st["high_key"] if m == "key" else None, "upto_key": None, "version": st["version"]}
             new_intents.append(it)
         plans.append(_Plan(feed, st, it, len(plans)))
+    for p, error in _resolve_columns(ctx, plans):
+        results[p.feed.key] = _not_loaded(p.feed.key, "failed", error)
+        plans.remove(p)
+        new_intents = [it for it in new_intents if it is not p.intent]
     if not plans:
         return [results[f.key] for f, _ in feeds]
     stats = _stats(ctx, plans)
@@ -479,7 +509,7 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
         ctx.state.record_intents(started)
     step("intent")
     for p, _err in rejected:
-        results[p.feed.key] = RunResult(p.feed.key, None, None, None, None, None, "rejected")
+        results[p.feed.key] = _not_loaded(p.feed.key, "rejected")
     if not plans:
         return [results[f.key] for f, _ in feeds]
     _date_counts(ctx, plans)
@@ -501,8 +531,12 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
     if ctx.single_file:
         lines = lines.repartition("_r")
     lines.write.mode("errorifexists").partitionBy("_r").text(staging)
-    _place_runs(ctx, staging, plans)
+    for p, error in _place_runs(ctx, staging, plans):
+        results[p.feed.key] = _not_loaded(p.feed.key, "failed", error)
+        plans.remove(p)
     step("data")
+    if not plans:
+        return [results[f.key] for f, _ in feeds]
     sidecars = {ctx.lake.physical(p.feed.sidecar_path): ctx.catalog.rows(p.feed.table_name).schema
                 for p in plans}
     _parallel(lambda kv: write_sidecar(spark, kv[1], kv[0]), list(sidecars.items()))
@@ -547,6 +581,8 @@ def run_load(ctx: LoadContext, feed_key: str, run_ts: dt.datetime, mode: str | N
         raise FeedRejected(feed.key, reasons)
     caps = {feed.key: upto} if upto is not None else None
     r = run_feeds(ctx, [feed_key], run_ts, mode, on_step, caps, resolved=feeds)[0]
+    if r.error is not None:
+        raise r.error
     if r.status != "loaded":
         raise FeedRejected(feed.key, ["source_shrank_or_bad_cursor"])
     return r
@@ -572,5 +608,5 @@ def run_all_feeds(ctx: LoadContext, run_ts: dt.datetime) -> list[tuple]:
         if r.status == "loaded":
             out.append((r.feed, "loaded") + r.as_tuple()[1:])
         else:
-            out.append((r.feed, "rejected", None, None, None, None, None))
+            out.append((r.feed, r.status, None, None, None, None, None))
     return out

@@ -183,3 +183,20 @@ def test_single_file_runs(spark, workdir):
         folder = ctx.lake.physical(r[3])
         assert len([f for f in os.listdir(folder) if f.startswith("part-")]) == 1
         assert spark.read.text(folder).count() == 50
+
+
+def test_a_failing_feed_does_not_stop_the_others(spark, workdir):
+    feeds = [feed_row("F.GOOD", "T"), feed_row("F.NOKEY", "T", key="MISSING", folder="a/"), feed_row("F.TAKEN", "T", folder="b/"),
+             feed_row("F.SNAP", "T", "update", key="MISSING", folder="c/"), feed_row("F.NAME", "T;", folder="d/"),
+             feed_row("F.COUNT", "T", folder="e/", sp=-1)]
+    ctx = context(spark, workdir, feeds, {"T": rows(spark, 4)})
+    taken = ctx.lake.physical("lake://zone/b/2024.01.16/00/T-1")
+    spark.range(3).write.parquet(taken)
+    got = {r[0]: (r[1], r[4]) for r in run_all_feeds(ctx, RUN)}
+    assert got == {"F.GOOD": ("loaded", 4), "F.NOKEY": ("failed", None), "F.TAKEN": ("failed", None), "F.SNAP": ("loaded", 4),
+                   "F.NAME": ("rejected", None), "F.COUNT": ("rejected", None)}
+    assert spark.read.parquet(taken).count() == 3
+    assert {f: ctx.state.get(f)["counter"] for f in ("F.GOOD", "F.NOKEY", "F.TAKEN", "F.SNAP")} == {
+        "F.GOOD": 2, "F.NOKEY": 1, "F.TAKEN": 1, "F.SNAP": 2}
+    with pytest.raises(KeyError):
+        run_load(ctx, "F.NOKEY", RUN)
