@@ -96,16 +96,16 @@ def mix_documents(docs: DataFrame, seed: int = 7, max_repeats: int = 3) -> DataF
     """The mix itself: every row of ``docs`` as often as it was drawn, with its number as ``copy`` (from 1).
 
     Keeps all columns of ``docs``. Rows that repeat exactly share the copies
-    drawn for them as evenly as possible.
+    drawn for them as evenly as possible. Counting repeats and joining the
+    copies use the same single key, so that texts are shuffled once.
     """
-    same = (F.col("d.doc_id").eqNullSafe(F.col("p.doc_id"))) & (F.col("d.mix_mark") == F.col("p.mark"))
-    drawn = copies_by_source(docs, seed, max_repeats).groupBy("doc_id", "mark").agg(
+    drawn = copies_by_source(docs, seed, max_repeats).groupBy("mark").agg(
         F.sum("copies").alias("drawn"), F.count("*").alias("rows"))
-    nth = F.row_number().over(Window.partitionBy("doc_id", "mix_mark").orderBy("mix_mark"))
+    nth = F.row_number().over(Window.partitionBy("mix_mark").orderBy("doc_id"))
     marked = docs.withColumn("mix_mark", row_mark()).withColumn("mix_nth", nth)
     share = F.expr("mix_nth * drawn div rows - (mix_nth - 1) * drawn div rows")
     return (
-        marked.alias("d").join(drawn.where("drawn > 0").alias("p"), same)
+        marked.alias("d").join(drawn.where("drawn > 0").alias("p"), F.col("mix_mark") == F.col("mark"))
         .withColumn("mix_copies", share).where("mix_copies > 0")
         .select("d.*", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int"))).alias("copy"))
         .drop("mix_mark", "mix_nth")
