@@ -3,8 +3,9 @@
 Distinct vectors are dealt to shards by hash, and each shard gets a graph. Every
 vector is searched in every shard. A search is audited against brute force on
 some of its queries, and its beam is widened until it finds nearly all that they
-should. The verified links are united to components; inside each of them the
-links of every vector are then counted exactly, block by block.
+should. A vector with more neighbours than the beam holds is compared with the
+whole shard. The verified links are united to components; inside each of them
+the links of every vector are then counted exactly, block by block.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ from lakeload.sources.tables import read_table
 #: Vectors of a shard and of a query block, at most about.
 SHARD_ROWS, QUERY_ROWS = 50_000, 10_000
 LEAST_SHARDS = 4
-#: Links that a vector hands on from one search; the exact count follows later.
-HANDED = 8
 AUDITED, AUDIT_RECALL = 200, 0.98
 BLOCK_ROWS = 4096
 
@@ -42,15 +41,17 @@ def unit(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 def audited_search(graph: SmallWorld, queries: np.ndarray, least: float, beam: int = 16) -> tuple[np.ndarray, np.ndarray]:
     """Search with a beam that finds what brute force finds for evenly chosen queries.
 
-    Of the true neighbours over ``least``, as many of the nearest count as the
-    search hands on. The last beam is as wide as the shard.
+    Queries whose whole beam is over ``least`` have more neighbours than it
+    holds; they don't count here, as the caller compares them with all vectors.
+    The last beam is as wide as the shard.
     """
     chosen = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    true = np.sort(queries[chosen] @ graph.vectors.T, axis=1)[:, ::-1][:, :HANDED + 1]
+    true = np.count_nonzero(queries[chosen] @ graph.vectors.T >= least, axis=1)
     while True:
         beam = min(beam, len(graph.vectors))
-        found = graph.search(queries[chosen], beam)[1][:, :HANDED + 1]
-        wanted, got = np.count_nonzero(true >= least), np.count_nonzero(found >= least)
+        found = graph.search(queries[chosen], beam)[1]
+        open_ended = found[:, -1] >= least
+        wanted, got = true[~open_ended].sum(), np.count_nonzero(found[~open_ended] >= least)
         if got >= AUDIT_RECALL * wanted or beam == len(graph.vectors):
             break
         beam *= 2
@@ -58,10 +59,42 @@ def audited_search(graph: SmallWorld, queries: np.ndarray, least: float, beam: i
     return np.vstack([p[0] for p in parts]), np.vstack([p[1] for p in parts])
 
 
+def neighbours(graph: SmallWorld, exact: np.ndarray, asked: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each query's number and the places of the vectors in ``exact`` with a cosine of ``least`` or more, if any."""
+    found, sims = audited_search(graph, asked.astype(np.float32), least)
+    near = sims >= least - 1e-5  # single precision; decided in double below
+    full = near[:, -1]
+    for i in np.flatnonzero(near[:, 0] & ~full):
+        places = found[i, near[i]]
+        yield i, places[exact[places] @ asked[i] >= least]
+    rest = np.flatnonzero(full)
+    for part in np.split(rest, range(256, len(rest), 256)):
+        for i, row in zip(part, asked[part] @ exact.T >= least, strict=True):
+            yield i, np.flatnonzero(row)
+
+
+def spanning_links(hits: Iterator[tuple[int, np.ndarray]], own: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links between ``own`` and ``ids`` that connect all that ``hits`` connect, at most about one for each of both."""
+    group = np.arange(len(ids))
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i, places in hits:
+        places = places[np.argsort(ids[places] != own[i], kind="stable")]  # the vector itself stands for its group
+        groups, first = np.unique(group[places], return_index=True)
+        if len(groups) > 1:
+            merged = np.zeros(len(ids), bool)
+            merged[groups] = True
+            group[merged[group]] = groups[0]
+        others = ids[places[first]]
+        others = others[others != own[i]]
+        a.append(np.full(len(others), own[i]))
+        b.append(others)
+    return np.concatenate(a), np.concatenate(b)
+
+
 def near_vector_links(vectors: DataFrame, least: float) -> DataFrame:
     """Links (a, b) between distinct vectors (id, embedding) of one length with a cosine of ``least`` or more.
 
-    Each vector hands on its nearest neighbours of every shard, not all pairs.
+    Not all pairs, but enough to connect whatever they connect.
     """
     count = vectors.count()
     shards, parts = max(LEAST_SHARDS, -(-count // SHARD_ROWS)), max(1, -(-count // QUERY_ROWS))
@@ -92,11 +125,8 @@ def near_vector_links(vectors: DataFrame, least: float) -> DataFrame:
         graph.vectors, graph.top = exact.astype(np.float32), np.array(index["top"][0].as_py())
         graph.layers = [np.frombuffer(x, np.int32).reshape(len(ids), -1) for x in index["layers"][0].as_py()]
         own, asked = queries["id"].to_numpy(), unit(queries["embedding"])
-        found, sims = audited_search(graph, asked.astype(np.float32), least)
-        row, place = np.nonzero((sims >= least - 1e-5) & (ids[found] != own[:, None]) & (np.arange(found.shape[1]) <= HANDED))
-        other = found[row, place]
-        true = np.einsum("nd,nd->n", asked[row], exact[other]) >= least
-        return pa.table({"a": own[row[true]], "b": ids[other[true]]})
+        a, b = spanning_links(neighbours(graph, exact, asked, least), own, ids)
+        return pa.table({"a": a, "b": b})
 
     asked = placed.select("dim", F.pmod(F.shiftright("mark", 20), F.lit(parts)).cast("int").alias("part"), "id", "embedding").withColumn("shard", each(shards))
     return asked.groupBy("dim", "shard", "part").cogroup(

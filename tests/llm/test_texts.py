@@ -180,3 +180,17 @@ def test_vector_groups_equal_brute_force(spark):
     links = (unit @ unit.T >= 0.9).sum(1) - 1
     assert sum(found[i].n_links for i in range(600)) >= 0.95 * links.sum() and all(found[i].n_links <= links[i] for i in range(600))
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 905)) and found[5].component_id == found[4].component_id
+
+
+def test_vector_groups_join_tight_subgroups(spark):
+    # two subgroups, each much larger than what a search looks at, with weaker links from one to the other
+    rng = np.random.default_rng(10)
+    centres = np.zeros((2, 32))
+    centres[0, 0], centres[1, :2] = 1, (0.94, np.sqrt(1 - 0.94 ** 2))
+    x = np.repeat(centres, 300, 0) + 0.012 * rng.normal(size=(600, 32))
+    found = {r.vec_id: r for r in near_duplicate_vectors(
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    assert links.min() > 300 and [found[i].n_links for i in range(600)] == links.tolist()
+    assert {r.component_id for r in found.values()} == {0} and sum(r.kept for r in found.values()) == 1
