@@ -1,9 +1,9 @@
 """Recognise software and content licences in texts by their sentences.
 
-A text is cut into sentences, each is normalised (lower case, words only) and
-looked up among known licence sentences. A licence is found where the known
-sentences of the text, in order, contain one of its rules: a run of sentence
-identifiers. Works row by row in Spark SQL expressions, without a shuffle.
+A text is read as words alone: in lower case, without punctuation, line breaks
+and comment marks, so that a notice reads the same however it is wrapped. A
+licence is found where the words hold the sentences of one of its rules in
+order. Works row by row in Spark SQL expressions, without a shuffle.
 """
 
 from __future__ import annotations
@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 
 from lakeload.sources.tables import read_table
 
-#: Known licence sentences by identifier. ``{v}`` stands for the version of the licence.
+CC_KINDS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+            "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+CC = [(kind, name, version) for kind, name in CC_KINDS.items() for version in ("3.0", "4.0")]
+#: Licence, name in its notices, version.
+GNU = [("GPL-2.0", "GNU General Public License", "2"), ("GPL-3.0", "GNU General Public License", "3"),
+       ("LGPL-2.0", "GNU Library General Public License", "2"), ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+       ("LGPL-3.0", "GNU Lesser General Public License", "3"), ("AGPL-3.0", "GNU Affero General Public License", "3")]
+FSF = "as published by the Free Software Foundation"
+
+#: Known licence sentences, or the parts of them that tell a licence, by identifier.
 SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0",
     "apache-header-1": 'Licensed under the Apache License, Version 2.0 (the "License")',
@@ -39,23 +48,26 @@ SENTENCES = {
                   "following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
                   "the following disclaimer in the documentation and/or other materials provided with the distribution",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-                 "promote products derived from this software without specific prior written permission",
+    "bsd-names": "may be used to endorse or promote products derived from this software without specific prior written "
+                 "permission",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
                  "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
-    "gpl2-notice": "This work is licensed under the GNU General Public License, version 2",
-    "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-free": "This program is free software",
-    "gpl2-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-                  "by the Free Software Foundation",
-    "gpl2-later": "either version 2 of the License, or (at your option) any later version",
-    "gpl3-later": "either version 3 of the License, or (at your option) any later version",
     "mpl-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    **{f"cc-{k.lower()}-{v}": f"Licensed under CC {k} {v}"
-       for k in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for v in ("3.0", "4.0")},
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "cc0-title": "CC0 1.0 Universal",
+    "cc0-waiver": "has waived all copyright and related or neighboring rights to",
+    **{f"{k}-notice": f"licensed under the {name}, version {v}" for k, name, v in GNU},
+    **{f"{k}-notice-later": f"licensed under the {name}, version {v} or later" for k, name, v in GNU},
+    **{f"{k}-terms": f"under the terms of the {name} {FSF}, version {v}" for k, name, v in GNU},
+    **{f"{k}-terms-2": f"under the terms of the {name} version {v} {FSF}" for k, name, v in GNU},
+    **{f"{k}-terms-3": f"under the terms of version {v} of the {name} {FSF}" for k, name, v in GNU},
+    **{f"{k}-terms-later": f"under the terms of the {name} {FSF}, either version {v} of the License, or (at your option) any later version"
+       for k, name, v in GNU},
+    **{f"CC-{k}-{v}": f"Licensed under CC {k} {v}" for k, _, v in CC},
+    **{f"CC-{k}-{v}-name": f"Creative Commons {name} {v}" for k, name, v in CC},
 }
 
-#: Ordered licence rules: the sentences that must follow one another among the known ones of a text.
+#: Licence rules: the sentences that must follow one another in a text.
 RULES = [
     ("Apache-2.0", ["apache-notice"]),
     ("Apache-2.0", ["apache-header-1", "apache-header-2", "apache-header-3"]),
@@ -65,65 +77,46 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("ISC", ["isc-grant"]),
-    ("GPL-2.0", ["gpl2-notice"]),
-    ("GPL-3.0", ["gpl3-notice"]),
-    ("GPL-2.0-or-later", ["gpl-free", "gpl2-terms", "gpl2-later"]),
-    ("GPL-3.0-or-later", ["gpl-free", "gpl2-terms", "gpl3-later"]),
     ("MPL-2.0", ["mpl-header"]),
-    *((f"CC-{k}-{v}", [f"cc-{k.lower()}-{v}"])
-      for k in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for v in ("3.0", "4.0")),
+    ("Unlicense", ["unlicense"]),
+    ("CC0-1.0", ["cc0-title"]),
+    ("CC0-1.0", ["cc0-waiver"]),
+    *((k, [f"{k}-{form}"]) for k, _, _ in GNU for form in ("notice", "terms", "terms-2", "terms-3")),
+    *((f"{k}-or-later", [f"{k}-{form}-later"]) for k, _, _ in GNU for form in ("notice", "terms")),
+    *((f"CC-{k}-{v}", [f"CC-{k}-{v}{form}"]) for k, _, v in CC for form in ("", "-name")),
 ]
 
-#: A sentence ends at a stop, colon or semicolon before white space, or at an empty line.
-SENTENCE_END = r"[.!?:;]+(?=\s|$)|\n\s*\n"
-#: A notice can also stand on a line of its own, after a line without a stop.
-LINE_END = r"[.!?:;]+(?=\s|$)|\n"
+#: What may stand between two sentences of a rule.
+GAP = " (?:.* )?"
 
 
 def _normal(text: str) -> str:
     return re.sub(r"[^a-z0-9]+", " ", text.lower()).strip()
 
 
-def _known_sentences(text: Column, end: str, sentences: dict[str, str]) -> Column:
-    """The known sentences of a text cut at ``end``, as their numbers in order between commas."""
-    known = F.create_map(*(F.lit(x) for i, s in enumerate(sentences.values()) for x in (_normal(s), i)))
-    longest = 2 * max(map(len, sentences.values()))
-    pieces = F.filter(F.split(text, end), lambda s: F.length(s) <= longest)
-    ids = F.transform(pieces, lambda s: F.element_at(known, F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))))
-    return F.concat(F.lit(","), F.array_join(ids, ","), F.lit(","))
-
-
 def find_licences(docs: DataFrame, sentences: dict[str, str] | None = None,
                   rules: list[tuple[str, list[str]]] | None = None) -> DataFrame:
     """doc_id and ``licences``, the sorted names of the licences found in the text.
 
     Every row of ``docs`` gives a row; a null or empty text has no licences,
-    and no other column is read. Unknown sentences between known ones don't
-    break a rule. A rule that begins a longer one of another licence counts
-    only where the longer one doesn't match.
+    and no other column is read. Other text between the sentences of a rule
+    doesn't break it. A rule that begins a longer one of another licence counts
+    only where the text doesn't go on like the longer one.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
-    number = {name: str(i) for i, name in enumerate(sentences)}
-
-    def matches(rule: list[str]) -> Column:
-        run = "," + ",".join(number[s] for s in rule) + ","
-        return F.col("by_stop").contains(run) | F.col("by_line").contains(run)
-
+    runs = [(name, GAP.join(_normal(sentences[s]) for s in rule)) for name, rule in rules]
     hits = []
-    for name, rule in rules:
-        hit = matches(rule)
-        for other, longer in rules:
-            if other != name and len(longer) > len(rule) and longer[:len(rule)] == rule:
-                hit &= ~matches(longer)
-        hits.append(F.when(hit, F.lit(name)))
-    # Every rule has a longest word; a text with none of these words matches no rule and isn't cut up.
-    words = sorted({max((w for s in rule for w in _normal(sentences[s]).split()), key=len) for _, rule in rules})
+    for name, run in runs:
+        longer = [other[len(run):] for licence, other in runs if licence != name and other.startswith(run + " ")]
+        hits.append(F.when(F.col("words").rlike(f" {run}" + "".join(f"(?!{rest} )" for rest in longer) + " "), F.lit(name)))
+    # Every rule has a longest word; a text with none of these words matches no rule and isn't read further.
+    marks = sorted({max((w for s in rule for w in _normal(sentences[s]).split()), key=len) for _, rule in rules})
     lower = F.lower("text")
-    text = F.when(reduce(or_, (lower.contains(w) for w in words)), F.col("text")).otherwise("")
+    text = F.when(reduce(or_, (lower.contains(w) for w in marks)), lower).otherwise("")
     read = docs.select("doc_id", text.alias("text")).select(
-        "doc_id", _known_sentences(F.col("text"), SENTENCE_END, sentences).alias("by_stop"),
-        _known_sentences(F.col("text"), LINE_END, sentences).alias("by_line"))
-    return read.select("doc_id", F.array_sort(F.array_distinct(F.array_compact(F.array(*hits)))).alias("licences"))
+        "doc_id", F.concat(F.lit(" "), F.regexp_replace("text", "[^a-z0-9]+", " "), F.lit(" ")).alias("words"))
+    found = F.when(F.length("words") > 2, F.array_sort(F.array_distinct(F.array_compact(F.array(*hits)))))
+    return read.select("doc_id", F.coalesce(found, F.array().cast("array<string>")).alias("licences"))
 
 
 def licence_scan_job(spark: SparkSession, folder: str) -> DataFrame:

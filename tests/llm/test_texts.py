@@ -194,3 +194,35 @@ def test_vector_groups_join_tight_subgroups(spark):
     links = (unit @ unit.T >= 0.9).sum(1) - 1
     assert links.min() > 300 and [found[i].n_links for i in range(600)] == links.tolist()
     assert {r.component_id for r in found.values()} == {0} and sum(r.kept for r in found.values()) == 1
+
+
+GNU_NOTICE = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\n"
+              "the Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.\n")
+BSD_NOTICE = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
+              "1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n\n"
+              "2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n"
+              "   and/or other materials provided with the distribution.\n")
+NOTICES = {
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.\n'
+                  "You may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n\nUnless required by applicable law",
+    "GPL-2.0-or-later": GNU_NOTICE.format("General Public License", ";", "2"),
+    "GPL-3.0-or-later": GNU_NOTICE.format("General Public License", ",", "3"),
+    "LGPL-2.1-or-later": GNU_NOTICE.format("Lesser General Public License", ";", "2.1"),
+    "AGPL-3.0-or-later": GNU_NOTICE.format("Affero General Public License", ",", "3"),
+    "GPL-2.0": "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License version 2 as\npublished by the Free Software Foundation.",
+    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at",
+    "BSD-2-Clause": BSD_NOTICE,
+    "BSD-3-Clause": BSD_NOTICE + "\n3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n"
+                                 "   this software without specific prior written permission.\n",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0\nInternational License.",
+    "CC-BY-NC-SA-3.0": "This work is licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.",
+    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+}
+
+
+def test_official_licence_notices(spark):
+    rows = [(name, mark + notice.replace("\n", "\n" + mark)) for name, notice in NOTICES.items() for mark in ("", "# ", " * ", "// ")]
+    found = find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == len(rows) and [(r.doc_id, r.licences) for r in found if r.licences != [r.doc_id]] == []
