@@ -3,7 +3,8 @@
 The parser's events are read as a stream of lines, one per block of the page.
 A line's ratio is its characters per tag. The ratios are smoothed by a Gaussian
 along the page, and lines over their standard deviation form the content. The
-smallest element that holds nearly all of it is the article: all its blocks are
+article or main element that holds nearly all of it is the article; without one,
+the smallest element that leaves no text of the page outside. All its blocks are
 kept in order, short ones too, but for menus, forms, adverts, comments and the
 like.
 """
@@ -129,10 +130,14 @@ def main_text(html: str | None) -> str:
         weight[element] += len(text) * content
     for i in range(len(weight) - 1, 0, -1):
         weight[page.parents[i]] += weight[i]
-    article = 0
-    for i in range(1, len(weight)):  # an element comes after the one around it
-        if page.parents[i] == article and weight[i] >= 0.9 * weight[0]:
-            article = i
+    article = next((i for i in range(1, len(weight)) if page.names[i] in ("article", "main") and weight[i] >= 0.9 * weight[0] > 0), 0)
+    if not article:
+        held = np.bincount([element for _, _, element, _ in lines], minlength=len(weight))
+        for i in range(len(held) - 1, 0, -1):
+            held[page.parents[i]] += held[i]
+        for i in range(1, len(held)):  # an element comes after the one around it
+            if page.parents[i] == article and held[i] == held[0]:
+                article = i
     inside = np.zeros(len(weight), bool)
     inside[article] = True
     for i in range(article + 1, len(weight)):

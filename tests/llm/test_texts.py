@@ -226,3 +226,13 @@ def test_official_licence_notices(spark):
     rows = [(name, mark + notice.replace("\n", "\n" + mark)) for name, notice in NOTICES.items() for mark in ("", "# ", " * ", "// ")]
     found = find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
     assert len(found) == len(rows) and [(r.doc_id, r.licences) for r in found if r.licences != [r.doc_id]] == []
+
+
+LONG = "A paragraph of the article that is long enough to outweigh everything else on the page. " * 12
+
+
+def test_main_text_around_a_wrapped_body():
+    parts = ["Title", "A short introduction.", LONG.strip(), "A closing section."]
+    page = "<nav><a href=x>Home</a></nav><{0}><h1>{1}</h1><div class=intro><p>{2}</div><div class=content><p>{3}</div><section><p>{4}</section></{0}><footer>End</footer>"
+    for name in ("article", "main", "div"):
+        assert main_text(page.format(name, *parts)) == "\n\n".join(parts)
