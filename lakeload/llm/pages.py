@@ -47,7 +47,7 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parents, self.names, self.aside = [-1], [""], [False]
         self.open, self.count, self.unseen, self.link = [0], Counter(), Counter(), 0
-        self.lines: list[tuple[str, int, int, bool]] = []  # text, tags, element, whether all of it is a menu's link
+        self.lines: list[tuple[str, int, int, bool]] = []  # text, tags, element, whether it is a list item that is all link
         self.parts, self.tags, self.linked, self.item = [], 0, 0, False
         # only CDATA may follow "<![" for the parser; anything else is a comment to browsers
         self.feed(re.sub(r"<!\[(?!CDATA\[)", "<!x[", html))
@@ -142,7 +142,11 @@ def main_text(html: str | None) -> str:
     inside[article] = True
     for i in range(article + 1, len(weight)):
         inside[i] = inside[page.parents[i]]
-    return "\n\n".join(text for text, _, element, _ in lines if inside[element])
+    kept = [x for x in page.lines if inside[x[2]] and not page.aside[x[2]]]
+    if page.names[article] in ("", "html", "body"):  # the page's own menus stand before or after its text
+        texts = [i for i, x in enumerate(kept) if not x[3]]
+        kept = kept[texts[0]:texts[-1] + 1]
+    return "\n\n".join(x[0] for x in kept)
 
 
 def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:

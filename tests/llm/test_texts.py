@@ -236,3 +236,12 @@ def test_main_text_around_a_wrapped_body():
     page = "<nav><a href=x>Home</a></nav><{0}><h1>{1}</h1><div class=intro><p>{2}</div><div class=content><p>{3}</div><section><p>{4}</section></{0}><footer>End</footer>"
     for name in ("article", "main", "div"):
         assert main_text(page.format(name, *parts)) == "\n\n".join(parts)
+
+
+def test_main_text_keeps_lists_of_links():
+    links = "<ul><li><a href=a>First source</a><li><a href=b>Second source</a></ul>"
+    body = f"<p>{LONG}</p><h2>Sources</h2>{links}"
+    kept = "\n\n".join([LONG.strip(), "Sources", "First source", "Second source"])
+    assert main_text(f"{links}<article>{body}</article>{links}") == kept
+    assert main_text(f"<article>{body}<div class=related>{links}</div></article>") == kept
+    assert main_text(f"{links}{body}<p>End.</p>{links}") == kept + "\n\nEnd."
