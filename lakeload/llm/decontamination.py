@@ -5,6 +5,8 @@ k edits shares at least m - q + 1 - kq of its q-grams with the copy, and k edits
 move it over at most k diagonals (document position less passage position).
 Shared q-grams are therefore counted in diagonal bands of width 2k that overlap
 by half. What reaches the bound in a band is verified by a banded alignment.
+Shorter verbatim quotes are found by hashes of every run of ``QUOTE`` characters
+of an item, and short items by their beginnings at the starts of words.
 """
 
 from __future__ import annotations
@@ -25,8 +27,11 @@ Q = 8  # the bytes of one integer
 FOLDED = np.array([ord(chr(c).lower()) if c > 127 or chr(c).isalnum() else 32 for c in range(128)] + list(range(128, 256)), np.uint8)
 #: Benchmark text that is sent to the tasks at once; a larger benchmark is matched block by block.
 BLOCK_BYTES = 8 << 20
-#: Items of fewer characters can't be told from chance and are left out.
+#: Items of fewer characters count only as exact copies between word boundaries: edited, they can't be told from chance.
 LEAST = 32
+#: A verbatim quote of so many characters counts wherever it begins in an item; a multiple of Q.
+QUOTE = 64
+MIX = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(QUOTE // Q)], np.uint64)
 
 
 def folded(text: bytes) -> np.ndarray:
@@ -45,6 +50,15 @@ def qgrams(chars: np.ndarray) -> np.ndarray:
     return out
 
 
+def quote_hashes(grams: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash of the ``QUOTE`` characters from each position of ``at`` on, made of their q-grams."""
+    out = np.zeros(len(at), np.uint64)
+    for i, factor in enumerate(MIX):
+        gram = grams[at + i * Q]
+        out += (gram ^ gram >> np.uint64(29)) * factor
+    return out
+
+
 def edits(passage: np.ndarray, region: np.ndarray, first: int, width: int) -> int:
     """Edit distance of the passage to its best match in ``region``, starting on the ``width`` diagonals from ``first``."""
     steps, far = np.arange(width), len(passage)
@@ -61,17 +75,31 @@ class PassageIndex:
     """Passages of benchmark items and their q-grams.
 
     An item is cut into passages of ``length`` characters that overlap by half,
-    so that a document which quotes a part of a long item is found too.
+    so that a document which quotes a part of a long item is found too, edited
+    or not. Verbatim quotes need only ``QUOTE`` characters, anywhere in the item.
     """
 
     def __init__(self, items: list[tuple[int, bytes]], length: int = 160, rate: float = 0.1):
         self.length, self.items, self.passages = length, [], []
-        for item, text in items:
+        self.short: dict[int, dict[int, list[tuple[int, bytes]]]] = {}  # by size and value of the beginning
+        hashes, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        self.names = [item for item, _ in items]
+        for number, (item, text) in enumerate(items):
             chars = folded(text)
+            core = chars.tobytes().strip(b" ")
+            if core and len(chars) < LEAST:
+                size = min(Q, len(core))
+                self.short.setdefault(size, {}).setdefault(int.from_bytes(core[:size], "little"), []).append((item, core))
+            if len(chars) >= QUOTE:
+                hashes.append(quote_hashes(qgrams(chars), np.arange(len(chars) - QUOTE + 1)))
+                owners.append(np.full(len(hashes[-1]), number))
             starts = {*range(0, max(1, len(chars) - length + 1), length // 2), max(0, len(chars) - length)}
             for s in sorted(starts) if len(chars) >= LEAST else ():
                 self.items.append(item)
                 self.passages.append(chars[s:s + length])
+        every = np.concatenate(hashes)
+        order = np.argsort(every, kind="stable")
+        self.quotes, self.quoted = every[order], np.concatenate(owners)[order]
         grams = [qgrams(p) for p in self.passages]
         sizes = np.array([len(p) for p in self.passages], np.int64)
         self.budget = np.maximum(1, (sizes * rate).astype(np.int64))
@@ -89,20 +117,53 @@ class PassageIndex:
     def _slot(grams: np.ndarray) -> np.ndarray:
         return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)
 
+    def _short_items(self, chars: np.ndarray, ends: np.ndarray, found: list[dict[int, int]]) -> None:
+        """Add the short items that stand in the texts between word boundaries."""
+        gap = (chars == 32) | (chars == 0)
+        starts = np.flatnonzero(~gap & np.append(True, gap[:-1]))
+        grams = qgrams(np.append(chars, np.zeros(Q, np.uint8)))[starts]
+        whole = chars.tobytes()
+        for size, known in self.short.items():
+            begin = grams & np.uint64((1 << 8 * size) - 1)
+            for i in np.flatnonzero(np.isin(begin, np.array(list(known), np.uint64))):
+                at = int(starts[i])
+                for item, core in known[int(begin[i])]:
+                    if whole.startswith(core, at) and gap[at + len(core)]:
+                        found[int(np.searchsorted(ends, at, side="right"))][item] = 0
+
+    def _quotes(self, grams: np.ndarray, at: np.ndarray, ends: np.ndarray, found: list[dict[int, int]]) -> None:
+        """Add the items of which the texts hold a verbatim quote; ``at`` are the positions of known q-grams."""
+        known = np.zeros(len(grams) + QUOTE, bool)
+        known[at] = True
+        at = at[known[at + QUOTE // 2] & known[at + QUOTE - Q]]
+        hashes = quote_hashes(grams, at)
+        first, last = (np.searchsorted(self.quotes, hashes, side) for side in ("left", "right"))
+        hit = np.flatnonzero(last > first)
+        docs = np.searchsorted(ends, at[hit], side="right")
+        counts = (last - first)[hit]
+        place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(first[hit], counts)
+        for d, number in np.unique(np.stack([np.repeat(docs, counts), self.quoted[place]]), axis=1).T:
+            found[d][self.names[number]] = 0
+
     def search(self, texts: list[bytes]) -> list[dict[int, int]]:
         """For each text the items it holds, with the least edits of any passage."""
         found: list[dict[int, int]] = [{} for _ in texts]
-        if not self.passages:
+        if not self.passages and not self.short:
             return found
         parts = [folded(t) for t in texts]
         ends = np.cumsum([len(p) + 1 for p in parts])
         chars = np.concatenate([x for p in parts for x in (p, np.zeros(1, np.uint8))])  # a zero ends each text
+        if self.short:
+            self._short_items(chars, ends, found)
+        if not self.passages:
+            return found
         grams = qgrams(chars)
         at = np.flatnonzero(self.maybe[self._slot(grams)])
         known = np.searchsorted(self.grams, grams[at])
         known[known == len(self.grams)] = 0
         real = self.grams[known] == grams[at]
         at, known = at[real], known[real]
+        self._quotes(grams, at, ends, found)
         counts = self.ends[known] - self.starts[known]
         # one row for each place in a passage that shares the q-gram
         row = np.repeat(np.arange(len(at)), counts)
@@ -136,9 +197,11 @@ class PassageIndex:
 def match_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = 160, rate: float = 0.1) -> DataFrame:
     """Add ``leaks`` to ``docs``: the benchmark items (item_id, edits) of which the text holds a passage.
 
-    A passage counts with at most ``rate`` of its characters edited; case,
-    punctuation and spacing don't matter. Null and empty texts and items match
-    nothing, nor do items under 32 characters or without an item_id. Repeated
+    A passage of ``length`` characters, or a whole shorter item, counts with at
+    most ``rate`` of its characters edited; a verbatim quote counts from 64
+    characters on. Case, punctuation and spacing don't matter. Items under 32
+    characters count where they stand unchanged between word boundaries. Null
+    and empty texts and items match nothing, nor do items without an item_id. Repeated
     items count once. All rows and columns of ``docs`` are kept, but for an
     older column ``leaks``. The benchmark is sent to the tasks in blocks of
     bounded size.

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeload.llm.components import connected_components
-from lakeload.llm.decontamination import match_benchmark
+from lakeload.llm.decontamination import QUOTE, match_benchmark
 from lakeload.llm.embeddings import near_duplicate_vectors
 from lakeload.llm.language import UNKNOWN, identify_languages, language_profiles
 from lakeload.llm.lattice import Lattice, score_texts, vocabulary
@@ -245,3 +245,15 @@ def test_main_text_keeps_lists_of_links():
     assert main_text(f"{links}<article>{body}</article>{links}") == kept
     assert main_text(f"<article>{body}<div class=related>{links}</div></article>") == kept
     assert main_text(f"{links}{body}<p>End.</p>{links}") == kept + "\n\nEnd."
+
+
+def test_short_quotes_and_short_items_leak(spark, words):
+    rng = random.Random(12)
+    item = " ".join(rng.choices(words, k=70))
+    benchmark = spark.createDataFrame([(1, item), (2, "Zwölf Boxer?"), (3, "x=7")], "item_id bigint, text string")
+    chars = len(item)
+    rows = [(s, f"Before, {item[s:s + QUOTE + 2].upper()}: after") for s in range(0, chars - QUOTE - 2, 7)]
+    rows += [(1000, "zwölf  boxer"), (1001, "die zwölf boxer!"), (1002, "zwölf boxers"), (1003, "szwölf boxer"), (1004, "zwölf"), (1005, "boxer"), (1006, "so X = 7, then")]
+    found = {r.doc_id: [(x.item_id, x.edits) for x in r.leaks] for r in match_benchmark(spark.createDataFrame(rows, "doc_id int, text string"), benchmark).collect()}
+    assert [found.pop(i) for i in range(1000, 1007)] == [[(2, 0)], [(2, 0)], [], [], [], [], [(3, 0)]]
+    assert len(found) > 40 and all(x == [(1, 0)] for x in found.values())
