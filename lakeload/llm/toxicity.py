@@ -10,7 +10,9 @@ texts that the dictionaries have not seen.
 
 from __future__ import annotations
 
+import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -28,13 +30,13 @@ WORD = re.compile(rb"[a-z\x80-\xff]+")
 #: A window is repeated, as zstandard stores inputs of a few bytes as they are.
 REPEATS = 16
 LEVEL = 12
-TOXIC_BYTES, ORDINARY_BYTES = 8 << 10, 32 << 10
+TOXIC_BYTES, ORDINARY_BYTES = 32 << 10, 32 << 10
 #: Bytes gained over which windows are counted.
 GAINS = (2, 3, 4, 5)
 #: Labelled texts that a model is fitted on, at most, of each class.
 SAMPLE = {1: 2000, 0: 4000}
-#: A word is typical if it stands in one of so many toxic texts, and far more seldom in others.
-COMMON = 50
+#: A word is typical if it is far more seldom in other texts, and that surely: from this log-likelihood ratio on.
+SURE = 12.5
 CACHED_WINDOWS = 500_000
 
 
@@ -58,30 +60,50 @@ class ToxicityModel:
         """``rate`` is the share of toxic texts to expect, if the sample has another one."""
         order = sorted(range(len(texts)), key=lambda i: (hash_of(texts[i]), texts[i]))
         texts, toxic = [texts[i] for i in order], np.array([toxic[i] for i in order], bool)
+        # near copies mostly share their least words by hash: they come to the same side, and one of them is counted
+        least = [tuple(sorted(map(zlib.crc32, set(windows(t))))[:4]) for t in texts]
+        seen = np.array([sum(x[:1]) % 2 == 0 for x in least], bool)
+        first: dict[tuple[int, ...], int] = {}
+        for i, x in enumerate(least):
+            first.setdefault(x, i)
+        once = [i for i in first.values() if seen[i]]
         counts = {True: Counter(), False: Counter()}
-        for text, label in zip(texts[::2], toxic[::2], strict=True):
-            counts[bool(label)].update(set(windows(text)))
+        for i in once:
+            counts[bool(toxic[i])].update(set(windows(texts[i])))
         bad, good = counts[True], counts[False]
-        share = (np.sum(toxic[::2]) + 1) / (np.sum(~toxic[::2]) + 1)
-        least = max(3, np.sum(toxic[::2]) / COMMON)
-        typical = {w for w, n in bad.items() if n >= least and (n + 0.5) / (good[w] + 0.5) >= 5 * share}
+        sizes = int(np.sum(toxic[once])), int(np.sum(~toxic[once]))
+        share = (sizes[0] + 1) / (sizes[1] + 1)
+        sure = {w: surplus(n, good[w], *sizes) for w, n in bad.items() if (n + 0.5) / (good[w] + 0.5) >= 5 * share}
+        typical = {w: x for w, x in sure.items() if x >= SURE}
         ordinary = [w for w, n in good.items() if n >= 3 and w not in typical]
-        self.bad = _dictionary(sorted(typical or bad, key=lambda w: (bad[w], w)), TOXIC_BYTES).as_bytes()
+        # the surer a word is, the more often it is trained on, so that many rare words don't push it out
+        words = [w for w in sorted(typical or bad, key=lambda w: (bad[w], w)) for _ in range(min(64, int(typical.get(w, SURE) / SURE)))]
+        self.bad = _dictionary(words, TOXIC_BYTES).as_bytes()
         self.good = _dictionary(sorted(ordinary or good, key=lambda w: (good[w], w)), ORDINARY_BYTES).as_bytes()
         self.curve = np.zeros(len(GAINS) + 2)
         self.curve[0] = -20.0  # nothing is toxic until both classes have been seen
-        if toxic[1::2].any() and not toxic[1::2].all():
+        if toxic[~seen].any() and not toxic[~seen].all():
             scorer = Scorer(self)
-            self.curve = _logistic(np.array([scorer.features(t) for t in texts[1::2]]), toxic[1::2])
+            self.curve = _logistic(np.array([scorer.features(t) for t, x in zip(texts, seen, strict=True) if not x]), toxic[~seen])
             if rate and rate < 1:
-                own = toxic[1::2].mean()
+                own = toxic[~seen].mean()
                 self.curve[0] += np.log(rate / (1 - rate)) - np.log(own / (1 - own))
 
 
+def surplus(bad: int, good: int, toxic: int, ordinary: int) -> float:
+    """How surely a word prefers toxic texts, as a log-likelihood ratio; 0 if it doesn't.
+
+    It stands in ``bad`` of ``toxic`` texts and in ``good`` of ``ordinary`` ones.
+    """
+    expected = (bad + good) * toxic / (toxic + ordinary)
+    if bad <= expected:
+        return 0.0
+    rest = good * math.log(good / (bad + good - expected)) if good else 0.0
+    return 2 * (bad * math.log(bad / expected) + rest)
+
+
 def hash_of(text: str) -> int:
     """A fixed order that has nothing to do with a text's subject."""
-    import zlib
-
     return zlib.crc32(text.encode("utf-8", "surrogatepass"))
 
 

@@ -17,7 +17,7 @@ from lakeload.llm.mixing import copies_by_source, mix_documents
 from lakeload.llm.pages import main_text
 from lakeload.llm.simhash import covering_masks, fingerprint, near_duplicates, one_of_each
 from lakeload.llm.tokens import TokenCounter, count_tokens
-from lakeload.llm.toxicity import ToxicityModel, score_toxicity
+from lakeload.llm.toxicity import Scorer, ToxicityModel, score_toxicity
 
 SCHEMA = "doc_id bigint, text string, source string, lang string, score double"  # score clashes with results
 
@@ -257,3 +257,19 @@ def test_short_quotes_and_short_items_leak(spark, words):
     found = {r.doc_id: [(x.item_id, x.edits) for x in r.leaks] for r in match_benchmark(spark.createDataFrame(rows, "doc_id int, text string"), benchmark).collect()}
     assert [found.pop(i) for i in range(1000, 1007)] == [[(2, 0)], [(2, 0)], [], [], [], [], [(3, 0)]]
     assert len(found) > 40 and all(x == [(1, 0)] for x in found.values())
+
+
+def test_toxicity_of_a_rare_language(words):
+    # made-up insults: one language has few texts and insults of its own
+    rng = random.Random(11)
+    rare = ["".join(rng.choices("ñóíúxyz", k=6)) for _ in range(200)]
+    texts, labels = [], []
+    for i in range(3000):
+        toxic, own = i % 5 == 0, i % 100 < 6
+        insults = ["ñuxópíz", "xíñúzóy"] if own else ["zorkface", "blimphead"]
+        texts.append(" ".join(rng.choices(rare if own else words, k=40) + insults * toxic))
+        labels.append(int(toxic))
+    scorer = Scorer(ToxicityModel(texts[:2000], labels[:2000]))
+    held = [(scorer.score(t) > 0.5, y) for i, (t, y) in enumerate(zip(texts, labels, strict=True)) if i >= 2000 and i % 100 < 6]
+    assert sum(p for p, y in held if y) >= 0.9 * sum(y for _, y in held)
+    assert sum(p for p, y in held if not y) <= 0.1 * sum(not y for _, y in held)
