@@ -1,7 +1,6 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -33,14 +32,6 @@ def sf01(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-def duck(folder: str):
-    con = duckdb.connect()
-    for f in os.listdir(folder):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
-    return con
-
-
 @pytest.fixture
 def workdir():
     return tempfile.mkdtemp(prefix="lakeload-run-")

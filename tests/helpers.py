@@ -1,4 +1,7 @@
 import math
+import os
+
+import duckdb
 
 
 def norm(v):
@@ -13,3 +16,11 @@ def norm(v):
 
 def multiset(rows):
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
+
+
+def duck(folder: str):
+    con = duckdb.connect()
+    for f in os.listdir(folder):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
+    return con
