@@ -27,6 +27,8 @@ LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 SEED = 42
 #: Distinct fingerprints that one key of a table may gather; beyond it the key takes in more bits.
 KEY_ROWS = 1 << 16
+#: Bits of the largest filter of dropped ids that tasks get, 64 MB.
+FILTER_BITS = 1 << 29
 
 
 def fingerprint(text: str | None, shingle: int = 4) -> int:
@@ -153,6 +155,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     return prints.join(named, F.col("bits") == F.col("of")).select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is among the distinct ids of ``gone``.
+
+    A bitmap of the ids' hashes goes to every task. Most rows miss it and stay
+    where they are; only the others are shuffled to compare their ids. With so
+    many ids that the bitmap reaches its limit, more rows take the second way.
+    """
+    size = min(FILTER_BITS, 16 * gone.count())
+    if not size:
+        return docs
+    spot = lambda c: F.pmod(F.xxhash64(c), F.lit(size))
+    word, at = (lambda c: F.shiftright(spot(c), 15)), (lambda c: spot(c) % (1 << 15))
+    bits = gone.groupBy(word("doc_id").alias("filter_word")).agg(F.bitmap_construct_agg(at("doc_id")).alias("filter_bits"))
+    byte = F.conv(F.hex(F.substring("filter_bits", F.shiftright(at("doc_id"), 3).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
+    hit = F.coalesce(F.call_function("shiftright", byte, (at("doc_id") % 8).cast("int")) % 2 == 1, F.lit(False))
+    tested = docs.join(F.broadcast(bits), word(docs["doc_id"]) == F.col("filter_word"), "left").withColumn("filter_hit", hit)
+    missed, compared = (tested.where(x).select(docs.columns) for x in (~F.col("filter_hit"), F.col("filter_hit")))
+    return missed.unionByName(compared.join(gone, "doc_id", "left_anti").select(docs.columns))
+
+
 def one_of_each(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the smallest doc_id stays.
 
@@ -161,7 +183,7 @@ def one_of_each(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame
     groups = stored(near_duplicates(docs, shingle, radius).select("doc_id", "component_id"), "near-duplicates")
     gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
     repeated = stored(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    kept = docs.join(gone, "doc_id", "left_anti")
+    kept = without(docs, stored(gone, "dropped-ids"))
     if repeated.isEmpty():
         return kept.select(docs.columns)
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
