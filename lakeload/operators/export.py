@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,7 +67,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 RUN_MARKER = "_LAKELOAD_RUN"
 
 
-def _hpath(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The path as the cluster's file system API takes it, and its file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -82,19 +84,31 @@ def place_run_folder(spark: SparkSession, staged: str, target: str, run_id: str)
     (``_replaced-...``), so that a stop between the two moves loses nothing.
     """
     write_small_text(spark, f"{staged.rstrip('/')}/{RUN_MARKER}", run_id)
-    dst, fs = _hpath(spark, target)
+    dst, fs = hadoop_path(spark, target)
     if fs.exists(dst):
         if read_small_text(spark, f"{target.rstrip('/')}/{RUN_MARKER}") != run_id:
             raise FileExistsError(f"{target} exists and is not an earlier attempt of run {run_id!r}")
-        aside, _ = _hpath(spark, f"{dst.getParent()}/_replaced-{dst.getName()}-{uuid.uuid4().hex[:8]}")
+        aside, _ = hadoop_path(spark, f"{dst.getParent()}/_replaced-{dst.getName()}-{uuid.uuid4().hex[:8]}")
         if not fs.rename(dst, aside):
             raise OSError(f"could not set {target} aside")
     fs.mkdirs(dst.getParent())
-    src, _ = _hpath(spark, staged)
+    src, _ = hadoop_path(spark, staged)
     if not fs.rename(src, dst):
         raise OSError(f"could not move {staged} to {target}")
 
 
+def set_run_aside(spark: SparkSession, path: str, aside: str, run_id: str | None = None) -> bool:
+    """Moves a run's folder out of the lake to ``aside``; False if there is none, or not one marked with ``run_id``."""
+    src, fs = hadoop_path(spark, path)
+    if not fs.exists(src) or (run_id is not None and read_small_text(spark, f"{path.rstrip('/')}/{RUN_MARKER}") != run_id):
+        return False
+    dst, _ = hadoop_path(spark, aside)
+    fs.mkdirs(dst.getParent())
+    if fs.exists(dst) or not fs.rename(src, dst):
+        raise OSError(f"could not move {path} to {aside}")
+    return True
+
+
 def export_run(df: DataFrame, path: str, fmt: str = "text", single_file: bool = False,
                run_id: str | None = None) -> int:
     """Writes a run's rows to ``path`` and returns the row count.
@@ -141,6 +155,22 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def create_new_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Writes a small text file unless ``path`` exists; of several writers at once, one gets True."""
+    p, fs = hadoop_path(spark, path)
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError as e:
+        if fs.exists(p):
+            return False
+        raise e
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
 def read_small_text(spark: SparkSession, path: str) -> str | None:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

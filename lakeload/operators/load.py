@@ -55,6 +55,9 @@ ALL_FEEDS_SCHEMA = T.StructType([
     *RESULT_SCHEMA.fields[1:],
 ])
 
+# Runs with intents that a plain load neither repeats nor reports as its own.
+OTHER_RUNS = ("repair",)
+
 STEPS = ("intent", "data", "sidecar", "audit", "state")
 
 
@@ -147,13 +150,18 @@ def _read_feeds(ctx: LoadContext, keys: list[str] | None):
     return [(Feed.from_row(r, ctx.zone), list(r["_reasons"])) for r in rows]
 
 
-def _completed(key, it, audits, versions) -> RunResult:
+def _load_intents(ctx: LoadContext) -> DataFrame:
+    """Intents of plain loads, without those of stream batches and repairs."""
+    return ctx.state.intents.read().where(~F.coalesce(F.col("mode").isin(*OTHER_RUNS) | F.col("mode").startswith("stream-"), F.lit(False)))
+
+
+def _completed(feed: Feed, it, audits) -> RunResult:
     counter = int(it["counter"])
     a = audits.get(it["filename"])
     count = int(a["row_count"] or 0) if a is not None else 0
-    nxt = versions.get((key, counter + 1))
-    new_sp = int(nxt["starting_point"]) if nxt is not None else None
-    return RunResult(key, counter, it["filename"], count, counter + 1, new_sp)
+    sp = it["starting_point"]
+    new_sp = sp if sp is None or feed.table_type == "update" else int(sp) + count
+    return RunResult(feed.key, counter, it["filename"], count, counter + 1, new_sp)
 
 
 def _not_loaded(feed: str, status: str, error: Exception | None = None) -> RunResult:
@@ -422,6 +430,19 @@ def _feed_rows(ctx: LoadContext, p: _Plan) -> DataFrame:
         _take_any(rows.where(k == F.lit(p.boundary)), need, t))
 
 
+def audit_runs(ctx: LoadContext, runs: list[tuple[Feed, dict, int]]) -> None:
+    """Appends the audit row of each finished run: its feed, its intent and its number of rows."""
+    now = local_time(ctx.clock(), ctx.zone)
+    rows = []
+    for feed, intent, count in runs:
+        start = local_time(intent["run_ts"], ctx.zone)
+        rows.append((feed.key, int(intent["counter"]), intent["filename"], int(count), start, max(now, start),
+                     int(intent["counter"]) > 1 and feed.table_type != "update", [{"name": n, "value": v} for n, v in feed.metadata]))
+    ctx.audit.append(audit_rows(ctx.spark.createDataFrame(rows, (
+        "feed string, counter bigint, filename string, row_count bigint, start_ts timestamp_ntz, "
+        "end_ts timestamp_ntz, incremental boolean, metadata array<struct<name:string,value:string>>"))))
+
+
 def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mode: str | None = None,
               on_step: Callable[[str], None] | None = None,
               upto: dict | None = None, resolved=None) -> list[RunResult]:
@@ -439,19 +460,13 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
     step = on_step or (lambda name: None)
     spark = ctx.spark
     feeds = resolved if resolved is not None else _read_feeds(ctx, keys)
-    states = ctx.state.states.read()
-    cur = {r["feed"]: r for r in states.groupBy("feed").agg(
-        F.max_by(F.struct(*states.columns), "version").alias("s")).select("s.*").collect()}
-    versions: dict = {}
-
-    def load_versions() -> dict:
-        if not versions:
-            for r in states.where(F.col("feed").isin(*[f.key for f, _ in feeds])).orderBy(
-                    F.desc("version")).collect():
-                versions[(r["feed"], r["counter"])] = r
-        return versions
+    wanted = [f.key for f, _ in feeds]
+    cur = {r["feed"]: r for r in ctx.state.current().where(F.col("feed").isin(*wanted)).collect()}
+    # Of all past intents only those of this launch time and of the feeds' present states matter.
+    now_at = [f"{r['version']} {k}" for k, r in cur.items()]
     intents = {}
-    for r in ctx.state.intents.read().where(F.col("feed").isin(*[f.key for f, _ in feeds])).collect():
+    for r in _load_intents(ctx).where(F.col("feed").isin(*wanted) & (
+            (F.col("run_ts") == ntz_literal(run_ts)) | F.concat_ws(" ", "version", "feed").isin(*now_at))).collect():
         intents.setdefault((r["feed"], r["counter"], r["version"]), r.asDict())
     audits = None
     results: dict[str, RunResult] = {}
@@ -473,7 +488,7 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
             if audits is None:
                 audits = {r["filename"]: r for r in ctx.audit.read().where(F.col("filename").isin(
                     *[it["filename"] for it in intents.values()])).collect()}
-            results[feed.key] = _completed(feed.key, done[0], audits, load_versions())
+            results[feed.key] = _completed(feed, done[0], audits)
             continue
         m = mode or feed.mode
         if m == "date" and st["from_date"] is None:
@@ -484,7 +499,8 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
         if it is None:
             it = {"feed": feed.key, "counter": counter, "run_ts": run_ts,
                   "filename": feed.data_path(counter, run_ts), "mode": m,
-                  "after_key": st["high_key"] if m == "key" else None, "upto_key": None, "version": st["version"]}
+                  "after_key": st["high_key"] if m == "key" else None, "upto_key": None, "version": st["version"],
+                  "starting_point": st["starting_point"]}
             new_intents.append(it)
         plans.append(_Plan(feed, st, it, len(plans)))
     for p, error in _resolve_columns(ctx, plans):
@@ -541,16 +557,7 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
                 for p in plans}
     _parallel(lambda kv: write_sidecar(spark, kv[1], kv[0]), list(sidecars.items()))
     step("sidecar")
-    now = local_time(ctx.clock(), ctx.zone)
-    runs = []
-    for p in plans:
-        start = local_time(p.intent["run_ts"], ctx.zone)
-        runs.append((p.feed.key, int(p.intent["counter"]), p.intent["filename"], int(p.count), start,
-                     max(now, start), int(p.intent["counter"]) > 1 and p.feed.table_type != "update",
-                     [{"name": n, "value": v} for n, v in p.feed.metadata]))
-    ctx.audit.append(audit_rows(spark.createDataFrame(runs, (
-        "feed string, counter bigint, filename string, row_count bigint, start_ts timestamp_ntz, "
-        "end_ts timestamp_ntz, incremental boolean, metadata array<struct<name:string,value:string>>"))))
+    audit_runs(ctx, [(p.feed, p.intent, p.count) for p in plans])
     step("audit")
     adv = []
     for p in plans:
@@ -596,7 +603,7 @@ def resume_load(ctx: LoadContext, feed_key: str, run_ts: dt.datetime,
     otherwise its intent is reused. Without any recorded run, runs at ``run_ts``.
     """
     key = feed_key.strip()
-    last = ctx.state.intents.read().where(F.col("feed") == key).orderBy(F.desc_nulls_last("version"), F.desc("counter")).take(1)
+    last = _load_intents(ctx).where(F.col("feed") == key).orderBy(F.desc_nulls_last("version"), F.desc("counter")).take(1)
     ts = last[0]["run_ts"] if last else run_ts
     return run_load(ctx, key, ts, mode=last[0]["mode"] if last else None, on_step=on_step)
 

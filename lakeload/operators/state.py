@@ -29,8 +29,13 @@ STATE_SCHEMA = T.StructType([
     T.StructField("running", T.BooleanType()),
     T.StructField("version", T.LongType()),
     T.StructField("date_cursor", T.BooleanType()),
+    T.StructField("written_at", T.TimestampNTZType()),  # UTC
+    T.StructField("saved_by", T.StringType()),  # the stream batch or launcher that saved this version, if any
 ])
 
+#: The fields of a new version that a run works out; the store adds the others.
+VERSION_SCHEMA = T.StructType(STATE_SCHEMA.fields[:-2])
+
 INTENT_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()),
     T.StructField("counter", T.LongType()),
@@ -39,7 +44,8 @@ INTENT_SCHEMA = T.StructType([
     T.StructField("mode", T.StringType()),
     T.StructField("after_key", T.LongType()),
     T.StructField("upto_key", T.LongType()),
-    T.StructField("version", T.LongType()),  # of the state that the run starts from; null for stream batches
+    T.StructField("version", T.LongType()),  # of the state that the run starts from
+    T.StructField("starting_point", T.LongType()),  # the offset that the run starts from
 ])
 
 
@@ -80,6 +86,7 @@ def advance_state(state: DataFrame, runs: DataFrame) -> DataFrame:
         F.col("row_count").alias("_rows"),
         F.col("run_date").alias("_run_date"),
         (F.col("upto_key") if "upto_key" in runs.columns else F.lit(None)).cast("bigint").alias("_upto"),
+        (F.col("saved_by") if "saved_by" in runs.columns else F.lit(None)).cast("string").alias("_by"),
         F.lit(True).alias("_applied"),
     ).dropDuplicates(["feed", "counter"])
     j = state.join(r, ["feed", "counter"], "left")
@@ -102,9 +109,18 @@ def advance_state(state: DataFrame, runs: DataFrame) -> DataFrame:
     }
     if "version" in state.columns:
         out["version"] = F.when(applied, F.col("version") + 1).otherwise(F.col("version"))
+    if "saved_by" in state.columns:
+        out["saved_by"] = F.when(applied, F.col("_by")).otherwise(F.col("saved_by"))
     return j.select(*[out.get(c, F.col(c)).alias(c) for c in state.columns])
 
 
+def latest_versions(states: DataFrame) -> DataFrame:
+    """Each feed's row with the highest version; of several, the one written last. Keys are trimmed."""
+    trimmed = states.withColumn("feed", F.trim("feed"))
+    newest = F.max_by(F.struct(*states.columns), F.struct("version", F.col("written_at").isNotNull(), "written_at"))
+    return trimmed.groupBy("feed").agg(newest.alias("s")).select("s.*")
+
+
 class StateStore:
     """Versioned feed state plus the recorded intent of each run."""
 
@@ -119,18 +135,34 @@ class StateStore:
             return
         state = feed_state_table(settings)
         check_unique_feeds(state)
-        self.states.append(state)
+        self.save(state)
+
+    def save(self, versions: DataFrame) -> None:
+        """Appends new versions of feeds, stamped with the time."""
+        self.states.append(versions.withColumn("written_at", F.to_utc_timestamp(F.now(), F.current_timezone()).cast("timestamp_ntz")))
 
     def current(self) -> DataFrame:
-        s = self.states.read()
-        latest = s.groupBy("feed").agg(F.max_by(F.struct(*s.columns), "version").alias("s"))
-        return latest.select("s.*")
+        return latest_versions(self.states.read())
 
     def get(self, feed: str):
-        s = self.states.read().where(F.col("feed") == feed)
-        rows = s.orderBy(F.desc("version")).take(1)
+        rows = latest_versions(self.states.read().where(F.col("feed") == feed)).take(1)
         return rows[0] if rows else None
 
+    def compact(self) -> None:
+        """Rewrites states and intents as one file set each, keeping each feed's latest state and every intent.
+
+        The states that streams saved last stay too: a restarted stream looks for its own.
+        """
+        def keep(states: DataFrame) -> DataFrame:
+            streamed = states.where(F.col("saved_by").startswith("stream-"))
+            latest = latest_versions(states)
+            by_stream = streamed.groupBy("feed", F.regexp_replace("saved_by", "-[0-9]+$", "").alias("of")).agg(
+                F.max_by(F.struct(*states.columns), "version").alias("s")).select("s.*")
+            return latest.unionByName(by_stream).distinct()
+
+        self.states.compact(keep)
+        self.intents.compact()
+
     def intent(self, feed: str, counter: int):
         rows = (self.intents.read().where((F.col("feed") == feed) & (F.col("counter") == counter))
                 .orderBy("run_ts").take(1))
@@ -150,4 +182,4 @@ class StateStore:
         new = advance_state(cur, runs)
         changed = new.join(cur.select("feed", F.col("version").alias("_old")), "feed").where(
             F.col("version") != F.col("_old")).drop("_old")
-        self.states.append(changed)
+        self.save(changed)

@@ -118,7 +118,7 @@ def rebuild_feed_state(settings: DataFrame, messages: DataFrame, audit: DataFram
 def save_rebuilt_state(store: StateStore, rebuilt: DataFrame) -> None:
     """Append ``rebuilt`` as the newest version of each feed's state."""
     kept = store.current().select("feed", "output_folder", "table_type", "date_cursor", (F.col("version") + 1).alias("version"))
-    store.states.append(kept.join(rebuilt, "feed"))
+    store.save(kept.join(rebuilt, "feed"))
 
 
 def rebuild_feed_state_job(spark: SparkSession, folder: str) -> DataFrame:
