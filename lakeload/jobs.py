@@ -19,11 +19,15 @@ from lakeload.operators.load import (ALL_FEEDS_SCHEMA, RESULT_SCHEMA, LoadContex
                                      run_load)
 from lakeload.plans.feeds import feed_backlog
 from lakeload.operators.export import Lake, export_run, export_schema, read_csv, render_csv
+from lakeload.operators.audit_tables import AuditTables
 from lakeload.operators.batches import backfill_feed, catch_up_in_batches
 from lakeload.operators.extract import (count_rows, date_window_extract, key_quantiles, keyset_extract,
                                         offset_boundary, offset_extract, partition_bounds,
                                         snapshot_extract)
 from lakeload.functions.render import render_lines
+from lakeload.operators.rounds import run_launch_round
+from lakeload.operators.state import latest_versions
+from lakeload.operators.tables import BatchTable
 from lakeload.session import fresh_dir
 from lakeload.streaming.ingest import stream_load, stream_runs
 from lakeload.streaming.landing import (audit_counts, hourly_counts, stream_audit_counts, stream_dedup,
@@ -350,3 +354,51 @@ STREAM_HOURLY_COUNTS_SQL = """
 SELECT upper(trim(unit_code)) AS unit, date_trunc('hour', sent_at) AS hour_start, count(*) AS n_rows
 FROM plant_messages WHERE sent_at IS NOT NULL GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- state and audit tables
+
+COMPACTED_STATE = ["feed", "version", "written_at", "counter", "starting_point", "from_date", "high_key", "running"]
+
+
+def compact_state_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads states, intents and audit rows into tables of their own and compacts these; the states that are left."""
+    work = fresh_dir(spark, "state-tables")
+    tables = {}
+    for name in ("state_log", "run_intents", "load_audit"):
+        rows = read_table(spark, tables_dir, name)
+        tables[name] = BatchTable(spark, f"{work}/{name}", rows.schema)
+        tables[name].append(rows)
+    tables["state_log"].compact(latest_versions)
+    tables["run_intents"].compact()
+    tables["load_audit"].compact()
+    return tables["state_log"].read().select(*COMPACTED_STATE)
+
+
+COMPACT_STATE_TABLES_SQL = """
+SELECT trim(feed) AS feed, version, written_at, counter, starting_point, from_date, high_key, running FROM state_log
+QUALIFY row_number() OVER (PARTITION BY trim(feed) ORDER BY version DESC, written_at DESC) = 1
+"""
+
+
+def deliver_audit_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every audit row in its feed's own audit table; the rows of all these tables."""
+    audit, intents, settings = (read_table(spark, tables_dir, name) for name in ("load_audit", "run_intents", SETTINGS_TABLE))
+    tables = AuditTables(spark, fresh_dir(spark, "audit-tables"), audit.schema)
+    tables.deliver(audit, intents, settings)
+    return tables.read().select("audit_dataset", "audit_table", "feed", "filename", "start_date", "end_date")
+
+
+DELIVER_AUDIT_ROWS_SQL = """
+WITH i AS (SELECT DISTINCT trim(feed) AS feed, filename FROM run_intents)
+SELECT s.audit_dataset, s.audit_table, i.feed, a.filename, a.start_date, a.end_date
+FROM load_audit a JOIN i USING (filename) JOIN feed_settings s ON trim(s.feed) = i.feed
+QUALIFY row_number() OVER (PARTITION BY i.feed, a.filename ORDER BY a.end_date DESC NULLS LAST, a.load_date_time DESC) = 1
+"""
+
+
+def run_launch_round_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One launcher round at RUN_TS: the feeds that were due in each folder, and how their loads went."""
+    ctx = load_context(spark, tables_dir, "launch-round")
+    return spark.createDataFrame(run_launch_round(ctx, RUN_TS), (
+        "output_folder string, feed string, counter bigint, status string, row_count bigint, new_counter bigint"))

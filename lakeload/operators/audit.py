@@ -172,5 +172,11 @@ class AuditLog:
             fresh.unpersist()
             new.unpersist()
 
+    def set_aside(self, filenames: DataFrame, aside: BatchTable) -> None:
+        """Moves the rows of the given (distinct) file names to another table."""
+        gone = self.read().join(filenames, "filename", "left_semi")
+        aside.append(gone.join(aside.read().select("filename", "end_date"), ["filename", "end_date"], "left_anti"))
+        self.table.compact(lambda rows: rows.join(filenames, "filename", "left_anti"))
+
     def has(self, filename: str) -> bool:
         return bool(self.read().where(F.col("filename") == filename).limit(1).count())

@@ -56,7 +56,7 @@ ALL_FEEDS_SCHEMA = T.StructType([
 ])
 
 # Runs with intents that a plain load neither repeats nor reports as its own.
-OTHER_RUNS = ("repair",)
+OTHER_RUNS = ("repair", "backfill")
 
 STEPS = ("intent", "data", "sidecar", "audit", "state")
 
@@ -484,10 +484,11 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
         counter = int(st["counter"])
         done = [it for (k, c, _), it in intents.items()
                 if k == feed.key and c < counter and it["run_ts"] == run_ts]
+        if done and audits is None:
+            audits = {r["filename"]: r for r in ctx.audit.read().where(F.col("filename").isin(
+                *[it["filename"] for it in intents.values()])).collect()}
+        done = [it for it in done if it["filename"] in audits]  # a run that was rolled back has no audit row
         if done:
-            if audits is None:
-                audits = {r["filename"]: r for r in ctx.audit.read().where(F.col("filename").isin(
-                    *[it["filename"] for it in intents.values()])).collect()}
             results[feed.key] = _completed(feed, done[0], audits)
             continue
         m = mode or feed.mode

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.operators.export import create_new_text, hadoop_path, path_exists, read_small_text
+from lakeload.operators.export import create_new_text, hadoop_path, path_exists, read_small_text, write_small_text
 
 #: Last line of a complete switch file.
 END = "."
@@ -66,8 +66,22 @@ class BatchTable:
 
     def append(self, df: DataFrame) -> None:
         """Adds the rows of ``df`` as one batch; columns it lacks are null."""
-        name = f"batch-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        self._write(df, name)
+        self._write(df, self._new_name())
+
+    def adopt(self, folder: str) -> None:
+        """Makes a folder of Parquet files with the table's columns its newest batch; nothing if there is no such folder."""
+        src, fs = hadoop_path(self.spark, folder)
+        if not fs.exists(src):
+            return
+        batch = f"{self.path}/{self._new_name()}"
+        dst, _ = hadoop_path(self.spark, batch)
+        fs.mkdirs(dst.getParent())
+        if not fs.rename(src, dst):
+            raise OSError(f"could not move {folder} to {self.path}")
+        write_small_text(self.spark, f"{batch}/_SUCCESS", "")
+
+    def _new_name(self) -> str:
+        return f"batch-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
     def _write(self, df: DataFrame, name: str) -> None:
         columns = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields]

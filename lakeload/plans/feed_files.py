@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.feed import date_cursor
-from lakeload.functions.render import LINE_SEP
+from lakeload.functions.render import line_key
 from lakeload.operators.state import StateStore
 from lakeload.session import fresh_dir
 from lakeload.sources.tables import MESSAGES_TABLE, SETTINGS_TABLE, read_table
@@ -24,12 +24,6 @@ def _path_fields(path: Column) -> list[Column]:
             part(4).try_cast("bigint").alias("run")]
 
 
-def line_key(value: Column) -> Column:
-    """The text before a line's first separator, if it is a bigint."""
-    first = F.split(value, LINE_SEP, 2).getItem(0)
-    return F.when(first.rlike(r"^-?[0-9]+$"), first.try_cast("bigint"))
-
-
 def _feed_prefix() -> Column:
     return F.concat("root", "output_folder")
 

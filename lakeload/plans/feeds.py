@@ -125,18 +125,23 @@ LAUNCH_FOLDER = "CAST/"
 MAX_RUNNING = 10
 
 
-def launch_round(settings: DataFrame, folder: str, max_running: int = MAX_RUNNING) -> DataFrame:
-    """The feeds of ``folder`` to start next: lowest counter above 1, up to ``max_running`` running."""
-    lag = lagging_feeds(settings.where(F.col("output_folder") == folder))
+def due_feeds(settings: DataFrame, max_running: int = MAX_RUNNING) -> DataFrame:
+    """Per folder, the feeds to start next: lowest counter above 1, up to ``max_running`` running."""
+    lag = lagging_feeds(settings)
     cand = lag.where(~F.coalesce(F.col("running"), F.lit(False)))
-    w = Window.orderBy("feed")
+    w = Window.partitionBy("output_folder").orderBy("feed")
     return cand.select(
-        "feed", "counter", F.row_number().over(w).cast("int").alias("launch_order"),
+        "output_folder", "feed", "counter", F.row_number().over(w).cast("int").alias("launch_order"),
         "running_in_folder",
     ).where(F.col("launch_order") <= F.greatest(F.lit(max_running) - F.col("running_in_folder"), F.lit(0))
             ).drop("running_in_folder")
 
 
+def launch_round(settings: DataFrame, folder: str, max_running: int = MAX_RUNNING) -> DataFrame:
+    """The feeds of ``folder`` to start next."""
+    return due_feeds(settings.where(F.col("output_folder") == folder), max_running).drop("output_folder")
+
+
 LAUNCH_ROUND_SQL = f"""
 WITH started AS (SELECT * FROM feed_settings WHERE counter > 1 AND output_folder = '{LAUNCH_FOLDER}'),
      f AS (SELECT min(counter) AS m, count(*) FILTER (WHERE coalesce(running, false)) AS r FROM started),
