@@ -59,6 +59,7 @@ class TokenCounter:
             new = set().union(*split)
         new = list(new)
         self.known.update(zip(new, map(len, self.model.encode(new, num_threads=1)), strict=True))
+        self.known[""] = 1  # a last space on its own
         return [sum(map(self.known.__getitem__, s)) for s in split]
 
     @staticmethod

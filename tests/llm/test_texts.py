@@ -69,6 +69,14 @@ def test_spliced_chunks_equal_one_encoding(model_file, alphabet):
         assert counter.count([text]) == [len(counter.model.encode(text))], text
 
 
+def test_spaces_at_both_ends(model_file):
+    with open(model_file, "rb") as f:
+        counter = TokenCounter(f.read())
+    rng = random.Random(13)
+    texts = [" " * rng.randint(0, 3) + "".join(rng.choices("abC é. \n", k=rng.randint(0, 12))) + " " * rng.randint(0, 3) for _ in range(2000)]
+    assert counter.count(texts) == list(map(len, counter.model.encode(texts)))
+
+
 def test_every_near_pair_shares_a_table():
     masks, rng = covering_masks(4), random.Random(5)
     assert len(masks) == 31
