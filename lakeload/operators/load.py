@@ -199,7 +199,8 @@ def _stats(ctx: LoadContext, plans: list[_Plan]) -> dict:
         aggs = [F.count(F.lit(1)).alias("_n")]
         for kc in key_cols:
             aggs += [F.count(F.col(kc)).alias(f"_nn_{kc}"), F.max(F.col(kc)).alias(f"_mx_{kc}")]
-        for r in base.groupBy(*group).agg(*aggs).collect():
+        rows = ctx.catalog.only([p.feed.table_name for p in ps]) if tcol else base
+        for r in rows.groupBy(*group).agg(*aggs).collect():
             out[(sid, r["_t"])] = r.asDict()
     return {"by_source": by_source, "sources": sources, "values": out}
 
@@ -230,6 +231,7 @@ def _plan_runs(ctx: LoadContext, plans: list[_Plan], stats: dict, rejected: list
             if 0 < s and p.count > 0:
                 offset.append(p)
         keep.append(p)
+    offset = _without_saved_boundary(ctx, offset, stats)
     # Boundary keys: one grouped search per layer of feeds with distinct tables.
     while offset:
         layer, rest, seen = [], [], set()
@@ -244,7 +246,8 @@ def _plan_runs(ctx: LoadContext, plans: list[_Plan], stats: dict, rejected: list
             base, tcol = stats["sources"][sid]
             uptos = {_tag(ctx, p): p.intent["upto_key"] for p in ps}
             g = F.upper(F.col(tcol)) if tcol else F.lit("")
-            scoped = base.select(g.alias("_t"), F.col(kc).alias("_k")).where(F.col("_t").isin(*uptos))
+            own = ctx.catalog.only([p.feed.table_name for p in ps]) if tcol else base
+            scoped = own.select(g.alias("_t"), F.col(kc).alias("_k"))
             lim = ctx.spark.createDataFrame(list(uptos.items()), f"_t string, _u {base.schema[kc].dataType.simpleString()}")
             scoped = scoped.join(F.broadcast(lim), "_t").where(F.col("_k") <= F.col("_u"))
             ranks = {_tag(ctx, p): int(p.state["starting_point"]) + 1 for p in ps}
@@ -260,6 +263,43 @@ def _plan_runs(ctx: LoadContext, plans: list[_Plan], stats: dict, rejected: list
     return keep
 
 
+def _without_saved_boundary(ctx: LoadContext, plans: list[_Plan], stats: dict) -> list[_Plan]:
+    """Takes the saved high key as boundary wherever exactly the loaded rows lie up to it; returns the other runs.
+
+    That is the usual case. One count of keys then replaces the rank search.
+    """
+    by_key: dict = {}
+    for p in plans:
+        if p.state["high_key"] is not None:
+            by_key.setdefault((_sid(stats, p), p.key_col), []).append(p)
+    fits = set()
+    for (sid, kc), ps in by_key.items():
+        base, tcol = stats["sources"][sid]
+        if not isinstance(base.schema[kc].dataType, T.IntegralType):
+            continue
+        high = F.broadcast(ctx.spark.createDataFrame([(p.index, _tag(ctx, p), p.state["high_key"]) for p in ps], "_r int, _t string, _h bigint"))
+        own = ctx.catalog.only([p.feed.table_name for p in ps]) if tcol else base
+        found = own.select((F.upper(tcol) if tcol else F.lit("")).alias("_t"), F.col(kc).alias("_k")).join(high, "_t").where("_k <= _h")
+        loaded = {r["_r"]: r["n"] for r in found.groupBy("_r").agg(F.count("*").alias("n")).collect()}
+        for p in ps:
+            if loaded.get(p.index, 0) == int(p.state["starting_point"]):
+                p.boundary, p.include_boundary = p.state["high_key"], False
+                fits.add(p.index)
+    return [p for p in plans if p.index not in fits]
+
+
+def _bounds(base: DataFrame, ps: list[_Plan], zone: str) -> Column:
+    """What all rows of the runs have in common, as a filter that reaches the scan: the widest key or time bounds."""
+    if all(p.mode == "offset" and p.boundary is not None for p in ps) and len({p.key_col for p in ps}) == 1:
+        k = F.col(ps[0].key_col)
+        return (k >= F.lit(min(p.boundary for p in ps))) & (k <= F.lit(max(p.intent["upto_key"] for p in ps)))
+    if all(p.mode == "date" for p in ps) and len({p.ts_col for p in ps}) == 1 and isinstance(base.schema[ps[0].ts_col].dataType, T.TimestampNTZType):
+        windows = [window_bounds(p.state["from_date"], p.intent["run_ts"], zone) for p in ps]
+        ts = F.col(ps[0].ts_col)
+        return (ts >= ntz_literal(min(lo for lo, _ in windows))) & (ts < ntz_literal(max(hi for _, hi in windows)))
+    return F.lit(True)
+
+
 def _tag(ctx: LoadContext, p: _Plan) -> str:
     """The value naming the feed's table within its source ("" for a table of its own)."""
     return p.feed.table_name.strip().upper() if ctx.catalog.source_of(p.feed.table_name)[1] else ""
@@ -301,6 +341,7 @@ def _lines_for_source(ctx: LoadContext, base: DataFrame, tcol: str | None, ps: l
         f"_r int, _t string, _mode string, _kc string, _tc string, _upto {key_type}, _b {key_type}, "
         "_incl boolean, _cnt bigint, _lo timestamp_ntz, _hi timestamp_ntz")
     plan = ctx.spark.createDataFrame(rows, plan_schema)
+    base = (ctx.catalog.only([p.feed.table_name for p in ps]) if tcol else base).where(_bounds(base, ps, ctx.zone))
     if tcol:
         # the plan table has one row per run: a proven size bound for the broadcast
         j = base.withColumn("_t", F.upper(F.col(tcol))).join(F.broadcast(plan), "_t")
@@ -425,6 +466,8 @@ def _feed_rows(ctx: LoadContext, p: _Plan) -> DataFrame:
         return scope
     if p.include_boundary:
         return scope.where(k >= F.lit(p.boundary))
+    if p.ties is None:
+        return scope.where(k > F.lit(p.boundary))
     need, t = p.ties
     return scope.where(k > F.lit(p.boundary)).unionByName(
         _take_any(rows.where(k == F.lit(p.boundary)), need, t))
@@ -459,6 +502,7 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
     """
     step = on_step or (lambda name: None)
     spark = ctx.spark
+    ctx.catalog.refresh()
     feeds = resolved if resolved is not None else _read_feeds(ctx, keys)
     wanted = [f.key for f, _ in feeds]
     cur = {r["feed"]: r for r in ctx.state.current().where(F.col("feed").isin(*wanted)).collect()}

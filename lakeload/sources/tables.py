@@ -24,9 +24,10 @@ class SourceCatalog:
 
     ``tables`` maps upper-case table names to their own DataFrames. Every
     other table is read from ``shared``, a table of many same-shaped interface
-    tables told apart by ``shared_column`` (compared ignoring case). At scale
-    the shared table should be stored partitioned by that column, so that a
-    feed's filter prunes the scan to its own files.
+    tables told apart by ``shared_column`` (compared ignoring case). The
+    spellings that occur are looked up once, so that a feed's filter compares
+    the column itself and reaches the scan. At scale the shared table should be
+    stored partitioned by that column; the filter then prunes whole folders.
     """
 
     def __init__(self, tables: dict[str, DataFrame], shared: DataFrame | None = None,
@@ -37,6 +38,7 @@ class SourceCatalog:
 
         self._sources = {k: (v, None) for k, v in self.tables.items()}
         self._shared = (shared, shared_column)
+        self._spellings: dict[str, list[str]] | None = None
 
     def source_of(self, table_name: str):
         """(DataFrame holding the table, column naming the table or None when it is its own)."""
@@ -47,11 +49,23 @@ class SourceCatalog:
             raise KeyError(f"no source table {table_name!r}")
         return self._shared
 
+    def refresh(self) -> None:
+        """Forgets the spellings, for tables that have appeared since."""
+        self._spellings = None
+
+    def only(self, table_names: list[str]) -> DataFrame:
+        """The shared source's rows of the given tables."""
+        if self._spellings is None:
+            self._spellings = {}
+            for (name,) in self.shared.select(self.shared_column).distinct().collect():  # one row per table
+                self._spellings.setdefault((name or "").upper(), []).append(name)
+        names = sorted({s for t in table_names for s in self._spellings.get(t.strip().upper(), [])})
+        column = F.col(self.shared_column)
+        return self.shared.where(column.isin(*names) if names else F.lit(False))
+
     def rows(self, table_name: str) -> DataFrame:
         base, col = self.source_of(table_name)
-        if col is None:
-            return base
-        return base.where(F.upper(F.col(col)) == table_name.strip().upper())
+        return base if col is None else self.only([table_name])
 
 
 # The project's own tables: settings, the shared interface table and the
