@@ -32,45 +32,47 @@ TASK_TURNS = 1 << 14
 TOTALS = ("leaves", "saved")
 
 
-def _running(rows: DataFrame, total, value: Column, join, name: str) -> DataFrame:
-    """Adds ``name``: ``total`` of ``value`` over a conversation's turns up to each row.
+def _running(rows: DataFrame, total, values: dict[str, Column], join) -> DataFrame:
+    """Adds ``total`` of each of the ``values`` over a conversation's turns up to each row, under its name.
 
     Conversations may lie in several stretches; only those (two per stretch at
     most) need the totals of the stretches before.
     """
-    rows = rows.withColumn(name, value)
+    rows = rows.withColumns(values)
     every, ahead = Window.partitionBy("conv_id"), Window.partitionBy("conv_id").orderBy("stretch")
-    carried = rows.groupBy("conv_id", "stretch").agg(total(name).alias("own")).select(
-        "conv_id", "stretch", F.count("*").over(every).alias("stretches"),
-        F.coalesce(total("own").over(ahead.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("carried"),
+    before = ahead.rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy("conv_id", "stretch").agg(*(total(name).alias(f"own_{name}") for name in values)).select(
+        "conv_id", "stretch", F.count("*").over(every).alias("stretches"), *(total(f"own_{name}").over(before).alias(f"carried_{name}") for name in values),
     ).where("stretches > 1").drop("stretches")
     inside = Window.partitionBy("conv_id", "stretch").orderBy(F.col("turn").asc_nulls_first(), "said", "tie")
-    upto = total(name).over(inside.rowsBetween(Window.unboundedPreceding, 0))
-    return rows.join(F.broadcast(carried), ["conv_id", "stretch"], "left").withColumn(
-        name, join(upto, F.coalesce("carried", F.lit(0)))).drop("carried")
+    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
+    return rows.join(F.broadcast(carried), ["conv_id", "stretch"], "left").withColumns(
+        {name: join(total(name).over(upto), F.coalesce(f"carried_{name}", F.lit(0))) for name in values}).select(rows.columns)
 
 
 def conversation_steps(turns: DataFrame) -> DataFrame:
     """Every turn with its ``depth`` (from 1) in its conversation, its ``node`` and that node's ``parent``.
 
-    Also ``size``, the UTF-8 bytes of its text. Turns are in order of ``turn``, null first; equal ones
-    by what they say.
+    Also ``turns``, the number of turns from this one to the last, and
+    ``size``, the UTF-8 bytes of its text. Turns are in order of ``turn``, null
+    first; equal ones by what they say.
     """
     said = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
-    rows = turns.where("conv_id IS NOT NULL").select(
+    rows = stored(turns.where("conv_id IS NOT NULL").select(
         "conv_id", "turn", F.md5(F.concat(F.length(said("role")).cast("string"), F.lit(":"), said("role"), said("text")).cast("binary")).alias("said"),
-        F.octet_length(said("text")).cast("bigint").alias("size"), F.monotonically_increasing_id().alias("tie"))
+        F.octet_length(said("text")).cast("bigint").alias("size"), F.monotonically_increasing_id().alias("tie")), "said")
     # stretches of about equal length, whatever the length of a conversation
     placed = stored(rows.repartitionByRange("conv_id", F.col("turn").asc_nulls_first(), "said", "tie")
                     .withColumn("stretch", F.spark_partition_id()), "turns")
-    numbered = _running(placed, F.sum, F.lit(1).cast("bigint"), lambda a, b: a + b, "depth")
+    numbered = stored(_running(placed, F.sum, {"depth": F.lit(1).cast("bigint")}, lambda a, b: a + b), "numbered-turns")
+    keys = {key: F.xxhash64(F.lit(key), "depth", "said") for key in ("a", "b")}
     xor = lambda a, b: a.bitwiseXOR(b)
-    for key in ("a", "b"):
-        numbered = numbered.withColumn(f"own_{key}", F.xxhash64(F.lit(key), "depth", "said"))
-        numbered = _running(numbered, F.bit_xor, F.col(f"own_{key}"), xor, key).withColumn(
-            f"up_{key}", xor(F.col(key), F.col(f"own_{key}")))
+    hashed = _running(numbered, F.bit_xor, keys, xor)
     name = lambda a, b: F.concat_ws("-", F.hex(a), F.hex(b))
-    return numbered.select("conv_id", "depth", name("a", "b").alias("node"), name("up_a", "up_b").alias("parent"), "size")
+    lengths = numbered.groupBy("conv_id").agg(F.max("depth").alias("length"))
+    return hashed.join(lengths, "conv_id").select(
+        "conv_id", "depth", (F.col("length") - F.col("depth") + 1).alias("turns"), name(F.col("a"), F.col("b")).alias("node"),
+        name(*(xor(F.col(key), own) for key, own in keys.items())).alias("parent"), "size")
 
 
 def subtree_totals(parents: list[int], values: np.ndarray) -> np.ndarray:
@@ -200,13 +202,14 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None, task_t
     Other columns are not read.
     """
     steps = stored(conversation_steps(turns), "steps")
-    lengths = steps.groupBy("conv_id").agg(F.max("depth").alias("length"))
-    everyone = lengths.select("conv_id") if conversations is None else lengths.select("conv_id").union(
-        conversations.where("conv_id IS NOT NULL").select("conv_id")).distinct()
-    rest = steps.join(lengths, "conv_id").withColumn("turns", F.col("length") - F.col("depth") + 1)
-    ends = rest.where("turns = 1").select("node", "conv_id").unionByName(
-        everyone.join(lengths, "conv_id", "left_anti").select(F.lit(ROOT).alias("node"), "conv_id"))
-    seen = stored(rest.groupBy("node").agg(
+    talks = steps.where("depth = 1").select("conv_id")
+    silent = None if conversations is None else stored(
+        conversations.where("conv_id IS NOT NULL").select("conv_id").distinct().join(talks, "conv_id", "left_anti"), "silent")
+    everyone = talks if silent is None else talks.unionByName(silent)
+    ends = steps.where("turns = 1").select("node", "conv_id")
+    if silent is not None:
+        ends = ends.unionByName(silent.select(F.lit(ROOT).alias("node"), "conv_id"))
+    seen = stored(steps.groupBy("node").agg(
         F.min("conv_id").alias("conv_id"), F.min("depth").alias("depth"), F.min("parent").alias("parent"), F.count("*").alias("n_convs"),
         F.sum("turns").alias("turns"), F.min("size").alias("size")), "nodes")
     children = seen.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
