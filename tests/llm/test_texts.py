@@ -267,6 +267,19 @@ def test_short_quotes_and_short_items_leak(spark, words):
     assert len(found) > 40 and all(x == [(1, 0)] for x in found.values())
 
 
+def test_text_common_to_many_items_leaks_none(spark, words):
+    # a made-up instruction that begins nearly all items
+    rng = random.Random(12)
+    instruction = "Read the following question with care, then choose the one answer that fits it best. Question:"
+    own = {i: " ".join(rng.choices(words, k=4 if i % 2 else 30)) for i in range(1000)}
+    benchmark = spark.createDataFrame([*((i, f"{instruction} {t}") for i, t in own.items()), (1000, own[2] + " " + own[4]), (1001, f"{instruction} {own[6]}")],
+                                      "item_id bigint, text string")
+    rows = [(i, f"{rng.choice(words)} {instruction} {own[i] if i < 40 else rng.choice(words)}, as they say") for i in range(200)]
+    found = {r.doc_id: {x.item_id for x in r.leaks} for r in match_benchmark(spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark).collect()}
+    also = {2: {1000}, 4: {1000}, 6: {1001}}
+    assert found == {i: {i} | also.get(i, set()) if i < 40 else set() for i in range(200)}
+
+
 def test_toxicity_of_a_rare_language(words):
     # made-up insults: one language has few texts and insults of its own
     rng = random.Random(11)
