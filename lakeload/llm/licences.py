@@ -1,18 +1,20 @@
 """Recognise software and content licences in texts by their sentences.
 
 A text is read as words alone: in lower case, without punctuation, line breaks
-and comment marks, so that a notice reads the same however it is wrapped. A
-licence is found where the words hold the sentences of one of its rules in
-order. Works row by row in Spark SQL expressions, without a shuffle.
+and comment marks, so that a notice reads the same however it is wrapped. One
+pass turns the known sentences into a short sequence of identifiers, on which
+the licence rules are matched. Works row by row in Spark SQL expressions,
+without a shuffle.
 """
 
 from __future__ import annotations
 
 import re
 from functools import reduce
+from itertools import groupby
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.sources.tables import read_table
@@ -29,9 +31,6 @@ FSF = "as published by the Free Software Foundation"
 #: Known licence sentences, or the parts of them that tell a licence, by identifier.
 SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0",
-    "apache-header-1": 'Licensed under the Apache License, Version 2.0 (the "License")',
-    "apache-header-2": "you may not use this file except in compliance with the License",
-    "apache-header-3": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     "mit-notice": "Released under the MIT License",
     "mit-notice-2": "Licensed under the MIT License",
     "mit-title": "The MIT License (MIT)",
@@ -67,10 +66,9 @@ SENTENCES = {
     **{f"CC-{k}-{v}-name": f"Creative Commons {name} {v}" for k, name, v in CC},
 }
 
-#: Licence rules: the sentences that must follow one another in a text.
+#: Licence rules: the known sentences that must follow one another in a text.
 RULES = [
     ("Apache-2.0", ["apache-notice"]),
-    ("Apache-2.0", ["apache-header-1", "apache-header-2", "apache-header-3"]),
     ("MIT", ["mit-notice"]),
     ("MIT", ["mit-notice-2"]),
     ("MIT", ["mit-grant", "mit-condition"]),
@@ -86,37 +84,61 @@ RULES = [
     *((f"CC-{k}-{v}", [f"CC-{k}-{v}{form}"]) for k, _, v in CC for form in ("", "-name")),
 ]
 
-#: What may stand between two sentences of a rule.
-GAP = " (?:.* )?"
+#: Words before a sentence that turn it round.
+NEGATIONS = ["not", "never", "isn t", "not be", "no longer"]
+#: A line that names licences by their identifiers.
+TAG = r"spdx-license-identifier:[ \t]*([a-z0-9.+() -]+)"
 
 
 def _normal(text: str) -> str:
     return re.sub(r"[^a-z0-9]+", " ", text.lower()).strip()
 
 
+def _any_of(known: list[str]) -> str:
+    """A pattern for the longest of the known sentences that begins at a space; sentences with the same first word share it."""
+    firsts = []
+    for first, group in groupby(sorted(known), key=lambda k: k.split()[0]):
+        rests = sorted((k[len(first):] for k in group), key=len, reverse=True)
+        firsts.append(f"{first}(?:{'|'.join(rests)})")
+    return f"{''.join(f'(?<! {n})' for n in NEGATIONS)} (?:{'|'.join(firsts)})(?= )"
+
+
 def find_licences(docs: DataFrame, sentences: dict[str, str] | None = None,
                   rules: list[tuple[str, list[str]]] | None = None) -> DataFrame:
     """doc_id and ``licences``, the sorted names of the licences found in the text.
 
     Every row of ``docs`` gives a row; a null or empty text has no licences,
-    and no other column is read. Other text between the sentences of a rule
-    doesn't break it. A rule that begins a longer one of another licence counts
-    only where the text doesn't go on like the longer one.
+    and no other column is read. Unknown text between the sentences of a rule
+    doesn't break it, another known sentence does. A rule that begins a longer
+    one of another licence counts only where the text doesn't go on like the
+    longer one. A sentence after "not" or the like doesn't count. Lines with an
+    SPDX identifier count for each licence of the rules that they name.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
-    runs = [(name, GAP.join(_normal(sentences[s]) for s in rule)) for name, rule in rules]
+    used = sorted({s for _, rule in rules for s in rule})
+    codes = {_normal(sentences[s]): s for s in used}
+    code_of = F.create_map(*[F.lit(x) for pair in codes.items() for x in pair])
+    runs = [(name, "".join(f"{codes[_normal(sentences[s])]} " for s in rule)) for name, rule in rules]
     hits = []
     for name, run in runs:
-        longer = [other[len(run):] for licence, other in runs if licence != name and other.startswith(run + " ")]
-        hits.append(F.when(F.col("words").rlike(f" {run}" + "".join(f"(?!{rest} )" for rest in longer) + " "), F.lit(name)))
-    # Every rule has a longest word; a text with none of these words matches no rule and isn't read further.
-    marks = sorted({max((w for s in rule for w in _normal(sentences[s]).split()), key=len) for _, rule in rules})
+        longer = [re.escape(other[len(run):]) for licence, other in runs if licence != name and other.startswith(run)]
+        hits.append(F.when(F.col("codes").rlike(f" {re.escape(run)}" + "".join(f"(?!{rest})" for rest in longer)), F.lit(name)))
+    names = {form: name for name, _ in rules for form in (name.lower(), f"{name.lower()}-only")}
+    names |= {f"{name.lower()}+": f"{name}-or-later" for name, _ in rules if f"{name.lower()}-or-later" in names}
+    name_of = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    tags = F.regexp_extract_all("text", F.lit(TAG), F.lit(1))
+    named = F.transform(F.split(F.array_join(tags, " "), "[() ]+"), lambda t: F.try_element_at(name_of, t))
+    # Every sentence has a longest word; a text with none of these words matches no rule and isn't read further.
+    marks = sorted({max(known.split(), key=len) for known in codes} | {"spdx-license-identifier"})
     lower = F.lower("text")
     text = F.when(reduce(or_, (lower.contains(w) for w in marks)), lower).otherwise("")
+    words = F.concat(F.lit(" "), F.regexp_replace("text", "[^a-z0-9]+", " "), F.lit(" "))
+    known = F.transform(F.regexp_extract_all(words, F.lit(_any_of(list(codes))), F.lit(0)), lambda m: F.element_at(code_of, F.trim(m)))
     read = docs.select("doc_id", text.alias("text")).select(
-        "doc_id", F.concat(F.lit(" "), F.regexp_replace("text", "[^a-z0-9]+", " "), F.lit(" ")).alias("words"))
-    found = F.when(F.length("words") > 2, F.array_sort(F.array_distinct(F.array_compact(F.array(*hits)))))
-    return read.select("doc_id", F.coalesce(found, F.array().cast("array<string>")).alias("licences"))
+        "doc_id", F.when(F.col("text") != "", F.concat(F.lit(" "), F.array_join(known, " "), F.lit(" "))).alias("codes"),
+        F.when(F.contains("text", F.lit("spdx-license-identifier")), named).otherwise(F.array().cast("array<string>")).alias("named"))
+    found = F.array_sort(F.array_distinct(F.array_compact(F.concat(F.array(*hits), "named"))))
+    return read.select("doc_id", found.alias("licences"))
 
 
 def licence_scan_job(spark: SparkSession, folder: str) -> DataFrame:

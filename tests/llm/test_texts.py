@@ -236,6 +236,22 @@ def test_official_licence_notices(spark):
     assert len(found) == len(rows) and [(r.doc_id, r.licences) for r in found if r.licences != [r.doc_id]] == []
 
 
+def test_licence_sequences(spark):
+    bsd3 = NOTICES["BSD-3-Clause"]
+    texts = {
+        f"{BSD_NOTICE}\n{bsd3}": ["BSD-2-Clause", "BSD-3-Clause"],
+        f"{bsd3}\n{BSD_NOTICE}": ["BSD-2-Clause", "BSD-3-Clause"],
+        f"{BSD_NOTICE}\n" * 3000: ["BSD-2-Clause"],
+        "This is not released under the MIT License.": [],
+        "Not for sale. Released under the MIT License.": ["MIT"],
+        "// SPDX-License-Identifier: (Apache-2.0 OR MIT)\nint x;": ["Apache-2.0", "MIT"],
+        "# SPDX-License-Identifier: GPL-2.0+\n# SPDX-License-Identifier: GPL-3.0-only": ["GPL-2.0-or-later", "GPL-3.0"],
+        "SPDX-License-Identifier: Unheard-Of-1.0": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.licences for r in find_licences(docs).orderBy("doc_id").collect()] == list(texts.values())
+
+
 LONG = "A paragraph of the article that is long enough to outweigh everything else on the page. " * 12
 
 
