@@ -63,10 +63,11 @@ def copies_by_source(docs: DataFrame, seed: int = 7, max_repeats: int = 3) -> Da
     but add nothing. The same rows and ``seed`` give the same mix.
 
     A source is walked from its shortest to its longest document, so that every
-    stretch of it carries its share of words and the sum of the copies keeps
-    near the target. To order a source of any size, its rows are dealt to
-    stretches by size class and salt; counts per stretch give each one its
-    starting rank, and only ranks inside a stretch need sorting.
+    stretch of it carries its share of words. Its longest documents, which hold
+    half of its words, are drawn first: one of them can move the total, so the
+    rate of the others makes up for what they took too much or too little. To order a source of any size,
+    its rows are dealt to stretches by size class and salt; counts per stretch
+    give each one its starting rank, and only ranks inside a stretch need sorting.
     """
     sized = stored(
         docs.select(
@@ -79,17 +80,31 @@ def copies_by_source(docs: DataFrame, seed: int = 7, max_repeats: int = 3) -> Da
     sources = source_weights(stretches.groupBy("source").agg(F.sum("words").alias("source_size")))
     targets = source_targets(sources, max_repeats).withColumn(
         "offset", F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / (1 << 30))
-    ahead = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    starts = stretches.select("source", "stretch", F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("start"))
-    plan = starts.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))).select(
-        F.col("s.source").alias("of"), F.col("s.stretch").alias("at"), "start", "source_size", "target", "offset")
+    longer = Window.partitionBy("of").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = Window.partitionBy("of", "long").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    plan = stored(
+        stretches.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))).select(
+            F.col("s.source").alias("of"), F.col("s.stretch").alias("at"), "n", "words", "source_size", "target", "offset")
+        .withColumn("long", F.coalesce(F.sum("words").over(longer), F.lit(0)) * 2 < F.col("source_size"))
+        .withColumn("start", F.coalesce(F.sum("n").over(ahead), F.lit(0)))
+        .withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)), "mix-plan")
+    first = _drawn(dealt, plan.where("long"))
+    taken = first.groupBy(F.col("source").alias("taker")).agg(F.sum(F.col("copies") * F.col("size")).alias("taken"))
+    others = plan.where("NOT long").withColumn("left", F.sum("words").over(Window.partitionBy("of"))).join(
+        taken, F.col("of").eqNullSafe(F.col("taker")), "left")
+    missing = (F.col("target") - F.coalesce("taken", F.lit(0))) / F.col("left")
+    fitted = F.when(F.col("left") > 0, F.greatest(F.lit(0.0), F.least(F.lit(float(max_repeats)), missing))).otherwise(F.col("rate"))
+    return first.unionByName(_drawn(dealt, others.withColumn("rate", fitted)))
+
+
+def _drawn(dealt: DataFrame, plan: DataFrame) -> DataFrame:
+    """The copies of the rows in the plan's stretches: one for each whole number that the sum of the rates crosses."""
     inside = Window.partitionBy("source", "stretch").orderBy("size", "mark", "doc_id")
     ranked = dealt.withColumn("rank", F.row_number().over(inside)).join(
         plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("stretch") == F.col("at")))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    upto = (F.col("start") + F.col("rank")) * rate + F.col("offset")
-    copies = F.floor(upto) - F.floor((F.col("start") + F.col("rank") - 1) * rate + F.col("offset"))
-    return ranked.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), "mark")
+    upto = F.floor((F.col("start") + F.col("rank")) * F.col("rate") + F.col("offset"))
+    before = F.floor((F.col("start") + F.col("rank") - 1) * F.col("rate") + F.col("offset"))
+    return ranked.select("doc_id", "source", "size", "source_size", "target", (upto - before).alias("copies"), "mark")
 
 
 def mix_documents(docs: DataFrame, seed: int = 7, max_repeats: int = 3) -> DataFrame:

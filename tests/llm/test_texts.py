@@ -124,7 +124,7 @@ def test_mix_keeps_to_targets(spark, odd, empty):
     rows = copies_by_source(docs).collect()
     for source in ("a", "b", "c", None):
         own = [r for r in rows if r.source == source]
-        assert abs(sum(r.copies * r["size"] for r in own) - own[0].target) <= 0.02 * own[0].target
+        assert abs(sum(r.copies * r["size"] for r in own) - own[0].target) <= 0.01 * own[0].target
         assert all(r.copies <= 3 and r.target <= 3 * r.source_size for r in own)
     assert abs(sum({r.source: r.target for r in rows}.values()) - sum(r["size"] for r in rows)) < 1e-3
     drawn = copies_by_source(odd).agg(F.sum("copies")).first()[0]
