@@ -2,7 +2,9 @@
 
 import datetime as dt
 import os
+import pathlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeload.operators.batches import backfill_feed, catch_up_in_batches
@@ -33,6 +35,30 @@ def test_catch_up_keeps_keys_whole_and_covers_the_backlog(spark, workdir):
     assert ids == sorted(keys)[2:]
 
 
+@pytest.mark.parametrize("stop", ["intent", "data", "audit"])
+def test_catch_up_goes_on_where_it_stopped(spark, workdir, stop):
+    keys = [1, 1, 1, *range(2, 20)]
+    ctx = context(spark, workdir, [feed_row("F.T", "T", counter=3, sp=2)], {"T": _keyed(spark, keys)})
+    seen = []
+
+    def halt(name):
+        seen.append(name)
+        if name == stop and seen.count(stop) == 2:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        catch_up_in_batches(ctx, "F.T", 4, RUN, at_once=2, on_step=halt)
+    assert ctx.state.get("F.T")["counter"] == 5
+    rest = catch_up_in_batches(ctx, "F.T", 4, RUN + dt.timedelta(hours=3), at_once=2)
+    assert [(c, n) for c, n, _, _ in rest] == [(5, 4), (6, 4), (7, 3)]
+    assert catch_up_in_batches(ctx, "F.T", 4, RUN + dt.timedelta(hours=4)) == []
+    names = sorted(r.filename for r in ctx.audit.read().select("filename").collect())
+    folders = {str(f.parent) for f in pathlib.Path(workdir).rglob("part-*") if f.parent.name.startswith("T-")}
+    assert folders == {ctx.lake.physical(f).removeprefix("file:") for f in names} and len(names) == 5
+    ids = sorted(int(r.value.split(",")[0]) for r in spark.read.text([ctx.lake.physical(f) for f in names]).collect())
+    assert ids == keys[2:]
+
+
 def test_backfill_holds_every_row_once(spark, workdir):
     keys = list(range(100)) + [50] * 30
     ctx = context(spark, workdir, [feed_row("F.T", "T", counter=9, sp=7)], {"T": _keyed(spark, keys)})
