@@ -3,10 +3,10 @@
 Three kinds of finding, never showing the secret itself:
 
 - ``stored_password``: a feed's settings hold a database password in clear;
-- ``known_password``: a value equal to one of those passwords appears as a
-  token of an exported line, a metadata value or an audit field;
+- ``known_password``: one of those passwords stands in an exported line, in
+  another setting or in an audit field, not as a part of a longer word;
 - ``password_pattern``: text of the form ``password=...`` (also pwd, secret,
-  token, api key) in lines, metadata or audit fields.
+  token, api key) or ``//user:password@host`` in the same places.
 """
 
 from __future__ import annotations
@@ -15,48 +15,64 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakeload.plans.common import small_side
 from lakeload.sources.tables import SETTINGS_TABLE, read_table
 
-PATTERN = r"(?i)(password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*[^\s;,]+"
-TOKEN_SPLIT = r"[\s,;=:|\"'()\[\]{}<>]+"
+PATTERN = r"(?i)(password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*[^\s;,]+|://[^/\s:@]+:[^/\s@]+@"
 
 
-def _text_hits(texts: DataFrame, known: DataFrame, source: str) -> DataFrame:
-    """Findings in (location, field, text) rows: pattern matches and known passwords as tokens."""
-    pat = texts.where(F.col("text").rlike(PATTERN)).groupBy("location", "field").agg(
-        F.count(F.lit(1)).alias("n_hits")).withColumn("kind", F.lit("password_pattern"))
-    tokens = texts.select("location", "field", F.explode(F.split("text", TOKEN_SPLIT)).alias("token"))
-    kn = tokens.join(small_side(known), "token").groupBy("location", "field").agg(
-        F.count(F.lit(1)).alias("n_hits")).withColumn("kind", F.lit("known_password"))
-    return pat.unionByName(kn).withColumn("source", F.lit(source))
+def any_of(words: set[str]) -> str:
+    """A pattern for any of the words. Equal beginnings are written once, so its time hardly grows with their number."""
+    rests: dict[str, set[str]] = {}
+    for word in filter(None, words):
+        rests.setdefault(word[0], set()).add(word[1:])
+    body = "|".join((c if c.isalnum() else f"\\{c}") + any_of(rest) for c, rest in sorted(rests.items()))
+    if "" in words:
+        return f"(?:{body})?" if body else ""
+    return f"(?:{body})" if len(rests) > 1 else body
+
+
+def _columns(df: DataFrame, location: str, skip: tuple[str, ...] = ()) -> DataFrame:
+    """(location, field, text) of every text column but ``skip``."""
+    names = [f.name for f in df.schema if isinstance(f.dataType, T.StringType) and f.name not in (location, *skip)]
+    fields = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("text")) for c in names])
+    return df.select(F.col(location).alias("location"), F.inline(fields)) if names else _entries(df, location, None)
+
+
+def _entries(df: DataFrame, location: str, column: str | None) -> DataFrame:
+    """(location, field, text) of every entry of a list of names and values; no rows without such a column."""
+    if column not in df.columns:
+        return df.sparkSession.createDataFrame([], "location string, field string, text string")
+    return df.select(F.col(location).alias("location"), F.explode(column).alias("e")).select(
+        "location", F.concat(F.lit(f"{column}."), F.col("e.name")).alias("field"), F.col("e.value").alias("text"))
 
 
 def secret_scan(settings: DataFrame, lines: DataFrame, audit: DataFrame) -> DataFrame:
-    known = settings.where(F.length("db_password") > 0).select(
-        F.col("db_password").alias("token")).distinct()
+    """(source, location, field, kind, n_hits): where credentials are stored, and in how many texts there.
+
+    Every text is searched for all passwords at once, in one pass. Only the
+    different passwords of the settings are collected for this, at most one
+    for each feed.
+    """
+    known = {r[0] for r in settings.where(F.length("db_password") > 0).select("db_password").distinct().collect()}
+    anywhere = f"(?<![\\p{{L}}\\p{{N}}]){any_of(known)}(?![\\p{{L}}\\p{{N}}])"
     stored = settings.where(F.col("db_password").isNotNull()).select(
         F.lit("feed_settings").alias("source"), F.col("feed").alias("location"),
         F.lit("db_password").alias("field"), F.lit("stored_password").alias("kind"),
         F.lit(1).cast("bigint").alias("n_hits"))
-    meta = settings.select(F.col("feed").alias("location"), F.explode_outer("metadata").alias("m")).where(
-        F.col("m").isNotNull()).select("location", F.concat(F.lit("metadata."), F.col("m.name")).alias("field"),
-                                       F.col("m.value").alias("text"))
-    line_texts = lines.select(F.col("file_path").alias("location"), F.lit("line").alias("field"),
-                              F.col("value").alias("text"))
-    audit_fields = [c for c in ("sensor_name", "sensor_id") if c in audit.columns]
-    audit_texts = [audit.select(F.col("filename").alias("location"), F.lit(c).alias("field"),
-                                F.col(c).alias("text")) for c in audit_fields]
-    if "extra" in audit.columns:
-        audit_texts.append(audit.select(F.col("filename").alias("location"), F.explode_outer("extra").alias("e"))
-                           .where(F.col("e").isNotNull()).select(
-            "location", F.concat(F.lit("extra."), F.col("e.name")).alias("field"), F.col("e.value").alias("text")))
-    parts = [stored, _text_hits(meta, known, "feed_settings.metadata"), _text_hits(line_texts, known, "lake_lines")]
-    if audit_texts:
-        parts.append(_text_hits(reduce(DataFrame.unionByName, audit_texts), known, "load_audit"))
-    cols = ["source", "location", "field", "kind", "n_hits"]
-    return reduce(DataFrame.unionByName, [p.select(*cols) for p in parts])
+    texts = {
+        "feed_settings": _columns(settings, "feed", ("db_password",)),
+        "feed_settings.metadata": _entries(settings, "feed", "metadata"),
+        "lake_lines": lines.select(F.col("file_path").alias("location"), F.lit("line").alias("field"), F.col("value").alias("text")),
+        "load_audit": _columns(audit, "filename").unionByName(_entries(audit, "filename", "extra")),
+    }
+    every = reduce(DataFrame.unionByName, [df.withColumn("source", F.lit(source)) for source, df in texts.items()])
+    kinds = [F.when(F.col("text").rlike(PATTERN), F.lit("password_pattern"))]
+    if known:
+        kinds.append(F.when(F.col("text").rlike(anywhere), F.lit("known_password")))
+    hits = every.select("source", "location", "field", F.explode(F.array_compact(F.array(*kinds))).alias("kind"))
+    return stored.unionByName(hits.groupBy("source", "location", "field", "kind").agg(F.count("*").alias("n_hits")))
 
 
 def secret_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,6 +102,18 @@ def test_secret_scan_finds_without_showing(spark):
     assert "hunter2secret" not in text and "abc123" not in text
 
 
+def test_secret_scan_searches_every_field_for_any_password(spark):
+    # made-up credentials for the test
+    settings = spark.createDataFrame(
+        [("F.A", "p;w=1", "jdbc:x://u:p;w=1@h/db", "ann"), ("F.B", "p;w", "jdbc:x://h/db", "p;w"), ("F.C", "", None, None)],
+        "feed string, db_password string, db_url string, db_user string")
+    lines = spark.createDataFrame([("T-1", "1, (p;w=1), x"), ("T-1", "2, p;w=12, xp;w"), ("T-2", None), ("T-2", "xp;w")], "file_path string, value string")
+    audit = spark.createDataFrame([("f", "by p;w", 3)], "filename string, note string, row_count int")
+    found = {(r.location, r.field, r.kind): r.n_hits for r in secret_scan(settings, lines, audit).where("kind != 'stored_password'").collect()}
+    assert found == {("F.A", "db_url", "password_pattern"): 1, ("F.A", "db_url", "known_password"): 1, ("F.B", "db_user", "known_password"): 1,
+                     ("T-1", "line", "known_password"): 2, ("f", "note", "known_password"): 1}
+
+
 def test_export_plan_keeps_rows_spread(spark, sf01, workdir):
     li = spark.read.parquet(os.path.join(sf01, "lineitem.parquet"))
     plan = li.select(F.col("l_orderkey"))._jdf.queryExecution().executedPlan().toString()
