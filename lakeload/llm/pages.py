@@ -3,18 +3,19 @@
 The parser's events are read as a stream of lines, one per block of the page.
 A line's ratio is its characters per tag. The ratios are smoothed by a Gaussian
 along the page, and lines over their standard deviation form the content. The
-article or main element that holds nearly all of it is the article; without one,
-the smallest element that leaves no text of the page outside. All its blocks are
-kept in order, short ones too, but for menus, forms, adverts, comments and the
-like.
+article and main elements are the text if they hold most of it. Without them,
+the text runs from the first region of content to the last, with the headings
+and short lines around them, up to the bars of links before and after. All its
+blocks are kept in order but for menus, forms, adverts, comments and the like.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,23 +33,41 @@ UNSEEN = {"title", "noscript", "template", "svg", "select", "textarea", "button"
 #: Elements that are never part of an article, and words of class, id or role that say the same.
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog"}
 ASIDE_WORDS = {
-    "ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
-    "consent", "contentinfo", "cookie", "cookies", "disclaimer", "discussion", "disqus", "footer", "form", "header", "masthead",
-    "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promoted", "recommended", "related",
-    "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+    "ad", "ads", "advert", "advertisement", "alert", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent",
+    "contentinfo", "cookie", "cookies", "disclaimer", "discussion", "disqus", "footer", "form", "menu", "modal", "nav", "navbar",
+    "navigation", "newsletter", "notice", "popup", "promo", "promoted", "recommended", "related", "replies", "search", "share",
+    "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: The same outside an article only; inside, they name its own title.
+HEADER_WORDS = {"header", "masthead", "banner"}
+#: Words beside them that don't change their meaning, as in "site-footer"; in "search-engines", the other word does.
+PLACE_WORDS = {"area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "global", "group", "inline", "inner",
+               "item", "left", "link", "links", "list", "main", "outer", "page", "panel", "posts", "primary", "right", "secondary",
+               "section", "site", "slot", "sticky", "thread", "top", "unit", "wrap", "wrapper"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 SIGMA = 1.5
 SPACE = re.compile(r"\s+")
+WORD_ENDS = re.compile(r"[-_\d]+|(?<=[a-z])(?=[A-Z])")
+
+
+class Line(NamedTuple):
+    """One block of text."""
+    text: str
+    tags: int  # since the line before
+    element: int  # the container around it
+    linked: int  # characters in links
+    links: int
+    block: str  # the tag that began it
 
 
 class PageLines(HTMLParser):
-    """Collects the lines of a page: text, tags, links and the element that holds them."""
+    """Collects the lines of a page and the tree of the containers around them."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.parents, self.names, self.aside = [-1], [""], [False]
+        self.parents, self.names, self.marks = [-1], [""], [None]
         self.open, self.count, self.unseen, self.link = [0], Counter(), Counter(), 0
-        self.lines: list[tuple[str, int, int, bool]] = []  # text, tags, element, whether it is a list item that is all link
-        self.parts, self.tags, self.linked, self.item = [], 0, 0, False
+        self.lines: list[Line] = []
+        self.parts, self.tags, self.linked, self.links, self.block = [], 0, 0, 0, ""
         # only CDATA may follow "<![" for the parser; anything else is a comment to browsers
         self.feed(re.sub(r"<!\[(?!CDATA\[)", "<!x[", html))
         self.close()
@@ -57,31 +76,27 @@ class PageLines(HTMLParser):
     def end_line(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            menu = self.item and self.linked >= len(text)
-            self.lines.append((text, max(1, self.tags), self.open[-1], menu))
+            self.lines.append(Line(text, max(1, self.tags), self.open[-1], min(self.linked, len(text)), self.links, self.block))
             self.tags = 0
-        self.parts, self.linked = [], 0
+        self.parts, self.linked, self.links = [], 0, self.link
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
-            self.item = tag == "li"
+            self.block = tag
         elif tag in ("br", "td", "th"):
             self.parts.append(" ")
         if tag in UNSEEN:
             self.unseen[tag] += 1
         if tag == "a":
             self.link = 1
+            self.links += 1
         if tag in CONTAINERS:
-            up = self.open[-1]
-            words = [w for k, v in attrs if v and k in ("class", "id", "role") for w in v.lower().split()]
-            marked = tag in ASIDE or tag == "header" and not (self.count["article"] or self.count["main"])
-            if tag not in ("html", "body", "article", "main"):
-                marked |= any(_names_aside(w) for w in words)
-            self.parents.append(up)
+            within = self.count["article"] or self.count["main"]
+            self.parents.append(self.open[-1])
             self.names.append(tag)
-            self.aside.append(self.aside[up] or marked)
+            self.marks.append(_mark(tag, attrs, bool(within)))
             self.open.append(len(self.parents) - 1)
             self.count[tag] += 1
 
@@ -89,6 +104,7 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
+            self.block = ""
         if self.unseen[tag]:
             self.unseen[tag] -= 1
         if tag == "a":
@@ -110,43 +126,95 @@ class PageLines(HTMLParser):
             if self.link:
                 self.linked += len(data)
 
-
-def _names_aside(word: str) -> bool:
-    parts = re.split(r"[-_]+", word)
-    return parts[0] in ASIDE_WORDS or parts[-1] in ASIDE_WORDS and parts[0] not in ("has", "with", "no", "without")
+    def sums(self, values: Iterable[float]) -> np.ndarray:
+        """Each element's total of the lines' values, the elements inside it included."""
+        out = np.zeros(len(self.parents))
+        for line, value in zip(self.lines, values, strict=True):
+            out[line.element] += value
+        for i in range(len(out) - 1, 0, -1):
+            out[self.parents[i]] += out[i]
+        return out
+
+    def within(self, chosen: Callable[[int], bool]) -> list[bool]:
+        """Whether each element is a chosen one or lies in one."""
+        out: list[bool] = []
+        for i, up in enumerate(self.parents):
+            out.append(i > 0 and out[up] or chosen(i))
+        return out
+
+
+def _mark(tag: str, attrs: list[tuple[str, str | None]], within: bool) -> str | None:
+    """"aside" for an element that its tag or names set beside the article, "perhaps" if a part of a name does."""
+    if tag in ASIDE or tag == "header" and not within:
+        return "aside"
+    if tag in ("html", "body", "article", "main"):
+        return None
+    aside, found = ASIDE_WORDS if within else ASIDE_WORDS | HEADER_WORDS, None
+    for name in (w for k, v in attrs if v and k in ("class", "id", "role") for w in v.split()):
+        parts = {x.lower() for x in WORD_ENDS.split(name) if x}
+        if parts & aside:
+            if parts <= aside | PLACE_WORDS:
+                return "aside"
+            found = "perhaps"
+    return found
+
+
+def _bars(lines: list[Line]) -> list[bool]:
+    """Whether each line belongs to a bar or list of links; a heading or a single link doesn't."""
+    full = [x.linked >= len(x.text) and x.block not in HEADINGS for x in lines]
+    near = [a or b for a, b in zip([False, *full[:-1]], [*full[1:], False], strict=True)] if lines else []
+    return [x.block not in HEADINGS and 2 * x.linked > len(x.text) and (x.links > 1 or f and (n or x.block == "li"))
+            for x, f, n in zip(lines, full, near, strict=True)]
+
+
+def _smooth(ratio: np.ndarray) -> np.ndarray:
+    kernel = np.exp(-0.5 * (np.arange(-4, 5) / SIGMA) ** 2)
+    return np.convolve(ratio, kernel, "full")[4:-4] / np.convolve(np.ones(len(ratio)), kernel, "full")[4:-4]
 
 
 def main_text(html: str | None) -> str:
     """The blocks of the page's article, joined by an empty line; empty if it has none."""
     page = PageLines(html or "")
-    lines = [x for x in page.lines if not page.aside[x[2]] and not x[3]]
-    if not lines:
+    size, linked, tags = page.sums(len(x.text) for x in page.lines), page.sums(x.linked for x in page.lines), page.sums(x.tags for x in page.lines)
+    titles = page.sums(x.block == "h1" for x in page.lines)
+
+    def beside(i: int) -> bool:  # an element around most of the page, its title included, is a frame and not beside the article
+        frame = 2 * size[i] > size[0] and (page.names[i] == "form" or titles[i])
+        return page.marks[i] == "aside" and not frame
+
+    aside, article = page.within(beside), page.within(lambda i: page.names[i] in ("article", "main"))
+    bars = _bars(page.lines)
+    shown = [i for i, x in enumerate(page.lines) if not aside[x.element]]
+    seen = [i for i in shown if not bars[i]] or [i for i in shown if article[page.lines[i].element]]
+    if not seen:
         return ""
-    ratio = np.array([len(text) / tags for text, tags, _, _ in lines])
-    kernel = np.exp(-0.5 * (np.arange(-4, 5) / SIGMA) ** 2)
-    smooth = np.convolve(ratio, kernel, "full")[4:-4] / np.convolve(np.ones(len(ratio)), kernel, "full")[4:-4]
-    weight = np.zeros(len(page.parents))
-    for (text, _, element, _), content in zip(lines, smooth >= smooth.std(), strict=True):
-        weight[element] += len(text) * content
-    for i in range(len(weight) - 1, 0, -1):
-        weight[page.parents[i]] += weight[i]
-    article = next((i for i in range(1, len(weight)) if page.names[i] in ("article", "main") and weight[i] >= 0.9 * weight[0] > 0), 0)
-    if not article:
-        held = np.bincount([element for _, _, element, _ in lines], minlength=len(weight))
-        for i in range(len(held) - 1, 0, -1):
-            held[page.parents[i]] += held[i]
-        for i in range(1, len(held)):  # an element comes after the one around it
-            if page.parents[i] == article and held[i] == held[0]:
-                article = i
-    inside = np.zeros(len(weight), bool)
-    inside[article] = True
-    for i in range(article + 1, len(weight)):
-        inside[i] = inside[page.parents[i]]
-    kept = [x for x in page.lines if inside[x[2]] and not page.aside[x[2]]]
-    if page.names[article] in ("", "html", "body"):  # the page's own menus stand before or after its text
-        texts = [i for i, x in enumerate(kept) if not x[3]]
-        kept = kept[texts[0]:texts[-1] + 1]
-    return "\n\n".join(x[0] for x in kept)
+    smooth = _smooth(np.array([len(page.lines[i].text) / page.lines[i].tags for i in shown]))
+    usual, least = smooth.mean(), smooth.std()
+    content = {i for i, r in zip(shown, smooth, strict=True) if r >= least and not bars[i]} or set(seen)
+    menu = page.within(lambda i: page.marks[i] == "perhaps" and 2 * linked[i] > size[i] and size[i] < usual * tags[i])
+    length = {i: len(page.lines[i].text) for i in content}
+    if 2 * sum(n for i, n in length.items() if article[page.lines[i].element]) > sum(length.values()):
+        kept = [i for i, x in enumerate(page.lines) if article[x.element]]
+    else:
+        kept = _region(page.lines, content, bars, seen)
+    return "\n\n".join(x.text for x in (page.lines[i] for i in kept) if not aside[x.element] and not menu[x.element])
+
+
+def _region(lines: list[Line], content: set[int], bars: list[bool], seen: list[int]) -> list[int]:
+    """The lines from the first region of content to the last.
+
+    The lines next to them belong to the text up to a bar of links. Past one,
+    only the page's title does, and lines that stand in the same element as content.
+    """
+    first, last = min((i for i in content if lines[i].block not in HEADINGS), default=min(content)), max(content)
+    start, end = first, last
+    while start and not bars[start - 1]:
+        start -= 1
+    while end + 1 < len(lines) and not bars[end + 1]:
+        end += 1
+    homes = {lines[i].element for i in content}
+    own = [i for i in seen if start <= i <= end or lines[i].element in homes or i in content or i < first and lines[i].block == "h1"]
+    return [i for i in range(own[0], own[-1] + 1) if i >= first or not bars[i]]
 
 
 def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:

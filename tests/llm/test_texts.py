@@ -14,7 +14,7 @@ from lakeload.llm.language import UNKNOWN, identify_languages, language_profiles
 from lakeload.llm.lattice import Lattice, score_texts, vocabulary
 from lakeload.llm.licences import find_licences
 from lakeload.llm.mixing import copies_by_source, mix_documents
-from lakeload.llm.pages import main_text
+from lakeload.llm.pages import extract_main_text, main_text
 from lakeload.llm.simhash import covering_masks, fingerprint, near_duplicates, one_of_each
 from lakeload.llm.tokens import TokenCounter, count_tokens
 from lakeload.llm.toxicity import Scorer, ToxicityModel, score_toxicity
@@ -271,6 +271,41 @@ def test_main_text_keeps_lists_of_links():
     assert main_text(f"{links}{body}<p>End.</p>{links}") == kept + "\n\nEnd."
 
 
+def test_main_text_judges_names_by_their_content():
+    text = LONG.strip()
+    assert main_text(f"<article><header class=entry-header><h1>Title</h1></header><p>{text}</p></article>") == f"Title\n\n{text}"
+    assert main_text(f"<article><p>{text}</p><div class=search-engines><p>{text}</div></article>") == f"{text}\n\n{text}"
+    assert main_text(f"<article><p>{text}</p><div class=entry-share><a>Post</a> <a>Send</a></div></article>") == text
+    assert main_text(f"<article><p>{text}</p><div class=adSlot><p>{text}</div><section id=comments><p>{text}</section></article>") == text
+
+
+def test_pages_of_odd_rows(spark):
+    schema = "page_id bigint, url string, html string, text string, n_chars int"  # the last two clash with results
+    page = f"<article><p>{LONG}</p></article>"
+    rows = [(1, "u", page, "x", 1), (1, "u", page, "x", 1), (1, None, "<article><p>Other</p></article>", None, None), (None, None, None, None, None),
+            (2, "v", "", None, 0), (3, "w", "<article><ul><li><a>One</a><li><a>Two</a></ul></article>", None, 0)]
+    found = extract_main_text(spark.createDataFrame(rows, schema))
+    assert sorted((r.page_id or 0, r.text, r.n_chars) for r in found.collect()) == sorted(
+        [(1, LONG.strip(), len(LONG.strip()))] * 2 + [(1, "Other", 5), (0, "", 0), (2, "", 0), (3, "One\n\nTwo", 8)])
+    assert extract_main_text(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_main_text_of_a_page_in_one_form():
+    page = f"<body><form id=form1><div class=menu><a>Home</a></div><h1>Title</h1><p>{LONG}</p><form><p>Your name</p></form></form>"
+    assert main_text(page).startswith(f"Title\n\n{LONG.strip()}")
+    assert main_text(f"<body><h1>Title</h1><p>{LONG}</p><form><p>Your name</p><input></form>") == f"Title\n\n{LONG.strip()}"
+
+
+def test_main_text_without_an_article_element():
+    bar = "<div class=x1><a>Home</a> | <a>News</a> | <a>Sport</a></div>"
+    loose = "<div class=x2><div><a>Home</a></div><div><a>News</a></div></div>"
+    text = f"<div class=x3><h1>Title</h1><p>By <a>Ann Example</a></p><p>{LONG}</p><p>Short.</p></div>"
+    kept = f"Title\n\nBy Ann Example\n\n{LONG.strip()}\n\nShort."
+    for menu in (bar, loose):
+        assert main_text(f"<div>Example News</div>{menu}{text}{menu}<div>All rights reserved</div>") == kept
+        assert main_text(f"<h1>Title</h1>{menu}<div><p>{LONG}</p></div>") == f"Title\n\n{LONG.strip()}"
+
+
 def test_short_quotes_and_short_items_leak(spark, words):
     rng = random.Random(12)
     item = " ".join(rng.choices(words, k=70))
