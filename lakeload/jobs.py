@@ -28,6 +28,7 @@ from lakeload.functions.render import render_lines
 from lakeload.operators.rounds import run_launch_round
 from lakeload.operators.state import latest_versions
 from lakeload.operators.tables import BatchTable
+from lakeload.operators.upkeep import convert_offsets_to_keys
 from lakeload.session import fresh_dir
 from lakeload.streaming.ingest import stream_load, stream_runs
 from lakeload.streaming.landing import (audit_counts, hourly_counts, stream_audit_counts, stream_dedup,
@@ -402,3 +403,23 @@ def run_launch_round_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = load_context(spark, tables_dir, "launch-round")
     return spark.createDataFrame(run_launch_round(ctx, RUN_TS), (
         "output_folder string, feed string, counter bigint, status string, row_count bigint, new_counter bigint"))
+
+
+def convert_offsets_to_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves every offset feed without a saved key to loads by key; what was saved for each."""
+    ctx = load_context(spark, tables_dir, "offsets-to-keys")
+    return spark.createDataFrame(convert_offsets_to_keys(ctx), (
+        "feed string, starting_point bigint, source_rows bigint, status string, high_key bigint, repeated_rows bigint"))
+
+
+CONVERT_OFFSETS_TO_KEYS_SQL = """
+WITH f AS (SELECT trim(feed) AS feed, starting_point, upper(table_name) AS t FROM feed_settings
+           WHERE table_type = 'append' AND key_column <> '' AND coalesce(trim(url), '') = '' AND high_key IS NULL),
+k AS (SELECT upper(source_table) AS t, msg_id, sum(count(*)) OVER (PARTITION BY upper(source_table) ORDER BY msg_id) AS upto
+      FROM plant_messages GROUP BY 1, 2),
+r AS (SELECT f.feed, f.starting_point, coalesce(max(k.upto), 0) AS source_rows, max(k.msg_id) FILTER (k.upto <= f.starting_point) AS high_key,
+             f.starting_point - coalesce(max(k.upto) FILTER (k.upto <= f.starting_point), 0) AS repeated_rows
+      FROM f LEFT JOIN k USING (t) GROUP BY f.feed, f.starting_point)
+SELECT feed, starting_point, source_rows::BIGINT, 'converted', high_key, repeated_rows::BIGINT FROM r WHERE source_rows >= starting_point
+UNION ALL SELECT feed, starting_point, source_rows::BIGINT, 'shrunk', NULL, NULL FROM r WHERE source_rows < starting_point
+"""

@@ -512,6 +512,7 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
     for r in _load_intents(ctx).where(F.col("feed").isin(*wanted) & (
             (F.col("run_ts") == ntz_literal(run_ts)) | F.concat_ws(" ", "version", "feed").isin(*now_at))).collect():
         intents.setdefault((r["feed"], r["counter"], r["version"]), r.asDict())
+    by_key = {r["feed"] for r in ctx.state.by_key.read().where(F.col("feed").isin(*wanted)).collect()}
     audits = None
     results: dict[str, RunResult] = {}
     plans: list[_Plan] = []
@@ -535,7 +536,8 @@ def run_feeds(ctx: LoadContext, keys: list[str] | None, run_ts: dt.datetime, mod
         if done:
             results[feed.key] = _completed(feed, done[0], audits)
             continue
-        m = mode or feed.mode
+        keyed = feed.mode == "offset" and feed.key in by_key and st["high_key"] is not None
+        m = mode or ("key" if keyed else feed.mode)
         if m == "date" and st["from_date"] is None:
             results[feed.key] = _not_loaded(feed.key, "rejected")
             continue

@@ -128,6 +128,7 @@ class StateStore:
         self.spark = spark
         self.states = BatchTable(spark, f"{path}/state", STATE_SCHEMA)
         self.intents = BatchTable(spark, f"{path}/intents", INTENT_SCHEMA)
+        self.by_key = BatchTable(spark, f"{path}/by_key", T.StructType([T.StructField("feed", T.StringType())]))
 
     def initialise(self, settings: DataFrame) -> None:
         """Writes version 1 of every feed's state, if the store is new."""
@@ -148,6 +149,12 @@ class StateStore:
         rows = latest_versions(self.states.read().where(F.col("feed") == feed)).take(1)
         return rows[0] if rows else None
 
+    def load_by_key(self, feeds: list[str]) -> None:
+        """Marks offset feeds to load by their saved key, wherever they have one."""
+        new = self.spark.createDataFrame([(f,) for f in feeds], self.by_key.schema).join(self.by_key.read(), "feed", "left_anti")
+        if not new.isEmpty():
+            self.by_key.append(new)
+
     def compact(self) -> None:
         """Rewrites states and intents as one file set each, keeping each feed's latest state and every intent.
 
