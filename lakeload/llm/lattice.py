@@ -42,6 +42,8 @@ GROUPS = 8
 #: Share of the mass for words new to a group that goes to words of other groups.
 FOREIGN = 0.1
 ROUNDS = 3
+#: So many of the words that stand in most blocks, up to this length in bytes, are looked up without moving their rows.
+FREQUENT, FREQUENT_BYTES = 10_000, 64
 BASE = np.random.default_rng(11).integers(1 << 62, size=1, dtype=np.uint64)[0] * np.uint64(2) + np.uint64(1)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -266,7 +268,7 @@ def score_texts(docs: DataFrame, train: Column, model_file: str, group: str | No
     place = F.array_position(names, name)
     blocks = stored(text_blocks(docs, train, F.when(place > 0, place - 1).otherwise(n - 1).cast("int"), n), "text-blocks")
     pairs = blocks.select("block", F.posexplode(F.arrays_zip("words", "seen")).alias("slot", "of")).select("block", "slot", "of.words", "of.seen")
-    words = stored(pairs.groupBy(F.col("words").alias("word")).agg(F.array(*(F.sum(F.col("seen")[k]) for k in range(n))).alias("seen")), "words")
+    words = stored(pairs.groupBy(F.col("words").alias("word")).agg(F.array(*(F.sum(F.col("seen")[k]) for k in range(n))).alias("seen"), F.count("*").alias("blocks")), "words")
     at = [F.col("seen")[k] for k in range(n)]
     known = sum(at[1:], at[0])
     facts = words.agg(
@@ -281,7 +283,11 @@ def score_texts(docs: DataFrame, train: Column, model_file: str, group: str | No
         discount = t.once / (t.once + 2 * t.twice) if t.once and t.twice else 0.5
         models.append(GroupModel(t.ends or 0, t.tokens or 0, t.types, t.ends or 0, discount, values[k]))
     scored = stored(score_words(words, list(weights), models), "word-scores")
-    found = pairs.join(scored, F.col("words") == F.col("word")).select(F.col("block").alias("of"), "slot", "known", "logp")
+    frequent = stored(words.where(F.length("word") <= FREQUENT_BYTES).orderBy(F.desc("blocks"), "word").limit(FREQUENT).select("word").join(
+        scored, "word"), "frequent-words")
+    pairs = pairs.select(F.col("block").alias("of"), "slot", F.col("words").alias("word"))
+    found = pairs.join(F.broadcast(frequent), "word").unionByName(
+        pairs.join(F.broadcast(frequent.select("word")), "word", "left_anti").join(scored, "word")).select("of", "slot", "known", "logp")
     tokens, types = sum(m.tokens for m in models), facts.types
     shares = np.array([m.texts + 1 / n for m in models]) / (sum(m.texts for m in models) + 1)
 
