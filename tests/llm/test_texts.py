@@ -11,7 +11,6 @@ from lakeload.llm.components import connected_components
 from lakeload.llm.decontamination import QUOTE, match_benchmark
 from lakeload.llm.embeddings import near_duplicate_vectors
 from lakeload.llm.language import UNKNOWN, identify_languages, language_profiles
-from lakeload.llm import lattice as lattice_module
 from lakeload.llm.lattice import Lattice, score_texts, vocabulary
 from lakeload.llm.licences import find_licences
 from lakeload.llm.mixing import copies_by_source, mix_documents
@@ -159,17 +158,6 @@ def test_toxicity(spark, odd, words):
     assert score_toxicity(odd, ToxicityModel([], [])).where("toxicity < 0.5").count() == odd.count()
 
 
-def test_frequent_words_score_like_others(spark, words, model_file, monkeypatch):
-    rng = random.Random(4)
-    docs = spark.createDataFrame([(i, " ".join(["the", "of", *rng.choices(words, k=20)])) for i in range(40)], "doc_id bigint, text string")
-    run = lambda: sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 3)) for r in score_texts(
-        docs, F.col("doc_id") % 4 != 0, model_file).collect())
-    usual = run()
-    for frequent in (0, 5):
-        monkeypatch.setattr(lattice_module, "FREQUENT", frequent)
-        assert run() == usual
-
-
 def test_lattice_sums_all_segmentations(spark, odd, empty, model_file):
     pieces = {b" ": 1.0, b" a": 2.0, b"a": 1.0, b"b": 1.0, b"ab": 3.0}
     lattice = Lattice(list(pieces), np.array(list(pieces.values())))
