@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+
+from lakeload import jobs
 from lakeload.operators.audit import audit_clean
 from lakeload.plans.feeds import clean_feeds, validate_feed_settings
 
@@ -44,3 +47,17 @@ def test_audit_clean_keeps_one_typed_row_per_file(spark):
     assert a.end_date == dt.datetime(2024, 1, 5, 19, 0) and a.is_incremental is True
     b = got["lake://zone/B/2024.01.06/01/U-1"]
     assert b.start_date is None and b.is_incremental is None
+
+
+def test_feed_of_mode_takes_another_feed_where_the_usual_one_is_missing(spark):
+    columns = "feed string, table_name string, table_type string, key_column string, url string, from_date string, ts_column string"
+    rows = [("A", "T1", "append", "", None, None, None), ("B ", "t2", "append", "", None, None, None), ("C", "T2", "append", "k", None, None, None),
+            ("D", "T1", "append", "k", "x", "01/02/2024", "t"), ("E", "T2", "append", "k", "x", "2024", "t")]
+    settings = spark.createDataFrame(rows, columns).selectExpr(
+        "*", "'r/' AS root", "'o/' AS output_folder", "'S' AS table_schema", "'' AS db_password", "1L AS counter", "0L AS starting_point")
+    messages = spark.createDataFrame([("T1",), ("T2",), ("T2",)], "source_table string")
+    assert jobs.feed_of_mode(settings, messages, "keyless", "A") == "A"
+    assert jobs.feed_of_mode(settings, messages, "keyless", "gone") == "B"
+    assert jobs.feed_of_mode(settings, messages, "date", "gone") == "D"
+    with pytest.raises(KeyError):
+        jobs.feed_of_mode(settings, messages, "snapshot", "gone")
