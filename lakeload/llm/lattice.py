@@ -36,6 +36,8 @@ LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Stands for the end of a text among the words; no word is a blank.
 END = b" "
 BLOCK_BYTES = 8 << 20
+#: Words in a row of a block.
+ROW_WORDS = 64
 BATCH_WORDS = 10_000
 #: Groups with counts of their own; the texts of all smaller ones form the last.
 GROUPS = 8
@@ -146,38 +148,46 @@ def word_batches(words: list[bytes]) -> Iterator[list[bytes]]:
 def text_blocks(docs: DataFrame, train: Column, group: Column, groups: int) -> DataFrame:
     """The texts of ``docs`` in blocks: distinct words with their training counts by group, and each text's words by number.
 
-    The numbers ascend within a text and are kept as ``steps`` from one to the next, which compress well.
+    A block has a row for every ``ROW_WORDS`` of its words, whose numbers go on
+    from ``first``, and a row for each text. So no row is large, and readers and
+    writers that hold many rows at once need little memory. The numbers ascend
+    within a text and are kept as ``steps`` from one to the next, which compress well.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = (f"block bigint, first int, words array<binary>, seen array<array<bigint>>, doc_id {kind}, train boolean, "
+              "steps array<int>, times array<int>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for part in slices(batches, limit=BLOCK_BYTES):
             number: dict[bytes, int] = {}
-            slots, times, sizes, seen = [], [], [], [Counter() for _ in range(groups)]
+            steps, times, sizes, seen = [], [], [], [Counter() for _ in range(groups)]
             for text, own, at in zip(part["text"].to_pylist(), part["train"].to_pylist(), part["group"].to_pylist(), strict=True):
                 words = Counter((text or "").encode("utf-8", "surrogatepass").translate(LOWER).split())
                 words[END] = 1
                 own_slots = np.fromiter((number.setdefault(w, len(number)) for w in words), np.int32, len(words))
                 order = np.argsort(own_slots)
-                slots.append(own_slots[order])
+                steps.append(np.diff(own_slots[order], prepend=np.int32(0)))
                 times.append(np.fromiter(words.values(), np.int32, len(words))[order])
                 sizes.append(len(words))
                 if own:
                     seen[at].update(words)
-            one = lambda values: pa.ListArray.from_arrays([0, len(values)], values)
             counts = np.array([[s[w] for s in seen] for w in number], np.int64)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([block]), one(pa.array(list(number), pa.binary())),
-                one(pa.ListArray.from_arrays(np.arange(len(number) + 1, dtype=np.int32) * groups, counts.ravel())),
-                one(part["doc_id"]), one(part["train"]), one(pa.array(sizes, pa.int32())),
-                one(pa.array(np.diff(np.concatenate(slots), prepend=np.int32(0)))), one(pa.array(np.concatenate(times)))],
-                ["block", "words", "seen", "doc_ids", "train", "sizes", "steps", "times"])
+            first = np.arange(0, len(number), ROW_WORDS, dtype=np.int32)
+            rows = lambda ends, values: pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), values)
+            ends, texts = np.minimum(first + ROW_WORDS, len(number)), np.cumsum(sizes)
+            own = {
+                "first": pa.array(first), "words": rows(ends, pa.array(list(number), pa.binary())),
+                "seen": rows(ends, pa.ListArray.from_arrays(np.arange(len(number) + 1, dtype=np.int32) * groups, counts.ravel()))}
+            of_texts = {
+                "doc_id": part["doc_id"], "train": part["train"], "steps": rows(texts, pa.array(np.concatenate(steps))),
+                "times": rows(texts, pa.array(np.concatenate(times)))}
+            for n, here, absent in ((len(first), own, of_texts), (len(sizes), of_texts, own)):
+                columns = {"block": pa.array(np.full(n, block)), **here, **{name: pa.nulls(n, c.type) for name, c in absent.items()}}
+                yield pa.RecordBatch.from_pydict({name: columns[name] for name in ("block", *own, *of_texts)})
             block += 1
 
-    return docs.select("doc_id", "text", train.alias("train"), group.alias("group")).mapInArrow(
-        run, f"block bigint, words array<binary>, seen array<array<bigint>>, doc_ids array<{kind}>, train array<boolean>, "
-             "sizes array<int>, steps array<int>, times array<int>")
+    return docs.select("doc_id", "text", train.alias("train"), group.alias("group")).mapInArrow(run, schema)
 
 
 @dataclass
@@ -265,7 +275,8 @@ def score_texts(docs: DataFrame, train: Column, model_file: str, group: str | No
     names = F.array(*(F.lit(r.name) for r in largest[:n - 1])).cast("array<string>")
     place = F.array_position(names, name)
     blocks = stored(text_blocks(docs, train, F.when(place > 0, place - 1).otherwise(n - 1).cast("int"), n), "text-blocks")
-    pairs = blocks.select("block", F.posexplode(F.arrays_zip("words", "seen")).alias("slot", "of")).select("block", "slot", "of.words", "of.seen")
+    pairs = blocks.where("words IS NOT NULL").select("block", "first", F.posexplode(F.arrays_zip("words", "seen")).alias("place", "of")).select(
+        "block", (F.col("first") + F.col("place")).alias("slot"), "of.words", "of.seen")
     words = stored(pairs.groupBy(F.col("words").alias("word")).agg(F.array(*(F.sum(F.col("seen")[k]) for k in range(n))).alias("seen")), "words")
     at = [F.col("seen")[k] for k in range(n)]
     known = sum(at[1:], at[0])
@@ -289,21 +300,22 @@ def score_texts(docs: DataFrame, train: Column, model_file: str, group: str | No
         order = np.argsort(scores["slot"].to_numpy())
         known = scores["known"].to_numpy()[order]
         logp = scores["logp"].combine_chunks().flatten().to_numpy().reshape(len(order), n)[order]
-        values = lambda name: block[name].combine_chunks().flatten()
-        sizes, steps, times = (values(c).to_numpy() for c in ("sizes", "steps", "times"))
-        slots = np.cumsum(steps)
+        steps, times = (block[c].combine_chunks() for c in ("steps", "times"))
+        sizes, times = steps.value_lengths().to_numpy(), times.flatten().to_numpy()
         doc = np.repeat(np.arange(len(sizes)), sizes)
+        sums = np.cumsum(steps.flatten().to_numpy(), dtype=np.int64)
+        slots = sums - np.r_[0, sums[np.cumsum(sizes)[:-1] - 1]][doc]  # the numbers begin anew in each text
         total = lambda x: np.bincount(doc, times * x, len(sizes))
         whole = lambda x: pa.array(np.rint(total(x)).astype(np.int64))
         base = np.log10((known[slots] + 1) / (tokens + types + 1))
         by_group = np.array([total(logp[slots, k]) for k in range(n)]) + np.log10(shares)[:, None]
         score = np.logaddexp.reduce(by_group * np.log(10), axis=0) / np.log(10)
         return pa.table({
-            "doc_id": values("doc_ids"), "train": values("train"), "n_tokens": whole(np.ones(len(slots))), "n_known": whole(known[slots] > 0),
+            "doc_id": block["doc_id"], "train": block["train"], "n_tokens": whole(np.ones(len(slots))), "n_known": whole(known[slots] > 0),
             "train_tokens": pa.array(np.full(len(sizes), tokens)), "base_score": total(base), "score": score})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = blocks.select("block", "doc_ids", "train", "sizes", "steps", "times")
+    texts = blocks.where("steps IS NOT NULL").select("block", "doc_id", "train", "steps", "times")
     return found.groupBy("of").cogroup(texts.groupBy("block")).applyInArrow(
         add_up, f"doc_id {kind}, train boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 

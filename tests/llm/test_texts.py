@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from lakeload.llm.components import connected_components
 from lakeload.llm.decontamination import QUOTE, match_benchmark
 from lakeload.llm.embeddings import near_duplicate_vectors
 from lakeload.llm.language import UNKNOWN, identify_languages, language_profiles
-from lakeload.llm.lattice import Lattice, score_texts, vocabulary
+from lakeload.llm.lattice import ROW_WORDS, Lattice, score_texts, text_blocks, vocabulary
 from lakeload.llm.licences import find_licences
 from lakeload.llm.mixing import copies_by_source, mix_documents
 from lakeload.llm.pages import extract_main_text, main_text
@@ -158,6 +159,18 @@ def test_toxicity(spark, odd, words):
     assert score_toxicity(odd, ToxicityModel([], [])).where("toxicity < 0.5").count() == odd.count()
 
 
+def test_blocks_of_texts_have_small_rows(spark):
+    texts = [" ".join(f"w{i % (50 * k)}" for i in range(300)) for k in range(1, 5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = text_blocks(docs, F.lit(True), F.lit(0), 1).collect()
+    words = [(r.first + i, bytes(w).decode(), n[0]) for r in rows if r.words for i, (w, n) in enumerate(zip(r.words, r.seen, strict=True))]
+    assert max(len(r.words) for r in rows if r.words) == ROW_WORDS and len(words) == 201
+    by_number = {i: w for i, w, _ in words}
+    for r in (r for r in rows if r.steps):
+        assert {by_number[i]: n for i, n in zip(np.cumsum(r.steps), r.times, strict=True)} == Counter(texts[r.doc_id].split()) | {" ": 1}
+    assert sum(n for _, _, n in words) == 4 * 301
+
+
 def test_lattice_sums_all_segmentations(spark, odd, empty, model_file):
     pieces = {b" ": 1.0, b" a": 2.0, b"a": 1.0, b"b": 1.0, b"ab": 3.0}
     lattice = Lattice(list(pieces), np.array(list(pieces.values())))
