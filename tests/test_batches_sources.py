@@ -7,6 +7,7 @@ import pathlib
 import pytest
 from pyspark.sql import functions as F
 
+from lakeload.operators import batches
 from lakeload.operators.batches import backfill_feed, catch_up_in_batches
 from lakeload.operators.export import export_run
 from lakeload.plans.secrets import secret_scan
@@ -35,6 +36,12 @@ def test_catch_up_keeps_keys_whole_and_covers_the_backlog(spark, workdir):
     assert ids == sorted(keys)[2:]
 
 
+def test_batch_bounds_go_on_over_ranges_of_keys(spark, monkeypatch):
+    monkeypatch.setattr(batches, "WALK_ROWS", 8)
+    keys = spark.createDataFrame([(k,) for k in [1, 2, 2, 3, 4, 4, 4, 4, 4, *range(5, 20)]], "k bigint")
+    assert batches._batch_caps(keys, 24, 2, 4) == [(3, 4), (4, 9), (8, 13), (12, 17), (16, 21), (None, 24)]
+
+
 @pytest.mark.parametrize("stop", ["intent", "data", "audit"])
 def test_catch_up_goes_on_where_it_stopped(spark, workdir, stop):
     keys = [1, 1, 1, *range(2, 20)]
