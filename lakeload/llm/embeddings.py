@@ -22,9 +22,11 @@ from lakeload.llm.components import connected_components
 from lakeload.llm.small_world import SmallWorld
 from lakeload.sources.tables import read_table
 
-#: Vectors of a shard and of a query block, at most about.
-SHARD_ROWS, QUERY_ROWS = 50_000, 10_000
-LEAST_SHARDS = 4
+#: Vectors of a shard and of a query block, at most about. Each meets all of the other kind, so larger ones move less data.
+SHARD_ROWS, QUERY_ROWS = 50_000, 50_000
+LEAST_SHARDS, LEAST_PARTS = 4, 6
+#: Queries searched at once, times the beam, at most.
+SEARCHED = 1 << 20
 AUDITED, AUDIT_RECALL = 200, 0.98
 BLOCK_ROWS = 4096
 
@@ -38,39 +40,50 @@ def unit(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def audited_search(graph: SmallWorld, queries: np.ndarray, least: float, beam: int = 16) -> tuple[np.ndarray, np.ndarray]:
-    """Search with a beam that finds what brute force finds for evenly chosen queries.
+def batches(count: int, beam: int) -> Iterator[slice]:
+    """Cuts ``count`` queries into batches that take bounded memory, however wide the beam is."""
+    step = max(1, min(1024, SEARCHED // beam))
+    for start in range(0, count, step):
+        yield slice(start, start + step)
+
+
+def audited_beam(graph: SmallWorld, queries: np.ndarray, least: float, beam: int = 16) -> int:
+    """A beam with which a search finds what brute force finds for evenly chosen queries.
 
     Queries whose whole beam is over ``least`` have more neighbours than it
     holds; they don't count here, as the caller compares them with all vectors.
     The last beam is as wide as the shard.
     """
-    chosen = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    true = np.count_nonzero(queries[chosen] @ graph.vectors.T >= least, axis=1)
+    chosen = queries[np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))]
+    true = np.count_nonzero(chosen @ graph.vectors.T >= least, axis=1)
     while True:
         beam = min(beam, len(graph.vectors))
-        found = graph.search(queries[chosen], beam)[1]
-        open_ended = found[:, -1] >= least
-        wanted, got = true[~open_ended].sum(), np.count_nonzero(found[~open_ended] >= least)
+        wanted = got = 0
+        for batch in batches(len(chosen), beam):
+            found = graph.search(chosen[batch], beam)[1]
+            open_ended = found[:, -1] >= least
+            wanted += true[batch][~open_ended].sum()
+            got += np.count_nonzero(found[~open_ended] >= least)
         if got >= AUDIT_RECALL * wanted or beam == len(graph.vectors):
-            break
+            return beam
         beam *= 2
-    parts = [graph.search(queries[i:i + 1024], beam) for i in range(0, len(queries), 1024)]
-    return np.vstack([p[0] for p in parts]), np.vstack([p[1] for p in parts])
 
 
 def neighbours(graph: SmallWorld, exact: np.ndarray, asked: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
     """Each query's number and the places of the vectors in ``exact`` with a cosine of ``least`` or more, if any."""
-    found, sims = audited_search(graph, asked.astype(np.float32), least)
-    near = sims >= least - 1e-5  # single precision; decided in double below
-    full = near[:, -1]
-    for i in np.flatnonzero(near[:, 0] & ~full):
-        places = found[i, near[i]]
-        yield i, places[exact[places] @ asked[i] >= least]
-    rest = np.flatnonzero(full)
-    for part in np.split(rest, range(256, len(rest), 256)):
-        for i, row in zip(part, asked[part] @ exact.T >= least, strict=True):
-            yield i, np.flatnonzero(row)
+    queries = asked.astype(np.float32)
+    beam = audited_beam(graph, queries, least)
+    for batch in batches(len(queries), beam):
+        found, sims = graph.search(queries[batch], beam)
+        near = sims >= least - 1e-5  # single precision; decided in double below
+        full = near[:, -1]
+        for i in np.flatnonzero(near[:, 0] & ~full):
+            places = found[i, near[i]]
+            yield batch.start + i, places[exact[places] @ asked[batch.start + i] >= least]
+        rest = batch.start + np.flatnonzero(full)
+        for part in np.split(rest, range(256, len(rest), 256)):
+            for i, row in zip(part, asked[part] @ exact.T >= least, strict=True):
+                yield i, np.flatnonzero(row)
 
 
 def spanning_links(hits: Iterator[tuple[int, np.ndarray]], own: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +110,7 @@ def near_vector_links(vectors: DataFrame, least: float) -> DataFrame:
     Not all pairs, but enough to connect whatever they connect.
     """
     count = vectors.count()
-    shards, parts = max(LEAST_SHARDS, -(-count // SHARD_ROWS)), max(1, -(-count // QUERY_ROWS))
+    shards, parts = max(LEAST_SHARDS, -(-count // SHARD_ROWS)), max(LEAST_PARTS, -(-count // QUERY_ROWS))
     placed = vectors.withColumn("dim", F.size("embedding")).withColumn("mark", F.xxhash64("id"))
     # both sides of a cogroup must have keys of one type: their hashes differ otherwise
     shard = F.pmod("mark", F.lit(shards)).cast("int").alias("shard")
@@ -106,24 +119,24 @@ def near_vector_links(vectors: DataFrame, least: float) -> DataFrame:
     def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("id")
         graph = SmallWorld(unit(rows["embedding"]).astype(np.float32))
-        return pa.table({
-            "dim": rows["dim"][:1], "shard": rows["shard"][:1], "ids": [rows["id"].to_pylist()],
-            "vectors": [unit(rows["embedding"]).tobytes()], "top": [graph.top.tolist()],
-            "layers": [[x.tobytes() for x in graph.layers]]}).cast(pa.schema([
-                ("dim", pa.int32()), ("shard", pa.int32()), ("ids", pa.list_(pa.int64())), ("vectors", pa.binary()),
-                ("top", pa.list_(pa.int64())), ("layers", pa.list_(pa.binary()))]))
-
+        links, ends = graph.packed_links()
+        top = np.zeros(len(rows), bool)
+        top[graph.top] = True
+        return rows.append_column("place", pa.array(np.arange(len(rows), dtype=np.int32))).append_column(
+            "links", pa.ListArray.from_arrays(pa.array(ends), pa.array(links))).append_column("top", pa.array(top))
+
+    # one row per vector: a whole graph in a row would be copied and held as one piece by every step between
+    kind = vectors.schema["embedding"].dataType.simpleString()
     graphs = stored(placed.select("dim", shard, "id", "embedding").groupBy("dim", "shard").applyInArrow(
-        build, "dim int, shard int, ids array<bigint>, vectors binary, top array<bigint>, layers array<binary>"), "graphs")
+        build, f"dim int, shard int, id bigint, embedding {kind}, place int, links array<int>, top boolean"), "graphs")
 
     def search(queries: pa.Table, index: pa.Table) -> pa.Table:
         if not len(queries) or not len(index):
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        ids = index["ids"].combine_chunks().flatten().to_numpy()
-        exact = np.frombuffer(index["vectors"][0].as_py()).reshape(len(ids), -1)
-        graph = SmallWorld.__new__(SmallWorld)
-        graph.vectors, graph.top = exact.astype(np.float32), np.array(index["top"][0].as_py())
-        graph.layers = [np.frombuffer(x, np.int32).reshape(len(ids), -1) for x in index["layers"][0].as_py()]
+        index = index.sort_by("place")
+        ids, exact, links = index["id"].to_numpy(), unit(index["embedding"]), index["links"].combine_chunks()
+        graph = SmallWorld.from_packed_links(
+            exact.astype(np.float32), links.flatten().to_numpy(), links.value_lengths().to_numpy(), np.flatnonzero(index["top"].to_numpy()))
         own, asked = queries["id"].to_numpy(), unit(queries["embedding"])
         a, b = spanning_links(neighbours(graph, exact, asked, least), own, ids)
         return pa.table({"a": a, "b": b})
@@ -157,10 +170,13 @@ def links_inside(members: DataFrame, least: float) -> DataFrame:
             mine = own.slice(lo := int(np.searchsorted(a, c)), int(np.searchsorted(a, c, "right")) - lo)
             theirs = others.slice(lo := int(np.searchsorted(b, c)), int(np.searchsorted(b, c, "right")) - lo)
             if len(theirs):
-                near = unit(mine["embedding"]) @ unit(theirs["embedding_"]).T >= least
-                near &= mine["id"].to_numpy()[:, None] != theirs["id_"].to_numpy()
-                ids.append(mine["id"].to_numpy())
-                links.append(near @ theirs["copies_"].to_numpy())
+                against, names, copies = unit(theirs["embedding_"]), theirs["id_"].to_numpy(), theirs["copies_"].to_numpy()
+                for start in range(0, len(mine), 512):
+                    some = mine.slice(start, 512)
+                    near = unit(some["embedding"]) @ against.T >= least
+                    near &= some["id"].to_numpy()[:, None] != names
+                    ids.append(some["id"].to_numpy())
+                    links.append(near @ copies)
         empty = [np.zeros(0, np.int64)]
         return pa.table({"id": np.concatenate(ids or empty), "links": np.concatenate(links or empty)})
 

@@ -33,6 +33,26 @@ class SmallWorld:
             done += len(new)
         self.top = top
 
+    def packed_links(self) -> tuple[np.ndarray, np.ndarray]:
+        """The links of all vectors in a row, those of all layers together, and where each vector's begin and end.
+
+        Most vectors are on the lowest layer only, so empty places at the end are left out.
+        """
+        wide = np.hstack(self.layers)
+        used = np.where(wide >= 0, np.arange(1, wide.shape[1] + 1), 0).max(axis=1)
+        return wide[np.arange(wide.shape[1]) < used[:, None]], np.concatenate([[0], np.cumsum(used)]).astype(np.int32)
+
+    @classmethod
+    def from_packed_links(cls, vectors: np.ndarray, links: np.ndarray, counts: np.ndarray, top: np.ndarray, degree: int = 16) -> SmallWorld:
+        """The graph over ``vectors`` with the given links, ``counts`` of them for each vector; searches start at ``top``."""
+        graph = cls.__new__(cls)
+        graph.vectors, graph.degree, graph.top = vectors, degree, top
+        upper = max(0, -(-(int(counts.max()) - 2 * degree) // degree))
+        wide = np.full((len(vectors), (2 + upper) * degree), -1, np.int32)
+        wide[np.arange(wide.shape[1]) < counts[:, None]] = links
+        graph.layers = [np.ascontiguousarray(x) for x in np.split(wide, range(2 * degree, wide.shape[1], degree), axis=1)]
+        return graph
+
     def _insert(self, new: np.ndarray, layer: int, links: np.ndarray, beam: int) -> None:
         points = self.vectors[new]
         among = points @ points.T

@@ -8,15 +8,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lakeload.llm import embeddings
 from lakeload.llm.components import connected_components
 from lakeload.llm.decontamination import QUOTE, match_benchmark
-from lakeload.llm.embeddings import near_duplicate_vectors
+from lakeload.llm.embeddings import near_duplicate_vectors, neighbours
 from lakeload.llm.language import UNKNOWN, identify_languages, language_profiles
 from lakeload.llm.lattice import ROW_WORDS, Lattice, score_texts, text_blocks, vocabulary
 from lakeload.llm.licences import find_licences
 from lakeload.llm.mixing import copies_by_source, mix_documents
 from lakeload.llm.pages import extract_main_text, main_text
 from lakeload.llm.simhash import covering_masks, fingerprint, near_duplicates, one_of_each
+from lakeload.llm.small_world import SmallWorld
 from lakeload.llm.tokens import TokenCounter, count_tokens
 from lakeload.llm.toxicity import Scorer, ToxicityModel, score_toxicity
 
@@ -217,6 +219,23 @@ def test_vector_groups_join_tight_subgroups(spark):
     assert {r.component_id for r in found.values()} == {0} and sum(r.kept for r in found.values()) == 1
 
 
+def test_vector_search_takes_bounded_memory(monkeypatch):
+    x = np.random.default_rng(11).normal(size=(200, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    built, asked = SmallWorld(x.astype(np.float32)), []
+    links, ends = built.packed_links()
+    graph = SmallWorld.from_packed_links(built.vectors, links, np.diff(ends), np.sort(built.top))
+    assert len(graph.layers) == len(built.layers) and all(map(np.array_equal, graph.layers, built.layers))
+    monkeypatch.setattr(embeddings, "SEARCHED", 1 << 11)
+    monkeypatch.setattr(embeddings, "AUDIT_RECALL", 2)  # never reached, so that the beam grows to the whole shard
+    search = graph.search
+    monkeypatch.setattr(graph, "search", lambda queries, beam: asked.append((len(queries), beam)) or search(queries, beam))
+    found = {i: set(places.tolist()) for i, places in neighbours(graph, x, x, 0.6)}
+    near = x @ x.T >= 0.6
+    assert max(n * beam for n, beam in asked) <= 1 << 11 and asked[-1][1] == 200
+    assert sum(map(len, found.values())) >= 0.95 * near.sum() and all(near[i, list(places)].all() for i, places in found.items())
+
+
 GNU_NOTICE = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\n"
               "the Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.\n")
 BSD_NOTICE = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
