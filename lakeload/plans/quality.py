@@ -256,15 +256,17 @@ SELECT 'dispatch_notes' AS table_name, 'note' AS column_name, count(*) FILTER (W
 
 
 def null_profile(df: DataFrame, table: str) -> DataFrame:
-    """Per column: rows, NULLs and distinct non-null values."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n_null__{c}"),
-                 F.count_distinct(F.col(c)).alias(f"n_distinct__{c}")]
-    one = df.agg(*aggs)
-    for c in df.columns:
-        one = one.withColumn(f"n_rows__{c}", F.col("_rows"))
-    return _unpivot_counts(one, table, df.columns, ["n_rows", "n_null", "n_distinct"])
+    """Per column: rows, NULLs and distinct non-null values.
+
+    Each column is grouped on its own. Several distinct counts in one aggregation
+    would copy every row once per column, with room for all columns in each copy.
+    """
+    def profile(c: str) -> DataFrame:
+        values = df.groupBy(F.col(c).alias("v")).agg(F.count("*").alias("n"))
+        return values.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"), F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
+                          F.count("v").alias("n_distinct")).select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "n_rows", "n_null", "n_distinct")
+
+    return reduce(DataFrame.unionByName, [profile(c) for c in df.columns])
 
 
 def null_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:

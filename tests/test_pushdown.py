@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeload.operators import load
 from lakeload.operators.load import run_load
+from lakeload.plans.quality import null_profile
 from lakeload.sources.tables import SourceCatalog
 
 from test_load import RUN, context, feed_row
@@ -45,3 +46,11 @@ def test_search_goes_on_where_the_saved_key_does_not_fit(spark, workdir):
     ctx.catalog = shared_source(spark, workdir, 30)
     run = run_load(ctx, "F.A", RUN)
     assert run.row_count == 15 == run.rows.count()
+
+
+def test_null_profile_groups_each_column_on_its_own(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, None), (2, "a")], "k int, v string")
+    found = null_profile(rows, "t")
+    assert "Expand" not in found._jdf.queryExecution().toString()  # no copy of every row for each column
+    assert sorted(found.collect()) == [("t", "k", 3, 0, 2), ("t", "v", 3, 1, 1)]
+    assert sorted(null_profile(rows.limit(0), "t").collect()) == [("t", "k", 0, 0, 0), ("t", "v", 0, 0, 0)]
