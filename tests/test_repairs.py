@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeload.operators import repairs, rounds
 from lakeload.operators.audit_tables import AuditTables, RoutedAuditLog
+from lakeload.operators.export import write_small_text
 from lakeload.operators.load import run_load
 from lakeload.operators.repairs import load_missing_rows, roll_back_to_time
 from lakeload.operators.rounds import run_launch_round
@@ -52,6 +53,17 @@ def test_missing_rows_form_one_repair_run(spark, workdir, monkeypatch):
     assert found == 8 + 3
 
 
+def test_lake_is_listed_by_date(spark, workdir):
+    ctx = context(spark, workdir, [feed_row("F.T", "T")], {"T": rows(spark, 1)})
+    for place in ("2024.01.16/01/T-1", "2024.01.16/01/a-b-2", "2024.01.16/07/T-2", "2024.01.17/00/T-3", "2024.01.17/00/T-3/deeper",
+                  "2024.01.17/00/_replaced-T-3", "2024.01.17/00/other", "2024.01.17/T-4", "schema/T-5"):
+        write_small_text(spark, ctx.lake.physical(f"lake://zone/sales/{place}/part-0"), f"{place}\n")
+    found = repairs.exported_lines(ctx, ["lake://zone/sales/"])
+    assert sorted((r.table_name, r.value) for r in found.collect()) == [
+        ("T", "2024.01.16/01/T-1"), ("T", "2024.01.16/07/T-2"), ("T", "2024.01.17/00/T-3"), ("a-b", "2024.01.16/01/a-b-2")]
+    assert "InMemoryFileIndex(2 paths)" in found._jdf.queryExecution().executedPlan().toString()  # a date each, however many runs
+
+
 def test_rolled_back_runs_load_again(spark, workdir):
     source = rows(spark, 12)
     ctx = context(spark, workdir, [feed_row("F.T", "T"), feed_row("F.U", "U")], {"T": source.where("id <= 5"), "U": source})
