@@ -19,12 +19,14 @@ blocks, each holding its distinct words once; blocks and word scores meet in joi
 from __future__ import annotations
 
 import os
-from collections import Counter
+from bisect import bisect_right
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,6 @@ from pyspark.sql import functions as F
 from lakeload.llm.common import fold, slices, stored
 from lakeload.sources.tables import read_table
 
-LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Stands for the end of a text among the words; no word is a blank.
 END = b" "
 BLOCK_BYTES = 8 << 20
@@ -45,7 +46,6 @@ GROUPS = 8
 FOREIGN = 0.1
 ROUNDS = 3
 BASE = np.random.default_rng(11).integers(1 << 62, size=1, dtype=np.uint64)[0] * np.uint64(2) + np.uint64(1)
-INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
 def vocabulary(model_file: str) -> dict[bytes, float]:
@@ -70,66 +70,98 @@ def vocabulary(model_file: str) -> dict[bytes, float]:
     return weights
 
 
+def beginnings(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all beginnings of all words, the shortest beginnings first.
+
+    Those of one length form a row, which lists the words from the longest to the
+    shortest; so a word has the same place in each row. Returns the hashes, where
+    each row starts, how many words it has, and the words' places in ``words``.
+    """
+    size = np.fromiter(map(len, words), np.int64, len(words))
+    order = np.argsort(-size, kind="stable")
+    size = size[order]
+    first = np.cumsum(size) - size
+    chars = np.frombuffer(b"".join([words[i] for i in order]), np.uint8)
+    held = np.searchsorted(-size, -np.arange(size[0] + 1), side="right")
+    start = np.cumsum(held) - held
+    hashes = np.zeros(held.sum(), np.uint64)
+    for t in range(1, len(held)):
+        n = held[t]
+        hashes[start[t]:start[t] + n] = (hashes[start[t - 1]:start[t - 1] + n] + chars[first[:n] + (t - 1)] + np.uint64(1)) * BASE
+    return hashes, start, held, order
+
+
 class Lattice:
     """Scores words by all their segmentations into weighted pieces."""
 
     def __init__(self, pieces: list[bytes], weights: np.ndarray):
-        self.logp = np.append(np.log(weights / weights.sum()), -np.inf)
         self.sizes = sorted({len(p) for p in pieces})
-        keys = np.array([sum(int(BASE) ** i * (c + 1) for i, c in enumerate(p)) % (1 << 64) for p in pieces], np.uint64)
+        hashes, start, _, order = beginnings(pieces)
+        keys = np.empty(len(pieces), np.uint64)
+        keys[order] = hashes[start[[len(pieces[i]) for i in order]] + np.arange(len(pieces))]
         self.order = np.argsort(keys)
-        self.keys = keys[self.order]
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[self.keys >> np.uint64(44)] = True
-
-    def _arcs(self, chars: np.ndarray, offset: np.ndarray) -> np.ndarray:
-        """For each piece length and each byte, the piece that ends there, or -1."""
-        n = len(chars)
-        powers = np.cumprod(np.r_[np.uint64(1), np.full(n, BASE)], dtype=np.uint64)
-        back = np.cumprod(np.r_[np.uint64(1), np.full(n, INVERSE)], dtype=np.uint64)
-        sums = np.r_[np.uint64(0), np.cumsum((chars.astype(np.uint64) + np.uint64(1)) * powers[:-1], dtype=np.uint64)]
-        found = np.full((len(self.sizes), n), -1, np.int32)
-        for row, size in zip(found, self.sizes, strict=True):
-            ends = np.flatnonzero(offset >= size - 1)
-            hashes = (sums[ends + 1] - sums[ends + 1 - size]) * back[ends + 1 - size]
-            likely = self.maybe[hashes >> np.uint64(44)]
-            ends, hashes = ends[likely], hashes[likely]
-            at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-            real = self.keys[at] == hashes
-            row[ends[real]] = self.order[at[real]]
-        return found
+        self.keys = np.append(keys[self.order], np.uint64((1 << 64) - 1))
+        # keys with the same upper bits follow each other
+        shared = np.bincount((keys >> np.uint64(44)).astype(np.int64), minlength=1 << 20)
+        self.maybe, self.first, self.most = shared > 0, (np.cumsum(shared) - shared).astype(np.int32), shared.max()
+        self.logp = np.log(weights / weights.sum())
+
+    def weighted(self, weights: np.ndarray) -> Lattice:
+        """The same pieces with other weights."""
+        other = copy(self)
+        other.logp = np.log(weights / weights.sum())
+        return other
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are pieces, and which pieces they are."""
+        upper = (hashes >> np.uint64(44)).astype(np.int64)
+        likely = np.flatnonzero(self.maybe[upper])
+        hashes, at = hashes[likely], self.first[upper[likely]]
+        for _ in range(self.most - 1):
+            at += self.keys[at] < hashes
+        real = self.keys[at] == hashes
+        return likely[real], self.order[at[real]]
 
     def run(self, words: list[bytes], count: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Natural log-probability of each word, and the expected uses of each piece if ``count``."""
-        longest_first = sorted(range(len(words)), key=lambda i: -len(words[i]))
-        size = np.array([len(words[i]) + 1 for i in longest_first])
-        first = np.cumsum(size) - size
-        chars = np.frombuffer(b"".join(b" " + words[i] for i in longest_first), np.uint8)
-        offset = np.arange(len(chars)) - np.repeat(first, size)
-        arcs = self._arcs(chars, offset)
-        cost = self.logp[arcs]
-        ahead = np.full(len(chars), -np.inf)  # all ways to reach the end of a byte
-        for t in range(size[0]):
-            at = first[:np.searchsorted(-size, -t)] + t
-            ways = [cost[r, at] + (ahead[at - s] if s <= t else 0.0) for r, s in enumerate(self.sizes) if s <= t + 1]
-            ahead[at] = np.logaddexp.reduce(ways, axis=0)
-        total = ahead[first + size - 1]
+        hashes, start, held, order = beginnings([b" " + w for w in words])
+        sizes = [s for s in self.sizes if s < len(held)]
+        share = np.full((len(sizes), len(hashes)), -np.inf)  # of the ways to a beginning, by the size of the last piece
+        found = []
+        for own, size in zip(share, sizes, strict=True):
+            ends = np.arange(start[size], len(hashes))
+            before = ends - np.repeat(start[size:] - start[:-size], held[size:])
+            at, piece = self._find(hashes[ends] - hashes[before] * BASE ** np.uint64(size))
+            own[ends[at]] = self.logp[piece]
+            found.append((ends[at], piece))
+        ahead = np.zeros(len(hashes))  # all ways to a beginning
+        rows = [slice(a, a + n) for a, n in zip(start.tolist(), held.tolist(), strict=True)]
+        for t, row in enumerate(rows[1:], 1):
+            ways = share[:bisect_right(sizes, t), row]
+            for way, size in zip(ways, sizes, strict=False):
+                way += ahead[rows[t - size]][:len(way)]
+            best = ways.max(axis=0)
+            ways -= best
+            np.exp(ways, out=ways)
+            total = ways.sum(axis=0)
+            ways /= total
+            ahead[row] = best + np.log(total)
+        whole = start[[len(words[i]) + 1 for i in order]] + np.arange(len(words))
         out = np.empty(len(words))
-        out[longest_first] = total
+        out[order] = ahead[whole]
         if not count:
             return out, np.zeros(0)
-        rest = np.zeros(len(chars))  # all ways to go on from there
-        for t in range(1, size[0]):
-            at = (first + size - 1)[:np.searchsorted(-size, -t)] - t
-            ways = [cost[r, at + s] + rest[at + s] for r, s in enumerate(self.sizes) if s <= t]
-            rest[at] = np.logaddexp.reduce(ways, axis=0)
+        through = np.zeros(len(hashes))  # share of a word's ways that pass a beginning
+        through[whole] = 1
+        for t in range(len(rows) - 1, 0, -1):
+            ways = share[:bisect_right(sizes, t), rows[t]]
+            ways *= through[rows[t]]
+            for way, size in zip(ways, sizes, strict=False):
+                through[rows[t - size]][:len(way)] += way
         uses = np.zeros(len(self.logp))
-        goal = np.repeat(total, size)
-        for r, s in enumerate(self.sizes):
-            at = np.flatnonzero(arcs[r] >= 0)
-            before = np.where(offset[at] >= s, ahead[at - s], 0.0)
-            uses += np.bincount(arcs[r, at], np.exp(before + cost[r, at] + rest[at] - goal[at]), len(uses))
-        return out, uses[:-1]
+        for own, (ends, piece) in zip(share, found, strict=True):
+            uses += np.bincount(piece, own[ends], len(uses))
+        return out, uses
 
 
 def word_batches(words: list[bytes]) -> Iterator[list[bytes]]:
@@ -160,29 +192,28 @@ def text_blocks(docs: DataFrame, train: Column, group: Column, groups: int) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for part in slices(batches, limit=BLOCK_BYTES):
-            number: dict[bytes, int] = {}
-            steps, times, sizes, seen = [], [], [], [Counter() for _ in range(groups)]
-            for text, own, at in zip(part["text"].to_pylist(), part["train"].to_pylist(), part["group"].to_pylist(), strict=True):
-                words = Counter((text or "").encode("utf-8", "surrogatepass").translate(LOWER).split())
-                words[END] = 1
-                own_slots = np.fromiter((number.setdefault(w, len(number)) for w in words), np.int32, len(words))
-                order = np.argsort(own_slots)
-                steps.append(np.diff(own_slots[order], prepend=np.int32(0)))
-                times.append(np.fromiter(words.values(), np.int32, len(words))[order])
-                sizes.append(len(words))
-                if own:
-                    seen[at].update(words)
-            counts = np.array([[s[w] for s in seen] for w in number], np.int64)
-            first = np.arange(0, len(number), ROW_WORDS, dtype=np.int32)
+            split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(part["text"], "")))
+            # blanks at the ends of a text leave empty words
+            real = pc.not_equal(split.flatten(), "")
+            coded = split.flatten().filter(real).dictionary_encode()
+            words = pa.concat_arrays([pa.array([END]), coded.dictionary.cast(pa.binary())])
+            doc = np.r_[np.arange(len(split)), split.value_parent_indices().filter(real).to_numpy()]
+            number = np.r_[np.zeros(len(split), np.int64), coded.indices.to_numpy() + np.int64(1)]
+            pairs, times = np.unique(doc * len(words) + number, return_counts=True)
+            doc, number = np.divmod(pairs, len(words))
+            steps = np.where(number > 0, np.diff(number, prepend=0), 0).astype(np.int32)  # each text begins with its end, number 0
+            own, at = (part[c].to_numpy(zero_copy_only=False)[doc] for c in ("train", "group"))
+            counts = np.bincount(number * groups + at, times * own, len(words) * groups).astype(np.int64)
+            first = np.arange(0, len(words), ROW_WORDS, dtype=np.int32)
             rows = lambda ends, values: pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), values)
-            ends, texts = np.minimum(first + ROW_WORDS, len(number)), np.cumsum(sizes)
+            ends, texts = np.minimum(first + ROW_WORDS, len(words)), np.cumsum(np.bincount(doc, minlength=len(split)))
             own = {
-                "first": pa.array(first), "words": rows(ends, pa.array(list(number), pa.binary())),
-                "seen": rows(ends, pa.ListArray.from_arrays(np.arange(len(number) + 1, dtype=np.int32) * groups, counts.ravel()))}
+                "first": pa.array(first), "words": rows(ends, words),
+                "seen": rows(ends, pa.ListArray.from_arrays(np.arange(len(words) + 1, dtype=np.int32) * groups, counts))}
             of_texts = {
-                "doc_id": part["doc_id"], "train": part["train"], "steps": rows(texts, pa.array(np.concatenate(steps))),
-                "times": rows(texts, pa.array(np.concatenate(times)))}
-            for n, here, absent in ((len(first), own, of_texts), (len(sizes), of_texts, own)):
+                "doc_id": part["doc_id"], "train": part["train"], "steps": rows(texts, steps),
+                "times": rows(texts, times.astype(np.int32))}
+            for n, here, absent in ((len(first), own, of_texts), (len(split), of_texts, own)):
                 columns = {"block": pa.array(np.full(n, block)), **here, **{name: pa.nulls(n, c.type) for name, c in absent.items()}}
                 yield pa.RecordBatch.from_pydict({name: columns[name] for name in ("block", *own, *of_texts)})
             block += 1
@@ -208,7 +239,8 @@ def fit_pieces(words: DataFrame, weights: dict[bytes, float], groups: int, round
 
     for _ in range(rounds):
         def expect(batches: Iterator[pa.RecordBatch], values=values) -> Iterator[pa.RecordBatch]:
-            lattices, uses = [Lattice(pieces, v) for v in values], np.zeros(values.shape)
+            first, uses = Lattice(pieces, values[0]), np.zeros(values.shape)
+            lattices = [first, *map(first.weighted, values[1:])]
             for batch in batches:
                 own, seen = np.array(batch["word"].to_pylist(), object), counts_of(batch)
                 for k, lattice in enumerate(lattices):
@@ -235,7 +267,8 @@ def score_words(words: DataFrame, pieces: list[bytes], models: list[GroupModel])
     tokens = max(1, sum(m.tokens for m in models))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattices = [Lattice(pieces, m.weights) for m in models]
+        first = Lattice(pieces, models[0].weights)
+        lattices = [first, *(first.weighted(m.weights) for m in models[1:])]
         for batch in batches:
             own, seen = np.array(batch["word"].to_pylist(), object), counts_of(batch)
             known, logp = seen.sum(1), np.empty(seen.shape, np.float32)

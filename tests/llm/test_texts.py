@@ -173,6 +173,15 @@ def test_blocks_of_texts_have_small_rows(spark):
     assert sum(n for _, _, n in words) == 4 * 301
 
 
+def test_blocks_split_texts_at_ascii_blanks_only(spark):
+    # made-up text with blanks at its ends and control characters that are no blanks
+    docs = spark.createDataFrame([(1, " \x0b\tAb ab\x0c\x1cÄ\x85 ab\n"), (2, None), (3, " ")], "doc_id long, text string").coalesce(1)
+    rows = text_blocks(docs, F.col("doc_id") != 2, F.lit(1), 2).collect()
+    seen = {bytes(w).decode(): n for r in rows if r.words for w, n in zip(r.words, r.seen, strict=True)}
+    assert seen == {"ab": [0, 3], "\x1cÄ\x85": [0, 1], " ": [0, 2]}
+    assert {r.doc_id: sum(r.times) for r in rows if r.steps} == {1: 5, 2: 1, 3: 1}
+
+
 def test_lattice_sums_all_segmentations(spark, odd, empty, model_file):
     pieces = {b" ": 1.0, b" a": 2.0, b"a": 1.0, b"b": 1.0, b"ab": 3.0}
     lattice = Lattice(list(pieces), np.array(list(pieces.values())))
@@ -184,6 +193,24 @@ def test_lattice_sums_all_segmentations(spark, odd, empty, model_file):
     assert score_texts(empty, F.lit(True), model_file).count() == 0
 
 
+def test_lattices_with_other_weights_share_their_pieces():
+    pieces = [b" ", b"a", b"b", b" a", b"ab", b"ba", b"aba"]
+    words = [b"a", b"abab", b"b", b"ba" * 5, b"abaab"]
+    first = Lattice(pieces, np.ones(7))
+    second = first.weighted(np.arange(1.0, 8.0))
+    assert second.keys is first.keys
+
+    def cuts(text):
+        return [[]] if not text else [[i, *rest] for i, p in enumerate(pieces) if text.startswith(p) for rest in cuts(text[len(p):])]
+
+    for lattice, weights in ((first, np.ones(7) / 7), (second, np.arange(1.0, 8.0) / 28)):
+        ways = [[(np.prod(weights[cut]), np.bincount(cut, minlength=7)) for cut in cuts(b" " + w)] for w in words]
+        totals = [sum(p for p, _ in way) for way in ways]
+        logp, uses = lattice.run(words, count=True)
+        assert np.allclose(np.exp(logp), totals, atol=0) and np.allclose(lattice.run(words)[0], logp)
+        assert np.allclose(uses, sum(p * n / total for way, total in zip(ways, totals, strict=True) for p, n in way))
+
+
 def test_main_text():
     page = ("<title>t</title><body class='has-sidebar'><nav><ul><li><a href=x>menu</a></ul></nav><div class='cookie-notice'>We use cookies</div>"
             "<article><h1>Head</h1><p>One &amp; <b>two</b><br>three, a sentence that is long enough to count as text.<p>Short."
